@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Edge white space: ASCII spaces, tabs and line breaks plus the Unicode space and
 # line separators, i.e. the Unicode White_Space set (Spark's trim() only removes spaces).
-_EDGE_WS = r"^[\s\p{Z}\x{0085}]+|[\s\p{Z}\x{0085}]+$"
+_EDGE_WS = r"^[\s\x{0B}\p{Z}\x{0085}]+|[\s\x{0B}\p{Z}\x{0085}]+$"
 
 
 def _c(x) -> Column:

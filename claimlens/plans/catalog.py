@@ -103,3 +103,123 @@ def status_kpis(spark: SparkSession, base_dir: str, viewer: int = DEFAULT_VIEWER
     scoped = rep.visible_reports(_enriched(t), t.staff, viewer)
     cond = rep.filter_condition(t.departments, status, triage, department)
     return trends.status_kpis(scoped, cond)
+
+
+# ------------------------------------------------------------------ intake
+
+from claimlens.operators import insights, intake, upkeep
+from claimlens.session import work_path
+
+
+def normalize_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intake.normalize_claims(intake.distinct_forms(Tables(spark, base_dir).submissions))
+
+
+def validate_claims(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Validate every distinct form and write the invalid ones with their errors to quarantine."""
+    t = Tables(spark, base_dir)
+    checked = intake.with_errors(intake.clean_forms(intake.distinct_forms(t.submissions)), t.departments,
+                                 t.categories)
+    target = quarantine_path or work_path(spark, "quarantine")
+    intake.quarantine(checked).write.mode("errorifexists").parquet(target)
+    return checked.select("submission_key", "received_at", "is_valid", "errors")
+
+
+def duplicate_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intake.duplicate_submissions(Tables(spark, base_dir).submissions)
+
+
+def claim_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intake.claim_features(intake.distinct_forms(Tables(spark, base_dir).submissions))
+
+
+def policy_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return intake.policy_score(t.submissions, t.departments, t.categories)
+
+
+def intake_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return intake.intake_error_summary(intake.validate_claims(intake.distinct_forms(t.submissions), t.departments,
+                                                              t.categories))
+
+
+# ------------------------------------------------------------------ stored-claim insights
+
+
+def risk_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.risk_factors(Tables(spark, base_dir).reports)
+
+
+def recommended_action(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.recommended_action(Tables(spark, base_dir).reports)
+
+
+def explain_stored_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.explain_stored_score(Tables(spark, base_dir).reports)
+
+
+def lifecycle_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.lifecycle_timeline(Tables(spark, base_dir).reports)
+
+
+def manager_priority_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return insights.manager_priority_list(t.reports, t.departments, t.categories)
+
+
+def rule_hit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.rule_hit_summary(Tables(spark, base_dir).reports)
+
+
+def submitter_risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.submitter_risk_summary(Tables(spark, base_dir).reports)
+
+
+def decision_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.decision_turnaround(Tables(spark, base_dir).reports)
+
+
+def approx_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.approx_amount_quantiles(Tables(spark, base_dir).reports)
+
+
+def approx_distinct_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.approx_distinct_sellers(Tables(spark, base_dir).reports)
+
+
+# ------------------------------------------------------------------ upkeep
+
+
+def migrate_legacy_reports(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge legacy and current claims into a new snapshot and return the stored copy."""
+    from claimlens.sources.snapshots import write_snapshot
+    from claimlens.sources.tables import REPORTS
+
+    t = Tables(spark, base_dir)
+    merged = upkeep.migrate_legacy_reports(t.legacy_reports, t.reports)
+    return write_snapshot(merged, target or work_path(spark, "reports-migrated"), REPORTS)
+
+
+def seed_dimensions(spark: SparkSession, base_dir: str, departments_path: str | None = None,
+                    categories_path: str | None = None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return upkeep.seed_dimensions(spark, t.departments, t.categories,
+                                  departments_path or work_path(spark, "departments"),
+                                  categories_path or work_path(spark, "categories"))
+
+
+def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return upkeep.check_constraints(t.reports, t.staff, t.departments, t.categories)
+
+
+def patch_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return upkeep.patch_claims(t.reports, t.patches)
+
+
+def export_reports_csv(spark: SparkSession, base_dir: str, path: str | None = None, status: str = "All",
+                       triage: str = "All", department: str = "All") -> DataFrame:
+    filtered = filter_reports(spark, base_dir, status, triage, department)
+    return upkeep.export_reports_csv(filtered, path or work_path(spark, "export-csv"))
