@@ -223,3 +223,48 @@ def export_reports_csv(spark: SparkSession, base_dir: str, path: str | None = No
                        triage: str = "All", department: str = "All") -> DataFrame:
     filtered = filter_reports(spark, base_dir, status, triage, department)
     return upkeep.export_reports_csv(filtered, path or work_path(spark, "export-csv"))
+
+
+# ------------------------------------------------------------------ evaluation of scored claims
+
+from claimlens.operators import evaluation as ev
+
+
+def predict_flags(spark: SparkSession, base_dir: str, threshold: float = ev.DEFAULT_THRESHOLD) -> DataFrame:
+    return ev.predict_flags(Tables(spark, base_dir).predictions, threshold)
+
+
+def confusion_matrix(spark: SparkSession, base_dir: str, threshold: float = ev.DEFAULT_THRESHOLD) -> DataFrame:
+    return ev.confusion_matrix(Tables(spark, base_dir).predictions, threshold)
+
+
+def binary_metrics(spark: SparkSession, base_dir: str, threshold: float = ev.DEFAULT_THRESHOLD) -> DataFrame:
+    return ev.binary_metrics(Tables(spark, base_dir).predictions, threshold)
+
+
+def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.classification_report(Tables(spark, base_dir).predictions)
+
+
+def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.roc_curve(Tables(spark, base_dir).predictions)
+
+
+def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.roc_auc(Tables(spark, base_dir).predictions)
+
+
+def pr_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.pr_curve(Tables(spark, base_dir).predictions)
+
+
+def best_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.best_threshold(ev.pr_curve(Tables(spark, base_dir).predictions))
+
+
+def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.compare_models(ev.binary_metrics(Tables(spark, base_dir).predictions))
+
+
+def business_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.business_impact(Tables(spark, base_dir).predictions)

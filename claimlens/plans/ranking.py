@@ -48,3 +48,33 @@ def top_k_positions(df: DataFrame, order: list[Column], k: int, name: str = "pos
     distributed top-k (TakeOrderedAndProject), so only k rows meet in one task."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+def with_running_sums(df: DataFrame, keys: list[str], order: list[Column], values: list[str],
+                      num_partitions: int | None = None) -> DataFrame:
+    """Running (inclusive) sums of ``values`` within each ``keys`` group by ``order``,
+    plus ``_seq``, the 1-based row number in the group.
+
+    Rows are range-partitioned on (keys, order), so one large group spans many
+    tasks; each task sums its slice, and slice totals (at most one row per
+    task and group) are turned into offsets and broadcast back.  ``order``
+    must be total within a group."""
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full = [F.col(k) for k in keys] + order
+    tagged = cut_lineage(df.repartitionByRange(n, *full).sortWithinPartitions(*full)
+                         .withColumn(_PID, F.spark_partition_id()))
+    slice_w = (Window.partitionBy(_PID, *keys).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = tagged.select("*", F.count(F.lit(1)).over(slice_w).alias("_l_seq"),
+                          *[F.sum(v).over(slice_w).alias(f"_l_{v}") for v in values])
+    totals = tagged.groupBy(_PID, *keys).agg(F.count(F.lit(1)).alias("_t_seq"),
+                                            *[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, *keys, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                          for c in ["seq"] + values])
+    joined = local.join(F.broadcast(offsets), [_PID] + keys)
+    out = joined.withColumn("_seq", (F.col("_l_seq") + F.col("_o_seq")).cast("long"))
+    for v in values:
+        out = out.withColumn(f"cum_{v}", F.col(f"_l_{v}") + F.col(f"_o_{v}"))
+    return out.drop(_PID, "_l_seq", "_o_seq", *[f"_l_{v}" for v in values], *[f"_o_{v}" for v in values])
