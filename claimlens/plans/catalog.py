@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.operators import budgets, reports as rep, trends
 from claimlens.sources.tables import Tables
@@ -268,3 +269,109 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def business_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.business_impact(Tables(spark, base_dir).predictions)
+
+
+# ------------------------------------------------------------------ training data and profiles
+
+from claimlens.operators import datasets as ds, profile as prof, scalers as sc
+
+
+def training_feature_table(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Derive the training table, write its 13 columns as CSV (header, no index) and
+    return the rows with exp_id to identify them."""
+    table = ds.training_feature_table(Tables(spark, base_dir).training_claims)
+    write_training_csv(table, path or work_path(spark, "training-table"))
+    return table
+
+
+def write_training_csv(table: DataFrame, path: str) -> None:
+    table.select(*ds.TRAINING_TABLE_COLUMNS).write.option("header", "true").mode("errorifexists").csv(path)
+
+
+def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField("dept_id", T.IntegerType()), T.StructField("category_id", T.IntegerType()),
+        T.StructField("amount", T.DoubleType()), T.StructField("is_round", T.IntegerType()),
+        T.StructField("is_affidavit", T.IntegerType()), T.StructField("gap_days", T.IntegerType()),
+        T.StructField("is_weekend", T.IntegerType()), T.StructField("label", T.IntegerType()),
+        T.StructField("log_amount", T.DoubleType()), T.StructField("gap_ratio", T.DoubleType()),
+        T.StructField("high_amount_no_receipt", T.IntegerType()), T.StructField("amount_tier", T.IntegerType()),
+        T.StructField("same_day_no_receipt", T.IntegerType()),
+    ])
+    return spark.read.schema(schema).option("header", "true").csv(path)
+
+
+def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.dataset_profile(Tables(spark, base_dir).training_claims)
+
+
+def class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.class_distribution(Tables(spark, base_dir).training_claims)
+
+
+def amount_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.amount_by_class(Tables(spark, base_dir).training_claims)
+
+
+def flag_anomaly_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.flag_anomaly_rates(Tables(spark, base_dir).training_claims)
+
+
+def label_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.label_correlations(ds.model_frame(Tables(spark, base_dir).training_claims))
+
+
+def box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.box_stats(Tables(spark, base_dir).training_claims)
+
+
+def weak_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ds.weak_labels(Tables(spark, base_dir).training_claims)
+
+
+def noisy_labels(spark: SparkSession, base_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    return ds.noisy_labels(Tables(spark, base_dir).training_claims, seed)
+
+
+def stratified_split(spark: SparkSession, base_dir: str, test_fraction: float = ds.TEST_FRACTION,
+                     seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    return ds.stratified_split(Tables(spark, base_dir).training_claims, test_fraction, seed)
+
+
+def class_weights(spark: SparkSession, base_dir: str, split: str | None = None) -> DataFrame:
+    claims = Tables(spark, base_dir).training_claims
+    if split is not None:
+        parts = ds.stratified_split(claims).where(F.col("split") == split).select("exp_id")
+        claims = claims.join(parts, "exp_id", "left_semi")
+    return ds.class_weights(claims)
+
+
+def stratified_folds(spark: SparkSession, base_dir: str, k: int = ds.FOLDS, seed: int = ds.DEFAULT_SEED) -> DataFrame:
+    return ds.stratified_folds(Tables(spark, base_dir).training_claims, k, seed)
+
+
+def _scaled(spark: SparkSession, base_dir: str, method: str) -> DataFrame:
+    frame = ds.model_frame(Tables(spark, base_dir).training_claims)
+    return sc.scale_features(frame, method)
+
+
+def scale_robust(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _scaled(spark, base_dir, "robust")
+
+
+def scale_standard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _scaled(spark, base_dir, "standard")
+
+
+def scale_minmax(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _scaled(spark, base_dir, "minmax")
+
+
+def scale_power(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _scaled(spark, base_dir, "power")
+
+
+def scale_quantile_normal(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _scaled(spark, base_dir, "quantile")
