@@ -375,3 +375,40 @@ def scale_power(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scale_quantile_normal(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scaled(spark, base_dir, "quantile")
+
+
+# ------------------------------------------------------------------ models
+
+from claimlens.plans import training
+
+
+def train_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.train_and_score(spark, base_dir, "boosted")
+
+
+def train_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.train_and_score(spark, base_dir, "tree")
+
+
+def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.model_roundtrip(spark, base_dir)
+
+
+def gain_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.gain_importance(spark, base_dir)
+
+
+def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.cross_validate(spark, base_dir)
+
+
+def scaler_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.scaler_benchmark(spark, base_dir)
+
+
+def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.shap_values(spark, base_dir)
+
+
+def shap_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.shap_importance(spark, base_dir)
