@@ -412,3 +412,31 @@ def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shap_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     return training.shap_importance(spark, base_dir)
+
+
+# ------------------------------------------------------------------ lifecycle
+
+from claimlens.operators import lifecycle as lc
+from claimlens.sources.snapshots import write_snapshot
+
+
+def replay_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return lc.replay_actions(t.reports, t.actions, t.patches).select(*lc.REPLAY_COLUMNS)
+
+
+def apply_action_log(spark: SparkSession, base_dir: str, snapshot_path: str | None = None,
+                     log_path: str | None = None) -> DataFrame:
+    """Replay the action log, write the new claim snapshot and the decided action log,
+    and return the lifecycle columns of the stored snapshot."""
+    from claimlens.sources.tables import REPORTS
+
+    t = Tables(spark, base_dir)
+    snapshot, decisions = lc.apply_action_log(t.reports, t.actions, t.patches)
+    decisions.select(*lc.REPLAY_COLUMNS, "state_before").write.mode("errorifexists").parquet(
+        log_path or work_path(spark, "action-log"))
+    stored = write_snapshot(snapshot, snapshot_path or work_path(spark, "reports-snapshot"), REPORTS)
+    return stored.select("report_id", "status", *LIFECYCLE_OUTPUT)
+
+
+LIFECYCLE_OUTPUT = ["manager_name", "decision_date", "rejection_reason", "reimbursed_by", "reimbursed_date"]

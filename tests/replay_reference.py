@@ -1,0 +1,65 @@
+"""A plain-Python replay of the lifecycle rules, one claim and one action at a time,
+used as the brute-force reference for the distributed replay."""
+
+from __future__ import annotations
+
+import pandas as pd
+
+ROLE = {"approve": "Manager", "reject": "Manager", "edit": "Manager", "delete": "Manager",
+        "reimburse": "Finance Officer", "resubmit": "Employee"}
+FROM = {"approve": "pending", "reject": "pending", "edit": "pending", "reimburse": "approved",
+        "resubmit": "rejected"}
+TO = {"approve": "approved", "reject": "rejected", "edit": "pending", "delete": "removed",
+      "reimburse": "reimbursed", "resubmit": "pending"}
+
+
+def state_of(status):
+    if status in ("Pending Manager Review", "Pending", "Pending Review"):
+        return "pending"
+    if status in ("Approved by Manager", "Approved"):
+        return "approved"
+    if status in ("Rejected by Manager", "Rejected"):
+        return "rejected"
+    if status == "Reimbursed":
+        return "reimbursed"
+    return "other"
+
+
+def blank(v) -> bool:
+    return v is None or (isinstance(v, float) and pd.isna(v)) or str(v).strip() == ""
+
+
+def replay(reports: pd.DataFrame, actions: pd.DataFrame, patches: pd.DataFrame) -> dict[int, tuple]:
+    claims = {int(r.report_id): (state_of(r.status), None if pd.isna(r.submitted_by) else int(r.submitted_by))
+              for r in reports.itertuples()}
+    blank_title = {}
+    for p in patches.drop_duplicates("action_id").itertuples():
+        cols = list(p.set_columns) if p.set_columns is not None else []
+        blank_title[int(p.action_id)] = "title" in cols and blank(p.title)
+    acts = actions.drop_duplicates("action_id").sort_values(["ts", "action_id"])
+    out = {}
+    for rid, g in acts.groupby("report_id", sort=False):
+        known = int(rid) in claims
+        s, owner = claims.get(int(rid), (None, None))
+        for a in g.itertuples():
+            act = a.action
+            if not known or s == "removed":
+                out[int(a.action_id)] = (False, "unknown_claim", None)
+                continue
+            refusal = None
+            if a.actor_role != ROLE.get(act):
+                refusal = "wrong_role"
+            elif act != "delete" and s != FROM[act]:
+                refusal = "wrong_state"
+            elif act == "resubmit" and (owner is None or int(a.actor_id) != owner):
+                refusal = "not_owner"
+            elif act in ("approve", "reject", "reimburse") and blank(a.actor_name):
+                refusal = "missing_actor"
+            elif act == "reject" and blank(a.reason):
+                refusal = "missing_reason"
+            elif act == "edit" and blank_title.get(int(a.action_id), False):
+                refusal = "blank_title"
+            if refusal is None:
+                s = TO[act]
+            out[int(a.action_id)] = (refusal is None, refusal, s)
+    return out
