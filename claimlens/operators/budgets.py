@@ -55,7 +55,7 @@ def dept_spend_summary(reports: DataFrame, departments: DataFrame) -> DataFrame:
         .agg(
             F.sum("amount").alias("current_spend"),
             F.count(F.lit(1)).alias("claim_count"),
-            F.avg("risk_score").cast("double").alias("avg_risk_score"),
+            F.avg(F.col("risk_score").cast("double")).alias("avg_risk_score"),
         )
     )
     return departments.join(agg, "dept_id", "left").select(

@@ -177,6 +177,11 @@ def shap_values(rows: DataFrame, trees: list[dict], vector_cols: list[str], name
     """One row per (row, feature): its additive contribution to the log-odds, with the base value.
 
     ``rows`` holds ``exp_id`` and the model's transformed inputs ``vector_cols`` (in vector order)."""
+    import sys
+
+    from claimlens.session import ship_by_value
+
+    ship_by_value(sys.modules[__name__])
     base = float(sum(t["scale"] * expected_value(t) for t in trees))
     k = len(names)
 

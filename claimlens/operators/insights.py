@@ -211,7 +211,7 @@ def submitter_risk_summary(reports: DataFrame) -> DataFrame:
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
         F.count_if(level == policy.TRIAGE_AUDIT).alias("audit_flags"),
         F.count_if(F.col("status").isin(REJECTED_SPELLINGS)).alias("rejected"),
-        F.avg("risk_score").cast("double").alias("avg_risk_score"),
+        F.avg(F.col("risk_score").cast("double")).alias("avg_risk_score"),
         F.max("risk_score").alias("max_risk_score"),
     )
 

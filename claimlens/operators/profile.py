@@ -48,8 +48,8 @@ SELECT label, COUNT(*) AS claims, 100.0 * COUNT(*) / SUM(COUNT(*)) OVER () AS pc
 def amount_by_class(claims: DataFrame) -> DataFrame:
     """Mean amount of each label and the largest amount."""
     return claims.agg(
-        F.avg(F.when(F.col("label") == 0, F.col("amount"))).cast("double").alias("mean_amount_0"),
-        F.avg(F.when(F.col("label") == 1, F.col("amount"))).cast("double").alias("mean_amount_1"),
+        F.avg(F.when(F.col("label") == 0, F.col("amount").cast("double"))).alias("mean_amount_0"),
+        F.avg(F.when(F.col("label") == 1, F.col("amount").cast("double"))).alias("mean_amount_1"),
         F.max("amount").alias("max_amount"))
 
 

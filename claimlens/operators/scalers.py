@@ -214,6 +214,10 @@ def _apply_power(x: Column, st: dict, i: int) -> Column:
 
 
 def _apply_quantile(x: Column, st: dict, i: int) -> Column:
+    import claimlens.functions.normal as normal_module
+    from claimlens.session import ship_by_value
+
+    ship_by_value(normal_module)
     xs, fs = (np.asarray(a, dtype=float) for a in st["landmarks"][i])
 
     @F.pandas_udf("double")

@@ -26,7 +26,7 @@ def weekly_aggregates(rows: DataFrame) -> DataFrame:
     """The per-week trend columns over already-selected claims."""
     return rows.groupBy(week_of("submission_date").alias("week")).agg(
         F.count(F.lit(1)).alias("claims"),
-        F.avg(F.coalesce(F.col("risk_score"), F.lit(0))).cast("double").alias("avg_score"),
+        F.avg(F.coalesce(F.col("risk_score"), F.lit(0)).cast("double")).alias("avg_score"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
         F.count_if(F.col("triage").isin(AUDIT_SPELLINGS)).alias("audit_count"),
         F.count_if(F.col("triage").isin(STANDARD_SPELLINGS)).alias("standard_count"),
@@ -94,3 +94,13 @@ SELECT COUNT(*) FILTER (WHERE status = 'Pending Manager Review') AS pending_coun
        CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS filtered_amount
 FROM ({visible_reports_sql(viewer)}) v
 """
+
+
+WEEKLY_TREND_ALL_SQL = """
+SELECT CAST(date_trunc('week', submission_date - INTERVAL 1 DAY) AS DATE) AS week,
+       COUNT(*) AS claims, CAST(AVG(COALESCE(risk_score, 0)) AS DOUBLE) AS avg_score,
+       CAST(SUM(amount) AS DECIMAL(28,2)) AS total_amount,
+       COUNT(*) FILTER (WHERE triage IN ('AUDIT FLAG', 'Audit Flag')) AS audit_count,
+       COUNT(*) FILTER (WHERE triage IN ('STANDARD REVIEW', 'Standard Review')) AS standard_count
+FROM reports GROUP BY 1
+"""

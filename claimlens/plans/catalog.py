@@ -440,3 +440,101 @@ def apply_action_log(spark: SparkSession, base_dir: str, snapshot_path: str | No
 
 
 LIFECYCLE_OUTPUT = ["manager_name", "decision_date", "rejection_reason", "reimbursed_by", "reimbursed_date"]
+
+
+# ------------------------------------------------------------------ scoring with the fitted model
+
+from claimlens.operators import scoring
+from claimlens.plans import intake_job
+
+
+def risk_model(spark: SparkSession, base_dir: str):
+    """The boosted risk model fitted on this folder's training claims (fitted once per process)."""
+    return training.fitted_model(spark, base_dir, "boosted")[0]
+
+
+def score_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    valid = intake.valid_earliest_forms(t.submissions, t.departments, t.categories).where("is_valid")
+    return scoring.score_submissions(valid, risk_model(spark, base_dir))
+
+
+def claim_intake(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Run intake over the whole feed into a state folder; return the claims it appended."""
+    t = Tables(spark, base_dir)
+    state = state_dir or work_path(spark, "intake-state")
+    run = intake_job.intake_step(spark, t.submissions, t.departments, t.categories, t.reports,
+                                 risk_model(spark, base_dir), state)
+    return intake_job.intake_result(spark, state, run)
+
+
+def edit_and_rescore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims with accepted edits (not deleted): patched, signals re-derived from the edit date, re-scored."""
+    t = Tables(spark, base_dir)
+    decisions = lc.replay_actions(t.reports, t.actions, t.patches)
+    accepted = decisions.where("accepted")
+    edits = accepted.where(F.col("action") == "edit")
+    last_edit = edits.groupBy("report_id").agg(F.to_date(F.max("ts")).alias("edit_date"))
+    deleted = accepted.where(F.col("action") == "delete").select("report_id")
+    edit_patches = t.patches.join(edits.select("action_id"), "action_id", "left_semi")
+    patched = upkeep.patch_claims(t.reports, edit_patches)
+    rows = (patched.join(last_edit, "report_id").join(deleted, "report_id", "left_anti"))
+    return scoring.edit_and_rescore(rows, risk_model(spark, base_dir))
+
+
+# ------------------------------------------------------------------ streams
+
+
+def stream_weekly_trend(spark: SparkSession, base_dir: str, lateness: str = "1000 days") -> DataFrame:
+    """Run the weekly-trend stream over the stored claims file(s) and return the current table."""
+    from claimlens.streaming import trend_stream
+
+    out = work_path(spark, "trend-stream")
+    trend_stream.run_weekly_trend_stream(spark, base_dir, f"{out}/checkpoint", f"{out}/weeks", lateness,
+                                         file_glob="reports.parquet")
+    return trend_stream.current_weekly_trend(spark, f"{out}/weeks")
+
+
+def stream_claim_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run intake as a stream over the submission feed and return every stored claim."""
+    from claimlens.streaming import intake_stream
+
+    t = Tables(spark, base_dir)
+    out = work_path(spark, "intake-stream")
+    intake_stream.run_intake_stream(spark, base_dir, t.departments, t.categories, t.reports,
+                                    risk_model(spark, base_dir), f"{out}/state", f"{out}/checkpoint",
+                                    file_glob="submissions.parquet")
+    return intake_stream.stored_claims(spark, f"{out}/state")
+
+
+def stream_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the lifecycle stream over the action log and return the current claim states."""
+    from claimlens.streaming import lifecycle_stream
+
+    t = Tables(spark, base_dir)
+    out = work_path(spark, "lifecycle-stream")
+    lifecycle_stream.run_lifecycle_stream(spark, base_dir, t.reports, t.patches, f"{out}/state",
+                                          f"{out}/checkpoint", file_glob="actions.parquet")
+    current = lifecycle_stream.current_claims(spark, t.reports, f"{out}/state")
+    return current.select("report_id", "status", *LIFECYCLE_OUTPUT)
+
+
+# ------------------------------------------------------------------ publishing
+
+from claimlens.plans import publish
+
+
+def metrics_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Evaluate the held-out predictions, write one nested JSON document and read it back."""
+    t = Tables(spark, base_dir)
+    doc = publish.metrics_row(t.predictions, t.training_claims)
+    return publish.write_metrics_document(doc, publish.default_metrics_path(spark))
+
+
+def refresh_dashboard(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return publish.refresh_dashboard(spark, t.reports, t.departments, out_dir or work_path(spark, "dashboard"))
+
+
+def train_and_publish_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.train_and_publish(spark, base_dir)

@@ -189,3 +189,38 @@ def shap_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     from claimlens.operators import explain
 
     return explain.shap_importance(shap_values(spark, base_dir))
+
+
+def train_and_publish(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The training job end to end: profile the claims, split and weight, fit both models
+    (concurrently), score the held-out rows, cross-validate, explain, and publish the
+    models and one metrics document.  Returns the document as read back."""
+    from claimlens.operators import explain, profile
+    from claimlens.plans.publish import _attach, metrics_row, write_metrics_document
+
+    out = out_dir or work_path(spark, "published")
+    claims = Tables(spark, base_dir).training_claims
+    prof = profile.dataset_profile(claims)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fitted = dict(zip(["boosted", "tree"], pool.map(lambda k: fitted_model(spark, base_dir, k),
+                                                         ["boosted", "tree"])))
+    test = test_rows(spark, base_dir)
+    preds = None
+    for kind, (model, path) in fitted.items():
+        model.write().overwrite().save(f"{out}/models/{kind}")
+        s = models.score_frame(model, test).select(F.col("exp_id").alias("id"), F.lit(kind).alias("model"),
+                                                   "label", "probability")
+        preds = s if preds is None else preds.unionByName(s)
+    preds = cut_lineage(preds)
+    cv = cross_validate(spark, base_dir)
+    cv_summary = cv.where(F.col("fold").isin("mean", "std")).agg(
+        F.max(F.when(F.col("fold") == "mean", F.col("auc"))).alias("cv_auc_mean"),
+        F.max(F.when(F.col("fold") == "std", F.col("auc"))).alias("cv_auc_std"),
+        F.max(F.when(F.col("fold") == "mean", F.col("recall"))).alias("cv_recall_mean"),
+        F.max(F.when(F.col("fold") == "std", F.col("recall"))).alias("cv_recall_std"))
+    shap = explain.shap_importance(shap_values(spark, base_dir)).agg(
+        F.map_from_entries(F.collect_list(F.struct("feature", "importance"))).alias("shap_importance"))
+    doc = metrics_row(preds, claims)
+    doc = _attach(_attach(_attach(doc, cv_summary.select(F.struct("*").alias("cv_summary"))), shap),
+                  prof.select(F.struct("*").alias("dataset_profile")))
+    return write_metrics_document(doc, f"{out}/metrics")

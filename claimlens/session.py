@@ -57,3 +57,16 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_by_value(*modules) -> None:
+    """Serialize these modules' functions by value into tasks, so Python code that runs
+    on executors (pandas UDFs, mapInPandas) does not require the package to be
+    installed there."""
+    from pyspark import cloudpickle
+
+    for module in modules:
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except ValueError:
+            pass
