@@ -133,6 +133,12 @@ def binary_metrics(predictions: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     )
 
 
+def _row(name: str, precision: Column, recall: Column, f1: Column, support: Column) -> Column:
+    return F.struct(F.lit(name).alias("row"), precision.cast("double").alias("precision"),
+                    recall.cast("double").alias("recall"), f1.cast("double").alias("f1"),
+                    support.cast("long").alias("support"))
+
+
 def _class_rows(cm: DataFrame) -> DataFrame:
     tp, tn, fp, fn = (F.col(c) for c in ("tp", "tn", "fp", "fn"))
     total = tp + tn + fp + fn
@@ -154,14 +160,12 @@ def _class_rows(cm: DataFrame) -> DataFrame:
         return F.when(F.col("n") > 0, (F.col(a) * c0 + F.col(b) * c1) / n).otherwise(F.lit(0.0))
 
     rows = F.array(
-        F.struct(F.lit("0").alias("row"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1_"), F.col("s1")),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"), F.col("acc"),
-                 F.col("n")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1_")) / 2, F.col("n")),
-        F.struct(F.lit("weighted avg"), wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1_"), F.col("n")),
+        _row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        _row("1", F.col("p1"), F.col("r1"), F.col("f1_"), F.col("s1")),
+        _row("accuracy", F.lit(None).cast("double"), F.lit(None).cast("double"), F.col("acc"), F.col("n")),
+        _row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+             (F.col("f0") + F.col("f1_")) / 2, F.col("n")),
+        _row("weighted avg", wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1_"), F.col("n")),
     )
     return base.select("model", "cut", "threshold", F.inline(rows)).select(
         "model", "cut", "threshold", "row", "precision", "recall", "f1", F.col("support").cast("long"))
@@ -173,7 +177,8 @@ def classification_report(predictions: DataFrame, default: float = DEFAULT_THRES
     best = best_threshold(pr_curve(predictions), default).select("model", F.col("threshold").alias("_best"))
     cuts = best.select("model", F.array(
         F.struct(F.lit("default").alias("cut"), F.lit(default).alias("threshold")),
-        F.struct(F.lit("best"), F.col("_best"))).alias("_cuts")).select("model", F.inline("_cuts"))
+        F.struct(F.lit("best").alias("cut"), F.col("_best").alias("threshold"))).alias("_cuts")).select(
+        "model", F.inline("_cuts"))
     flagged = F.col("probability") >= F.col("threshold")
     pos, neg = F.col("label") == 1, F.col("label") == 0
     cm = predictions.join(F.broadcast(cuts), "model").groupBy("model", "cut", "threshold").agg(
