@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Edge white space: ASCII spaces, tabs and line breaks plus the Unicode space and
-# line separators, i.e. the Unicode White_Space set (Spark's trim() only removes spaces).
-_EDGE_WS = r"^[\s\x{0B}\p{Z}\x{0085}]+|[\s\x{0B}\p{Z}\x{0085}]+$"
+# The Unicode White_Space characters (plain trim() only removes spaces): tab, line feed,
+# vertical tab, form feed, carriage return, space, next line, no-break space, ogham space
+# mark, the en quad to hair space range, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _c(x) -> Column:
@@ -16,7 +19,7 @@ def _c(x) -> Column:
 
 def strip_edges(col) -> Column:
     """Remove leading and trailing white space of any kind; inner text stays."""
-    return F.regexp_replace(_c(col), _EDGE_WS, "")
+    return F.trim(_c(col), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(col) -> Column:
