@@ -63,3 +63,38 @@ def replay(reports: pd.DataFrame, actions: pd.DataFrame, patches: pd.DataFrame)
                 s = TO[act]
             out[int(a.action_id)] = (refusal is None, refusal, s)
     return out
+
+
+STATUS = {"approve": "Approved by Manager", "reject": "Rejected by Manager", "reimburse": "Reimbursed",
+          "resubmit": "Pending Manager Review"}
+
+
+def apply_log(reports: pd.DataFrame, actions: pd.DataFrame, patches: pd.DataFrame) -> dict[int, dict]:
+    """Lifecycle columns of every claim left after the accepted actions, applied one by one."""
+    decisions = replay(reports, actions, patches)
+    claims = {int(r.report_id): {"status": r.status, "manager_name": r.manager_name,
+                                 "decision_date": r.decision_date, "rejection_reason": r.rejection_reason,
+                                 "reimbursed_by": r.reimbursed_by, "reimbursed_date": r.reimbursed_date}
+              for r in reports.itertuples()}
+    acts = actions.drop_duplicates("action_id").sort_values(["ts", "action_id"])
+    for a in acts.itertuples():
+        ok, _, _ = decisions[int(a.action_id)]
+        if not ok:
+            continue
+        c = claims[int(a.report_id)]
+        day = pd.Timestamp(a.ts).tz_localize(None).date() if pd.Timestamp(a.ts).tzinfo else pd.Timestamp(a.ts).date()
+        name = None if a.actor_name is None else str(a.actor_name).strip()
+        if a.action == "delete":
+            claims.pop(int(a.report_id))
+            continue
+        if a.action in STATUS:
+            c["status"] = STATUS[a.action]
+        if a.action in ("approve", "reject"):
+            c["manager_name"], c["decision_date"] = name, day
+        if a.action == "reject":
+            c["rejection_reason"] = a.reason
+        if a.action == "resubmit":
+            c["manager_name"] = c["decision_date"] = c["rejection_reason"] = None
+        if a.action == "reimburse":
+            c["reimbursed_by"], c["reimbursed_date"] = name, day
+    return claims
