@@ -3,14 +3,23 @@
 Both are ``pyspark.ml`` pipelines: scale the three numeric features (fitted on
 the training rows only), fill missing values with a sentinel (trees route it
 to its own side of a split), assemble the 11 features in model order, and
-fit an MLlib classifier.  The whole pipeline saves and loads as one object.
+fit an MLlib tree learner.  The whole pipeline saves and loads as one object.
+
+The baseline tree is grown as a regression tree on the 0/1 label with
+variance impurity: on a 0/1 label the variance p(1 - p) is half the Gini
+impurity, so every split is the one Gini would choose, and each leaf's value
+is the share of class 1 among its training rows, which is the tree's
+probability.  (MLlib's classification tree merges sibling leaves that predict
+the same class, which would discard those probabilities.)  Its minimum leaf
+size is chosen by cross-validation on the training rows.
 """
 
 from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -29,6 +38,9 @@ MAX_DEPTH = 6
 SAMPLING = 0.85
 SEED = 42
 MAX_BINS = 128
+# A minimum child weight of 3 in logistic-loss hessian units (each row weighs at most
+# p(1 - p) <= 0.25) corresponds to at least 12 rows per leaf.
+MIN_ROWS_PER_LEAF = 12
 MISSING = -999.0
 DECISION_THRESHOLD = 0.40
 
@@ -56,7 +68,7 @@ class FillMissing(Transformer, HasInputCols, DefaultParamsReadable, DefaultParam
 
 
 def risk_pipeline(kind: str = "boosted", scaler: str = "robust", rounds: int = BOOSTED_ROUNDS,
-                  seed: int = SEED, weight_col: str | None = "weight") -> Pipeline:
+                  seed: int = SEED, weight_col: str | None = "weight", min_leaf: int = 1) -> Pipeline:
     """Scaler, missing-value fill, assembler and classifier as one pipeline."""
     stages = [
         FeatureScaler(inputCols=NUMERIC_FEATURES, outputCols=SCALED, method=scaler),
@@ -66,12 +78,13 @@ def risk_pipeline(kind: str = "boosted", scaler: str = "robust", rounds: int = B
     if kind == "boosted":
         clf = GBTClassifier(featuresCol="features", labelCol="label", maxIter=rounds, stepSize=BOOSTED_STEP,
                             maxDepth=MAX_DEPTH, subsamplingRate=SAMPLING,
-                            featureSubsetStrategy=str(SAMPLING), seed=seed, maxBins=MAX_BINS)
+                            featureSubsetStrategy=str(SAMPLING), seed=seed, maxBins=MAX_BINS,
+                            minInstancesPerNode=MIN_ROWS_PER_LEAF)
         if weight_col:
             clf.setWeightCol(weight_col)
     elif kind == "tree":
-        clf = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=MAX_DEPTH, impurity="gini",
-                                     seed=seed, maxBins=MAX_BINS)
+        clf = DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=MAX_DEPTH,
+                                    impurity="variance", seed=seed, maxBins=MAX_BINS, minInstancesPerNode=min_leaf)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
     return Pipeline(stages=stages + [clf])
@@ -93,13 +106,49 @@ def fit_risk_model(train: DataFrame, kind: str = "boosted", scaler: str = "robus
     if kind == "boosted":
         data = with_class_weight(train, positive_weight(train))
         return risk_pipeline(kind, scaler, rounds, seed).fit(data)
-    return risk_pipeline(kind, scaler, rounds, seed, weight_col=None).fit(train)
+    min_leaf = choose_min_leaf(train, scaler, seed)
+    return risk_pipeline(kind, scaler, rounds, seed, weight_col=None, min_leaf=min_leaf).fit(train)
+
+
+# Candidate minimum leaf sizes for the baseline tree, and the folds used to choose one.
+MIN_LEAF_GRID = [1, 5, 10, 20, 40]
+MIN_LEAF_FOLDS = 3
+
+
+def choose_min_leaf(train: DataFrame, scaler: str = "robust", seed: int = SEED) -> int:
+    """The minimum leaf size with the best mean held-out AUC over seeded folds of the
+    training rows (smallest size on ties); the fits run concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from claimlens.operators.evaluation import roc_auc
+
+    folded = train.withColumn("_cv", F.pmod(F.xxhash64(F.lit(seed), F.lit("min-leaf"), F.col("exp_id")),
+                                            F.lit(MIN_LEAF_FOLDS)))
+
+    def score(args):
+        leaf, fold = args
+        model = risk_pipeline("tree", scaler, seed=seed, weight_col=None, min_leaf=leaf).fit(
+            folded.where(F.col("_cv") != fold))
+        held = probability_of_risk(model, folded.where(F.col("_cv") == fold))
+        auc = roc_auc(held.select(F.lit("m").alias("model"), "label",
+                                  F.col("probability_1").alias("probability"))).first()["auc"]
+        return leaf, auc if auc is not None else 0.0
+
+    jobs = [(leaf, fold) for leaf in MIN_LEAF_GRID for fold in range(MIN_LEAF_FOLDS)]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        results = list(pool.map(score, jobs))
+    means = {leaf: sum(a for lf, a in results if lf == leaf) / MIN_LEAF_FOLDS for leaf in MIN_LEAF_GRID}
+    return max(MIN_LEAF_GRID, key=lambda leaf: (means[leaf], -leaf))
 
 
 def probability_of_risk(model: PipelineModel, frame: DataFrame) -> DataFrame:
     """Add ``probability_1``, the model's probability of class 1 (a double in 0..1)."""
     scored = model.transform(frame)
-    return scored.withColumn("probability_1", vector_to_array("probability")[1]).drop(
+    if "probability" in scored.columns:
+        p1 = vector_to_array("probability")[1]
+    else:
+        p1 = F.col("prediction").cast("double")
+    return scored.withColumn("probability_1", p1).drop(
         "features", "rawPrediction", "probability", "prediction", *SCALED)
 
 
