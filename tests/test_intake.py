@@ -128,3 +128,19 @@ def test_csv_export_round_trip_keeps_odd_text(spark, sf_small):
         assert g.submission_date == r.submission_date.isoformat()
     with open(os.path.join(path, files[0]), encoding="utf-8") as fh:
         assert fh.readline().strip().split(",") == upkeep.EXPORT_COLUMNS
+
+
+def test_bulk_review_status_and_delete(spark, sf_small):
+    t = Tables(spark, sf_small)
+    ids = t.reports.select("report_id").orderBy("report_id").limit(3)
+    first = [r.report_id for r in ids.collect()]
+    updates = ids.select("report_id", F.lit("Pending Review").alias("status"), F.lit("Reviewer").alias("reviewed_by"),
+                         F.lit(dt.date(2025, 1, 2)).alias("review_date"))
+    out = upkeep.set_review_status(t.reports, updates)
+    changed = out.where(F.col("report_id").isin(first)).collect()
+    assert all(r.status == "Pending Review" and r.reviewed_by == "Reviewer" for r in changed)
+    assert out.count() == t.reports.count()
+    missing = spark.createDataFrame([(first[0],), (first[1],), (-5,)], "report_id long")
+    kept, removed = upkeep.delete_claims(t.reports, missing)
+    assert removed == 2 and kept.count() == t.reports.count() - 2
+    assert upkeep.reports_by_id(t.reports, missing).count() == 2
