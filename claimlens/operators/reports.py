@@ -183,12 +183,13 @@ def facet_values(enriched: DataFrame) -> DataFrame:
     values are shuffled; numbering runs on that small result."""
     from pyspark.sql import Window
 
-    statuses = enriched.where(F.col("status").isNotNull()).groupBy(F.col("status").alias("value")).agg(
-        F.lit(0).alias("_k")).select(F.lit("status").alias("facet"), "value", F.col("value").alias("_order_s"),
-                                     F.lit(None).cast("long").alias("_order_n"))
-    triages = enriched.where(F.col("triage").isNotNull()).groupBy(F.col("triage").alias("value")).agg(
-        F.lit(0).alias("_k")).select(F.lit("triage").alias("facet"), "value", F.col("value").alias("_order_s"),
-                                     F.lit(None).cast("long").alias("_order_n"))
+    def distinct_values(col: str, facet: str) -> DataFrame:
+        return enriched.where(F.col(col).isNotNull()).select(F.col(col).alias("value")).distinct().select(
+            F.lit(facet).alias("facet"), "value", F.col("value").alias("_order_s"),
+            F.lit(None).cast("long").alias("_order_n"))
+
+    statuses = distinct_values("status", "status")
+    triages = distinct_values("triage", "triage")
     depts = enriched.where(F.col("dept_name").isNotNull()).groupBy(F.col("dept_name").alias("value")).agg(
         F.min("dept_id").cast("long").alias("_order_n")).select(
         F.lit("department").alias("facet"), "value", F.col("value").alias("_order_s"), "_order_n")

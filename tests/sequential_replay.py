@@ -1,5 +1,5 @@
 """A plain-Python replay of the lifecycle rules, one claim and one action at a time,
-used as the brute-force reference for the distributed replay."""
+to check the distributed replay against."""
 
 from __future__ import annotations
 
