@@ -2,8 +2,8 @@
 and Lee, 2018) over the fitted MLlib trees.
 
 The tree structure is read from the saved model (its ``data`` and
-``treesMetadata`` folders) and shipped to tasks; its size is bounded by the
-model settings (rounds x 2^(depth+1) nodes), not by the data.  The rows to
+``treesMetadata`` folders) and broadcast to the executors once; its size is
+bounded by the model settings (rounds x 2^(depth+1) nodes), not by the data.  The rows to
 explain stay distributed: ``mapInPandas`` runs the algorithm over each Arrow
 batch, vectorised across the rows of the batch, so one pass over the tree
 nodes explains thousands of rows at once.
@@ -184,14 +184,16 @@ def shap_values(rows: DataFrame, trees: list[dict], vector_cols: list[str], name
     ship_by_value(sys.modules[__name__])
     base = float(sum(t["scale"] * expected_value(t) for t in trees))
     k = len(names)
+    shipped = rows.sparkSession.sparkContext.broadcast(trees)
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model_trees = shipped.value
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[vector_cols].to_numpy(dtype=float)
             phi = np.zeros(x.shape, dtype=float)
-            for t in trees:
+            for t in model_trees:
                 tree_shap(t, x, phi)
             yield pd.DataFrame({
                 "exp_id": np.repeat(pdf["exp_id"].to_numpy(dtype=np.int64), k),
