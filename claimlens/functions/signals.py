@@ -116,3 +116,13 @@ def feature_columns(df_cols: dict[str, Column] | None = None) -> list[Column]:
     for name in MODEL_FEATURES:
         out.append(F.col(name).cast("double").alias(name))
     return out
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_midnight(day) -> Column:
+    """00:00 UTC of a date, as a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(_c(day)).cast("long") * F.lit(86_400))

@@ -444,6 +444,7 @@ LIFECYCLE_OUTPUT = ["manager_name", "decision_date", "rejection_reason", "reimbu
 
 # ------------------------------------------------------------------ scoring with the fitted model
 
+from claimlens.functions.signals import utc_date
 from claimlens.operators import scoring
 from claimlens.plans import intake_job
 
@@ -474,7 +475,7 @@ def edit_and_rescore(spark: SparkSession, base_dir: str) -> DataFrame:
     decisions = lc.replay_actions(t.reports, t.actions, t.patches)
     accepted = decisions.where("accepted")
     edits = accepted.where(F.col("action") == "edit")
-    last_edit = edits.groupBy("report_id").agg(F.to_date(F.max("ts")).alias("edit_date"))
+    last_edit = edits.groupBy("report_id").agg(utc_date(F.max("ts")).alias("edit_date"))
     deleted = accepted.where(F.col("action") == "delete").select("report_id")
     edit_patches = t.patches.join(edits.select("action_id"), "action_id", "left_semi")
     patched = upkeep.patch_claims(t.reports, edit_patches)

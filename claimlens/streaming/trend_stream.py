@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimlens.functions.signals import utc_date, utc_midnight
 from claimlens.operators.trends import AUDIT_SPELLINGS, STANDARD_SPELLINGS
 from claimlens.sources.tables import REPORTS
 
@@ -29,7 +30,7 @@ TREND_SCHEMA = T.StructType([
 
 def weekly_trend_stream(claims: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """The streaming aggregation (update mode) over a stream of stored claims."""
-    timed = claims.withColumn("event_time", F.to_timestamp(F.col("submission_date")))
+    timed = claims.withColumn("event_time", utc_midnight("submission_date"))
     weeks = (timed.withWatermark("event_time", lateness)
              .groupBy(F.window("event_time", "7 days", startTime="5 days").alias("w"))
              .agg(F.count(F.lit(1)).alias("claims"),
@@ -37,7 +38,7 @@ def weekly_trend_stream(claims: DataFrame, lateness: str = DEFAULT_LATENESS) ->
                   F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
                   F.count_if(F.col("triage").isin(AUDIT_SPELLINGS)).alias("audit_count"),
                   F.count_if(F.col("triage").isin(STANDARD_SPELLINGS)).alias("standard_count")))
-    return weeks.select(F.date_sub(F.to_date(F.col("w.start")), 1).alias("week"), "claims", "avg_score",
+    return weeks.select(F.date_sub(utc_date(F.col("w.start")), 1).alias("week"), "claims", "avg_score",
                         "total_amount", "audit_count", "standard_count")
 
 

@@ -37,3 +37,23 @@ def test_trend_date_bound_reaches_the_scan(spark, sf_small):
     assert "GreaterThanOrEqual(submission_date,2024-12-01)" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
     assert scan and "description" not in " ".join(scan)
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark, sf_small):
+    from claimlens.operators import intake, lifecycle as lc
+
+    t = Tables(spark, sf_small)
+
+    def run():
+        arrivals = intake.intake_error_summary(intake.validate_claims(
+            intake.distinct_forms(t.submissions), t.departments, t.categories)).collect()
+        snap, _ = lc.apply_action_log(t.reports, t.actions, t.patches)
+        dates = snap.select("report_id", "decision_date", "reimbursed_date").collect()
+        return sorted(map(tuple, arrivals)), sorted(map(tuple, dates))
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
