@@ -12,7 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.operators import budgets, reports as rep, trends
+from claimlens.functions.signals import utc_date
+from claimlens.operators import budgets, insights, intake, lifecycle as lc, reports as rep, scoring, trends, upkeep
+from claimlens.operators import datasets as ds, evaluation as ev, profile as prof, scalers as sc
+from claimlens.plans import intake_job, publish, training
+from claimlens.session import work_path
+from claimlens.sources.snapshots import write_snapshot
 from claimlens.sources.tables import Tables
 
 DEFAULT_VIEWER = 1
@@ -108,9 +113,6 @@ def status_kpis(spark: SparkSession, base_dir: str, viewer: int = DEFAULT_VIEWER
 
 # ------------------------------------------------------------------ intake
 
-from claimlens.operators import insights, intake, upkeep
-from claimlens.session import work_path
-
 
 def normalize_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     return intake.normalize_claims(intake.distinct_forms(Tables(spark, base_dir).submissions))
@@ -228,8 +230,6 @@ def export_reports_csv(spark: SparkSession, base_dir: str, path: str | None = No
 
 # ------------------------------------------------------------------ evaluation of scored claims
 
-from claimlens.operators import evaluation as ev
-
 
 def predict_flags(spark: SparkSession, base_dir: str, threshold: float = ev.DEFAULT_THRESHOLD) -> DataFrame:
     return ev.predict_flags(Tables(spark, base_dir).predictions, threshold)
@@ -273,8 +273,6 @@ def business_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ training data and profiles
 
-from claimlens.operators import datasets as ds, profile as prof, scalers as sc
-
 
 def training_feature_table(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Derive the training table, write its 13 columns as CSV (header, no index) and
@@ -379,8 +377,6 @@ def scale_quantile_normal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ models
 
-from claimlens.plans import training
-
 
 def train_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
     return training.train_and_score(spark, base_dir, "boosted")
@@ -416,9 +412,6 @@ def shap_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ lifecycle
 
-from claimlens.operators import lifecycle as lc
-from claimlens.sources.snapshots import write_snapshot
-
 
 def replay_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
@@ -444,10 +437,6 @@ LIFECYCLE_OUTPUT = ["manager_name", "decision_date", "rejection_reason", "reimbu
 
 # ------------------------------------------------------------------ scoring with the fitted model
 
-from claimlens.functions.signals import utc_date
-from claimlens.operators import scoring
-from claimlens.plans import intake_job
-
 
 def risk_model(spark: SparkSession, base_dir: str):
     """The boosted risk model fitted on this folder's training claims (fitted once per process)."""
@@ -522,8 +511,6 @@ def stream_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ publishing
 
-from claimlens.plans import publish
-
 
 def metrics_document(spark: SparkSession, base_dir: str) -> DataFrame:
     """Evaluate the held-out predictions, write one nested JSON document and read it back."""
