@@ -294,3 +294,34 @@ FROM (SELECT *, {_STORED_RULES_SQL} AS fired_rules FROM reports) r JOIN departme
 JOIN a ON a.report_id = r.report_id
 WHERE r.status = 'Pending Manager Review'
 """
+
+
+def approver_workload(reports: DataFrame) -> DataFrame:
+    """Per manager and decision week (Tuesday to Monday, labelled by the Monday before):
+    decisions taken, the share that were approvals, and the median days from
+    submission to decision.  Manager names compare trimmed; claims without a
+    decision date or a manager name are left out."""
+    from claimlens.operators.trends import week_of
+
+    decided = reports.where(F.col("decision_date").isNotNull()).select(
+        blank_to_null("manager_name").alias("manager_name"), week_of("decision_date").alias("week"),
+        (~F.col("status").isin(REJECTED_SPELLINGS)).alias("_approved"),
+        F.datediff("decision_date", "submission_date").alias("_days"))
+    return decided.where(F.col("manager_name").isNotNull()).groupBy("manager_name", "week").agg(
+        F.count(F.lit(1)).alias("decisions"),
+        (F.count_if("_approved") / F.count(F.lit(1))).cast("double").alias("approval_share"),
+        F.percentile(F.col("_days"), 0.5).cast("double").alias("median_days"))
+
+
+APPROVER_WORKLOAD_SQL = """
+WITH d AS (
+  SELECT NULLIF(regexp_replace(manager_name, '^[\\s\\x{0B}\\p{Z}\\x{85}]+|[\\s\\x{0B}\\p{Z}\\x{85}]+$', '', 'g'), '')
+           AS manager_name,
+         CAST(date_trunc('week', decision_date - INTERVAL 1 DAY) AS DATE) AS week,
+         status NOT IN ('Rejected by Manager', 'Rejected') AS approved,
+         CAST(decision_date - submission_date AS INTEGER) AS days
+  FROM reports WHERE decision_date IS NOT NULL)
+SELECT manager_name, week, COUNT(*) AS decisions, COUNT(*) FILTER (WHERE approved) / COUNT(*) AS approval_share,
+       CAST(median(days) AS DOUBLE) AS median_days
+FROM d WHERE manager_name IS NOT NULL GROUP BY manager_name, week
+"""

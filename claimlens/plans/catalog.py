@@ -526,3 +526,7 @@ def refresh_dashboard(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def train_and_publish_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return training.train_and_publish(spark, base_dir)
+
+
+def approver_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.approver_workload(Tables(spark, base_dir).reports)
