@@ -325,3 +325,32 @@ SELECT manager_name, week, COUNT(*) AS decisions, COUNT(*) FILTER (WHERE approve
        CAST(median(days) AS DOUBLE) AS median_days
 FROM d WHERE manager_name IS NOT NULL GROUP BY manager_name, week
 """
+
+
+def rule_hit_trend(reports: DataFrame) -> DataFrame:
+    """Per submission week (Tuesday to Monday, labelled by the Monday before), department and
+    policy rule: claims firing the rule, their amount, and the share of that week's
+    department claims, to see whether a rule moves review load over time."""
+    from claimlens.operators.trends import week_of
+
+    keyed = reports.select("dept_id", week_of("submission_date").alias("week"), "amount",
+                           policy.fired_rules(stored_rules()).alias("_rules"))
+    hits = (keyed.select("week", "dept_id", "amount", F.explode("_rules").alias("rule"))
+            .groupBy("week", "dept_id", "rule")
+            .agg(F.count(F.lit(1)).alias("hits"), F.sum("amount").cast("decimal(28,2)").alias("hit_amount")))
+    totals = keyed.groupBy("week", "dept_id").agg(F.count(F.lit(1)).alias("_all"))
+    cond = (hits.week == totals.week) & hits.dept_id.eqNullSafe(totals.dept_id)
+    return hits.join(totals, cond).select(hits.week, hits.dept_id, "rule", "hits", "hit_amount",
+                                          (F.col("hits") / F.col("_all")).cast("double").alias("share"))
+
+
+RULE_HIT_TREND_SQL = f"""
+WITH k AS (SELECT dept_id, CAST(date_trunc('week', submission_date - INTERVAL 1 DAY) AS DATE) AS week, amount,
+                  {_STORED_RULES_SQL} AS rules FROM reports),
+h AS (SELECT week, dept_id, unnest(rules) AS rule, amount FROM k),
+t AS (SELECT week, dept_id, COUNT(*) AS n FROM k GROUP BY ALL)
+SELECT h.week, h.dept_id, rule, COUNT(*) AS hits, CAST(SUM(amount) AS DECIMAL(28,2)) AS hit_amount,
+       COUNT(*) / ANY_VALUE(t.n) AS share
+FROM h JOIN t ON h.week = t.week AND h.dept_id IS NOT DISTINCT FROM t.dept_id
+GROUP BY h.week, h.dept_id, rule
+"""

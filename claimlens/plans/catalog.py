@@ -530,3 +530,7 @@ def train_and_publish_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approver_workload(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.approver_workload(Tables(spark, base_dir).reports)
+
+
+def rule_hit_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.rule_hit_trend(Tables(spark, base_dir).reports)

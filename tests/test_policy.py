@@ -79,3 +79,28 @@ def test_amount_tiers_have_inclusive_lower_edges(spark):
     df = spark.createDataFrame([(Decimal(x),) for x in ["999.99", "1000", "5000", "50000", "100000"]],
                                "amount decimal(18,2)")
     assert [r[0] for r in df.select(amount_tier("amount")).collect()] == [0, 1, 2, 3, 4]
+
+
+def test_scores_stay_between_raw_and_100(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    rows = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.decimals(min_value=-1000, max_value=300000, places=2), st.integers(1, 9), st.integers(-30, 120),
+           st.booleans(), st.integers(0, 6), st.floats(0, 100))
+    def collect(amount, category, gap, receipt, weekday, raw):
+        purchase = dt.date(2024, 1, 8) + dt.timedelta(days=weekday)
+        rows.append((amount, category, purchase, purchase + dt.timedelta(days=gap), receipt, raw))
+
+    collect()
+    df = spark.createDataFrame(rows, SCHEMA).withColumns(submit_signals())
+    out = df.withColumns(policy.score_with_model(F.col("raw"), policy.policy_rules())).collect()
+    for r in out:
+        assert r.raw <= r.final_score <= 100
+        assert r.final_score == min(r.raw + r.points, 100)
+        if r.raw >= 40:
+            assert r.triage == "AUDIT FLAG"
+        want = "AUDIT FLAG" if r.final_score >= 70 else "STANDARD REVIEW" if r.final_score >= 40 else "LOW RISK"
+        assert r.triage == want
