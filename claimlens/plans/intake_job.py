@@ -6,14 +6,16 @@ Layout under ``state_dir`` (all Parquet, partitioned by ``run_id``):
 * ``quarantine/`` rejected forms with their error codes
 * ``commits/``    one row per finished run: its id and the highest report id issued
 
-A run writes its claims and quarantine first and its commit row last; readers
-only trust runs with a commit row, so a run that died half-way is ignored and
-its forms are taken again by the next run.  Keys already stored or
+A run writes its claims and quarantine first, each into a fresh attempt folder,
+and its commit row last; readers only trust committed attempts (the latest one
+per run), so a run that died half-way is ignored and its forms are taken again
+by the next run.  Nothing already written is ever deleted or overwritten.  Keys already stored or
 quarantined by a committed run are never taken again, and new report ids
 start above both the stored claims and every id ever issued, so a rerun over
 the same feed appends nothing and a deleted claim's id is never reused.
 Streaming intake runs the same step per micro-batch with the batch id as the
-run id and overwrites that run's folders, so a replayed batch changes nothing.
+run id; a replayed batch writes a new attempt whose commit supersedes the
+earlier one, so the batch's claims are counted once.
 """
 
 from __future__ import annotations
@@ -33,10 +35,12 @@ from claimlens.sources.tables import REPORTS
 
 INTAKE_OUTPUT = ["submission_key", "report_id", "gap_days", "is_weekend", "is_round", "is_affidavit", "raw_score",
                  "risk_score", "triage", "status"]
+_RUN = [T.StructField("run_id", T.StringType()), T.StructField("attempt", T.StringType())]
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("submission_key", T.StringType()), T.StructField("received_at", T.TimestampType()),
-    T.StructField("errors", T.ArrayType(T.StringType())), T.StructField("run_id", T.StringType())])
-COMMIT_SCHEMA = T.StructType([T.StructField("high_water", T.LongType()), T.StructField("run_id", T.StringType())])
+    T.StructField("errors", T.ArrayType(T.StringType()))] + _RUN)
+COMMIT_SCHEMA = T.StructType([T.StructField("high_water", T.LongType()),
+                              T.StructField("committed_at", T.TimestampType())] + _RUN)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -50,22 +54,27 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def _claims_schema() -> T.StructType:
     return T.StructType(REPORTS.fields + [T.StructField("submission_key", T.StringType()),
-                                          T.StructField("raw_score", T.DoubleType()),
-                                          T.StructField("run_id", T.StringType())])
+                                          T.StructField("raw_score", T.DoubleType())] + _RUN)
 
 
 def committed(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _read(spark, f"{state_dir}/commits", COMMIT_SCHEMA)
+    """One row per committed run: its latest committed attempt and the highest id it issued."""
+    commits = _read(spark, f"{state_dir}/commits", COMMIT_SCHEMA)
+    return commits.groupBy("run_id").agg(F.max_by("attempt", "committed_at").alias("attempt"),
+                                         F.max_by("high_water", "committed_at").alias("high_water"))
+
+
+def _committed_rows(spark: SparkSession, state_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    runs = committed(spark, state_dir).select("run_id", "attempt")
+    return _read(spark, f"{state_dir}/{name}", schema).join(F.broadcast(runs), ["run_id", "attempt"], "left_semi")
 
 
 def committed_claims(spark: SparkSession, state_dir: str) -> DataFrame:
-    runs = committed(spark, state_dir).select("run_id")
-    return _read(spark, f"{state_dir}/claims", _claims_schema()).join(F.broadcast(runs), "run_id", "left_semi")
+    return _committed_rows(spark, state_dir, "claims", _claims_schema())
 
 
 def committed_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    runs = committed(spark, state_dir).select("run_id")
-    return _read(spark, f"{state_dir}/quarantine", QUARANTINE_SCHEMA).join(F.broadcast(runs), "run_id", "left_semi")
+    return _committed_rows(spark, state_dir, "quarantine", QUARANTINE_SCHEMA)
 
 
 def processed_keys(spark: SparkSession, state_dir: str, before_run: str | None = None) -> DataFrame:
@@ -87,20 +96,20 @@ def high_water(spark: SparkSession, state_dir: str, reports: DataFrame, before_r
 
 
 def intake_step(spark: SparkSession, forms: DataFrame, departments: DataFrame, categories: DataFrame,
-                reports: DataFrame, model: PipelineModel, state_dir: str, run_id: str | None = None,
-                overwrite: bool = False) -> str:
+                reports: DataFrame, model: PipelineModel, state_dir: str, run_id: str | None = None) -> str:
     """Take new forms (earliest arrival per key), quarantine invalid ones, score and
     store valid ones with new ids, then commit the run.  Returns the run id."""
     run_id = run_id or uuid.uuid4().hex
+    attempt = uuid.uuid4().hex
+    folder = f"run_id={run_id}/attempt={attempt}"
     fresh = intake.earliest_forms(forms).join(processed_keys(spark, state_dir, run_id), "submission_key",
                                               "left_anti")
     checked = intake.with_errors(intake.clean_forms(fresh), departments, categories)
     from claimlens.plans.materialize import cut_lineage
 
     checked = cut_lineage(checked)
-    mode = "overwrite" if overwrite else "errorifexists"
     (checked.where(~F.col("is_valid")).select("submission_key", "received_at", "errors")
-     .write.mode(mode).parquet(f"{state_dir}/quarantine/run_id={run_id}"))
+     .write.mode("errorifexists").parquet(f"{state_dir}/quarantine/{folder}"))
     valid = checked.where("is_valid")
     base = high_water(spark, state_dir, reports, run_id)
     numbered = with_position(valid, [F.col("submission_key")], "_n")
@@ -118,11 +127,12 @@ def intake_step(spark: SparkSession, forms: DataFrame, departments: DataFrame, c
         F.lit(None).cast("date").alias("decision_date"), F.lit(None).cast("string").alias("rejection_reason"),
         F.lit(None).cast("string").alias("reimbursed_by"), F.lit(None).cast("date").alias("reimbursed_date"),
         "submitted_by", F.col("received_at").alias("created_at"), "submission_key", "raw_score")
-    rows.write.mode(mode).parquet(f"{state_dir}/claims/run_id={run_id}")
-    written = spark.read.parquet(f"{state_dir}/claims/run_id={run_id}")
+    rows.write.mode("errorifexists").parquet(f"{state_dir}/claims/{folder}")
+    written = spark.read.parquet(f"{state_dir}/claims/{folder}")
     top = written.agg(F.max("report_id")).first()[0]
-    spark.createDataFrame([(top if top is not None else base,)], "high_water long").write.mode(mode).parquet(
-        f"{state_dir}/commits/run_id={run_id}")
+    commit = spark.createDataFrame([(top if top is not None else base,)], "high_water long").withColumn(
+        "committed_at", F.current_timestamp())
+    commit.write.mode("errorifexists").parquet(f"{state_dir}/commits/{folder}")
     return run_id
 
 

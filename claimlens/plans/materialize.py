@@ -1,24 +1,20 @@
 """Cutting lineage safely.
 
-``cut_lineage`` writes a reliable checkpoint into the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``), so later branches of a plan read
-one fixed copy of the rows and a lost executor does not force a recompute
-from the sources.  The rows are cached only while the checkpoint is written,
-so they are computed once.
+``cut_lineage`` writes the rows once as a Parquet table in a fresh folder under
+the cluster's shared checkpoint folder (``spark.checkpoint.dir``) and reads
+them back, so later branches of a plan read one fixed copy of the rows (for
+example the same range partition ids), the rows are computed exactly once,
+and a lost executor does not force a recompute from the sources.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from claimlens.session import ensure_checkpoint_dir
+from claimlens.session import work_path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    path = work_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

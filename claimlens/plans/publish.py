@@ -53,7 +53,12 @@ def write_metrics_document(doc: DataFrame, path: str) -> DataFrame:
 
 
 def refresh_dashboard(spark: SparkSession, reports: DataFrame, departments: DataFrame, out_dir: str) -> DataFrame:
-    """Recompute and write the dashboard tables; return each table's name, folder and row count."""
+    """Recompute and write the dashboard tables as a new version (earlier versions are kept
+    and never touched); return each table's name, folder and row count."""
+    import datetime as dt
+    import uuid
+
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     summary = budgets.dept_spend_summary(reports, departments)
     tables = {
         "dept_spend_summary": summary,
@@ -63,8 +68,8 @@ def refresh_dashboard(spark: SparkSession, reports: DataFrame, departments: Data
     }
     rows = []
     for name, df in tables.items():
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{out_dir}/{name}/version={version}"
+        df.write.mode("errorifexists").parquet(path)
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
 

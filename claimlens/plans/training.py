@@ -207,7 +207,7 @@ def train_and_publish(spark: SparkSession, base_dir: str, out_dir: str | None =
     test = test_rows(spark, base_dir)
     preds = None
     for kind, (model, path) in fitted.items():
-        model.write().overwrite().save(f"{out}/models/{kind}")
+        model.write().save(f"{out}/models/{kind}")
         s = models.score_frame(model, test).select(F.col("exp_id").alias("id"), F.lit(kind).alias("model"),
                                                    "label", "probability")
         preds = s if preds is None else preds.unionByName(s)

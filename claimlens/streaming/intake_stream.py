@@ -1,8 +1,8 @@
 """Claim intake over the submission feed as a restartable stream.
 
-Each micro-batch runs the batch intake step with the batch id as its run id
-(``overwrite`` of that run's folders), so a batch replayed after a failure
-rewrites the same rows instead of adding copies.  Keys stored or quarantined
+Each micro-batch runs the batch intake step with the batch id as its run id;
+a batch replayed after a failure writes a new attempt whose commit replaces
+the earlier one, so its claims are stored once.  Keys stored or quarantined
 by earlier committed batches are never taken again, however late a copy
 arrives; within a batch the earliest arrival wins.
 """
@@ -27,7 +27,7 @@ def run_intake_stream(spark: SparkSession, feed_dir: str, departments: DataFrame
         cached = batch.persist()
         try:
             intake_job.intake_step(spark, cached, departments, categories, reports, model, state_dir,
-                                   run_id=f"b{batch_id:012d}", overwrite=True)
+                                   run_id=f"b{batch_id:012d}")
         finally:
             cached.unpersist()
 

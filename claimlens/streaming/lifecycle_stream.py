@@ -1,7 +1,9 @@
 """Claim states kept current from a stream of lifecycle actions.
 
-Per micro-batch (its id is the run id; every output is overwritten when a
-batch is replayed, and a commit row is written last):
+Per micro-batch (its id is the run id; every output goes to a fresh attempt
+folder and a commit row is written last; readers use each run's latest
+committed attempt, so a replayed batch supersedes the earlier one and nothing
+written is ever deleted):
 
 * repeated action ids, and ids seen by earlier committed batches, are ignored;
 * an action ordered (ts, action_id) below the last action processed for its
@@ -18,6 +20,8 @@ of each claim; only claims touched by a batch are read and rewritten.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,17 +30,16 @@ from claimlens.operators import lifecycle as lc
 from claimlens.sources.tables import ACTIONS, REPORTS
 
 KEY = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("action_id", T.LongType())])
+_RUN = [T.StructField("run", T.StringType()), T.StructField("attempt", T.StringType())]
 SCHEMAS = {
-    "deltas": T.StructType(REPORTS.fields + [T.StructField("_deleted", T.BooleanType()),
-                                             T.StructField("run", T.StringType())]),
-    "keys": T.StructType([T.StructField("report_id", T.LongType()), T.StructField("last_key", KEY),
-                          T.StructField("run", T.StringType())]),
-    "seen": T.StructType([T.StructField("action_id", T.LongType()), T.StructField("run", T.StringType())]),
+    "deltas": T.StructType(REPORTS.fields + [T.StructField("_deleted", T.BooleanType())] + _RUN),
+    "keys": T.StructType([T.StructField("report_id", T.LongType()), T.StructField("last_key", KEY)] + _RUN),
+    "seen": T.StructType([T.StructField("action_id", T.LongType())] + _RUN),
     "log": T.StructType([T.StructField("action_id", T.LongType()), T.StructField("report_id", T.LongType()),
                          T.StructField("action", T.StringType()), T.StructField("accepted", T.BooleanType()),
-                         T.StructField("refusal", T.StringType()), T.StructField("state_after", T.StringType()),
-                         T.StructField("run", T.StringType())]),
-    "commits": T.StructType([T.StructField("done", T.BooleanType()), T.StructField("run", T.StringType())]),
+                         T.StructField("refusal", T.StringType()), T.StructField("state_after", T.StringType())]
+                        + _RUN),
+    "commits": T.StructType([T.StructField("committed_at", T.TimestampType())] + _RUN),
 }
 
 
@@ -50,17 +53,19 @@ def _read(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
 
 
 def _committed(spark: SparkSession, state_dir: str, name: str, exclude: str | None = None) -> DataFrame:
-    runs = _read(spark, state_dir, "commits").select("run")
+    """Rows of each run's latest committed attempt (optionally leaving one run out)."""
+    runs = _read(spark, state_dir, "commits").groupBy("run").agg(
+        F.max_by("attempt", "committed_at").alias("attempt"))
     if exclude is not None:
         runs = runs.where(F.col("run") != exclude)
-    return _read(spark, state_dir, name).join(F.broadcast(runs), "run", "left_semi")
+    return _read(spark, state_dir, name).join(F.broadcast(runs), ["run", "attempt"], "left_semi")
 
 
 def current_claims(spark: SparkSession, reports: DataFrame, state_dir: str, exclude: str | None = None,
                    only: DataFrame | None = None) -> DataFrame:
     """Stored claims overlaid with their latest committed delta; deleted claims removed."""
     base = reports.select(*REPORTS.fieldNames(), F.lit(False).alias("_deleted"), F.lit("").alias("run"))
-    deltas = _committed(spark, state_dir, "deltas", exclude)
+    deltas = _committed(spark, state_dir, "deltas", exclude).drop("attempt")
     rows = base.unionByName(deltas)
     if only is not None:
         rows = rows.join(only, "report_id", "left_semi")
@@ -84,16 +89,17 @@ def lifecycle_step(spark: SparkSession, batch: DataFrame, reports: DataFrame, pa
     deleted_ids = decisions.where(F.col("accepted") & (F.col("action") == "delete")).select("report_id")
     deleted_rows = current.join(deleted_ids, "report_id", "left_semi").withColumn("_deleted", F.lit(True))
     delta = snapshot.withColumn("_deleted", F.lit(False)).unionByName(deleted_rows)
-    out = f"{state_dir}/%s/run={run}"
-    delta.write.mode("overwrite").parquet(out % "deltas")
+    out = f"{state_dir}/%s/run={run}/attempt={uuid.uuid4().hex}"
+    delta.write.mode("errorifexists").parquet(out % "deltas")
     log = decisions.select(*lc.REPLAY_COLUMNS).unionByName(stale.select(
         "action_id", "report_id", "action", F.lit(False).alias("accepted"), F.lit("stale").alias("refusal"),
         F.lit(None).cast("string").alias("state_after")))
-    log.write.mode("overwrite").parquet(out % "log")
+    log.write.mode("errorifexists").parquet(out % "log")
     fresh.groupBy("report_id").agg(F.max(F.struct("ts", "action_id")).alias("last_key")).write.mode(
-        "overwrite").parquet(out % "keys")
-    acts.select("action_id").write.mode("overwrite").parquet(out % "seen")
-    spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(out % "commits")
+        "errorifexists").parquet(out % "keys")
+    acts.select("action_id").write.mode("errorifexists").parquet(out % "seen")
+    spark.range(1).select(F.current_timestamp().alias("committed_at")).write.mode("errorifexists").parquet(
+        out % "commits")
 
 
 def run_lifecycle_stream(spark: SparkSession, actions_dir: str, reports: DataFrame, patches: DataFrame,
@@ -115,4 +121,4 @@ def run_lifecycle_stream(spark: SparkSession, actions_dir: str, reports: DataFra
 
 
 def decision_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _committed(spark, state_dir, "log")
+    return _committed(spark, state_dir, "log").drop("attempt")

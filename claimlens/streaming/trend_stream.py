@@ -5,12 +5,15 @@ windows starting on Tuesday (``startTime`` shifts the epoch-aligned windows
 from Thursday to Tuesday) and carry the previous Monday's date, as the batch
 trend does.  A watermark of ``lateness`` lets Spark drop rows that are too
 late and evict finished weeks from the state store.  Each micro-batch writes
-the weeks it updated to its own folder (overwritten when a batch is
-replayed), and the current table keeps, per week, the row of the latest batch.
+the weeks it updated to a new attempt folder of its batch (a
+replayed batch writes a second attempt with the same rows), and the current
+table keeps, per week, the row of the latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,8 +54,9 @@ def run_weekly_trend_stream(spark: SparkSession, source_dir: str, checkpoint_dir
               .parquet(source_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}"))
+         .write.mode("errorifexists").parquet(f"{output_dir}/batch={batch_id}/attempt={attempt}"))
 
     query = (weekly_trend_stream(stream, lateness).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
