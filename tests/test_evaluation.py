@@ -88,3 +88,13 @@ def test_best_threshold_prefers_lowest_on_ties(spark):
                                "model string, threshold double, precision double, recall double, f1 double")
     r = ev.best_threshold(df).first()
     assert (r.threshold, r.best_f1, r.default_f1) == (0.2, 0.5, 0.4)
+
+
+def test_best_cut_uses_the_best_f1_threshold(spark):
+    pdf, df = _preds(spark)
+    best = {r.model: r.threshold for r in ev.best_threshold(ev.pr_curve(df)).collect()}
+    rows = ev.classification_report(df).where(F.col("cut") == "best").collect()
+    assert rows and all(r.threshold == best[r.model] for r in rows)
+    defaults = ev.classification_report(df).where(F.col("cut") == "default").collect()
+    assert all(r.threshold == 0.4 for r in defaults)
+    assert {r.row for r in defaults} == {"0", "1", "accuracy", "macro avg", "weighted avg"}
