@@ -11,10 +11,12 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import packing
+from claimlens.llm import mixing, packing, sharding, simhash
 from claimlens.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
+#: A word is a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +41,30 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     packed = pack_texts(_table(spark, folder, "documents"))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id",
                          "offset")
+
+
+def near_equal_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in 16 shards of near-equal bytes, equal texts together where a shard can hold them."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "text", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.shard_by_bytes(docs, F.col("size"), F.col("text"), F.col("doc_id"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _mix(docs: DataFrame) -> DataFrame:
+    return mixing.mix_sources(docs, F.regexp_count("text", F.lit(WORD)), F.col("source"), F.col("doc_id"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times the corpus takes."""
+    mix = _mix(_table(spark, folder, "documents"))
+    return mix.groupBy("source", "row", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and the group of near-duplicates that it belongs to."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -1,0 +1,26 @@
+"""Native helpers shared by the operators of this subpackage."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from claimlens.session import ensure_checkpoint_dir
+
+
+def count_at_or_below(sorted_values: list, value: Column) -> Column:
+    """How many of ``sorted_values`` are at most ``value``: a binary search without a join."""
+    if not sorted_values:
+        return F.lit(0)
+    table = F.array(*[F.lit(v) for v in sorted_values])
+    steps = [1 << i for i in reversed(range(len(sorted_values).bit_length()))]
+    return F.aggregate(
+        F.array(*[F.lit(s) for s in steps]), F.lit(0),
+        lambda found, step: F.when((found + step <= len(sorted_values)) & (F.get(table, found + step - 1) <= value),
+                                   found + step).otherwise(found))
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The rows as written to the shared checkpoint folder: computed once, and safe from lost executors."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
