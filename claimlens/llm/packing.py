@@ -10,7 +10,10 @@ and memory depends on ``open_bins`` alone, not on the size of the input.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -59,32 +62,44 @@ class OpenBins:
         return number, self.capacity - space
 
 
-class CachedEncoder:
+class CachedEncoder(dict):
     """Token ids of a text as little-endian unsigned 32-bit integers.
 
     For tokenizers that drop white space and never join text across it, a text's ids
-    are those of its space-separated chunks in order.  Chunks repeat, so each is
-    encoded once and kept until ``most`` of them are held."""
+    are those of its space-separated chunks in order.  Chunks repeat, so each is encoded once and kept.
+    Beyond ``most`` chunks the later half goes: frequent chunks are met early."""
 
     def __init__(self, definition: str, most: int = 600_000):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.most, self.known = most, {}
+        super().__init__()
+        self.tokenizer, self.most = Tokenizer.from_str(definition), most
+        cased, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = cased is not None and cased.normalize_str("A") == "a"
+        self.splits_marks = split is not None and [piece for piece, _ in split.pre_tokenize_str("a.,")] == ["a", ".,"]
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        # Where the tokenizer allows it, a word is known with and without capitals and a full stop or comma.
+        word = chunk.rstrip(b".,")
+        if self.splits_marks and len(word) < len(chunk) and word.decode().isalpha():
+            ids = self[word] + self[chunk[len(word):]]
+        elif self.ignores_case and chunk != chunk.lower() and chunk.isalpha():
+            ids = self[chunk.lower()]
+        else:
+            ids = array("I", self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids).tobytes()
+        self[chunk] = ids
+        return ids
 
     def __call__(self, text: str) -> bytes:
+        if len(self) > self.most:
+            for chunk in list(islice(self, self.most // 2, None)):
+                del self[chunk]
         # Splitting bytes splits at ASCII white space only; the tokenizer sees any other.
-        chunks = text.encode("utf-8", "replace").split()
-        try:
-            return b"".join(map(self.known.__getitem__, chunks))
-        except KeyError:
-            new = list(set(chunks).difference(self.known))
-        if len(self.known) + len(new) > self.most:
-            self.known, new = {}, list(set(chunks))
-        self.known.update(zip(new, self.encode_chunks([c.decode() for c in new])))
-        return b"".join(map(self.known.__getitem__, chunks))
-
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").split()))
+
+
+@cache
+def shared_encoder(definition: str) -> CachedEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return CachedEncoder(definition)
 
 
 def pack_documents(docs: DataFrame, make_encoder: Callable[[], Callable[[str], bytes]], text_col: str = "text",
