@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.search import saved
+from claimlens.llm.support import saved
 
 
 def _roots(pointers: DataFrame) -> DataFrame:

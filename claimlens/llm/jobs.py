@@ -11,7 +11,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import mixing, packing, sharding, simhash
+from claimlens.llm import language, mixing, packing, sharding, simhash, toxicity
+from claimlens.llm.support import ship_package
 from claimlens.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -19,7 +20,8 @@ SEQUENCE_TOKENS = 2048
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ship_package(spark.sparkContext)
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -33,12 +35,12 @@ def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents packed into sequences of 2048 tokens, each followed by token 0."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     definition = docs.sparkSession.sparkContext.broadcast(_tokenizer_definition(path))
-    return packing.pack_documents(docs, lambda: packing.CachedEncoder(definition.value), capacity=SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, lambda: packing.shared_encoder(definition.value), capacity=SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    packed = pack_texts(_table(spark, folder, "documents"))
+    packed = pack_texts(table(spark, folder, "documents"))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id",
                          "offset")
 
@@ -46,25 +48,49 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_equal_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in 16 shards of near-equal bytes, equal texts together where a shard can hold them."""
     text = F.coalesce("text", F.lit(""))
-    docs = _table(spark, folder, "documents").select(
+    docs = table(spark, folder, "documents").select(
         "doc_id", "text", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     placed = sharding.shard_by_bytes(docs, F.col("size"), F.col("text"), F.col("doc_id"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
-def _mix(docs: DataFrame) -> DataFrame:
+def mix_texts(docs: DataFrame) -> DataFrame:
+    """The words of each document that a mix of one and a half times the corpus takes, slot by slot."""
     return mixing.mix_sources(docs, F.regexp_count("text", F.lit(WORD)), F.col("source"), F.col("doc_id"))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
-    mix = _mix(_table(spark, folder, "documents"))
+    mix = mix_texts(table(spark, folder, "documents"))
     return mix.groupBy("source", "row", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken")).select(
         "doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint and the group of near-duplicates that it belongs to."""
-    found = simhash.near_duplicates(_table(spark, folder, "documents"))
+    found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _fold(folds: int):
+    """The fold of a document, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is; labels of the held-out fifth are not learned from."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out), toxicity.letter_counts(docs))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter is held out from learning."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    found = language.identify(F.col("text"), language.language_prototypes(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("_found")).select(
+        "doc_id", "held_out", F.col("_found.lang").alias("lang_pred"), "_found.score")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.search import count_at_or_below, saved
+from claimlens.llm.support import count_at_or_below, saved
 
 #: The golden ratio's fractional part as a 32-bit integer (odd, so the points repeat after 2^32 slots).
 _GOLDEN, _POINTS = 2_654_435_769, 1 << 32

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.search import count_at_or_below, saved
+from claimlens.llm.support import count_at_or_below, saved
 
 ID_BITS = 24
 _LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1

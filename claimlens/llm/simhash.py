@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.components import connected_components
-from claimlens.llm.search import saved
+from claimlens.llm.support import saved
 
 SEED = 42
 HALF = 32

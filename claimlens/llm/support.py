@@ -1,10 +1,17 @@
-"""Native helpers shared by the operators of this subpackage."""
+"""Helpers shared by the operators of this subpackage."""
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
+from functools import cache
+from pathlib import Path
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import claimlens
 from claimlens.session import ensure_checkpoint_dir
 
 
@@ -24,3 +31,14 @@ def saved(df: DataFrame) -> DataFrame:
     """The rows as written to the shared checkpoint folder: computed once, and safe from lost executors."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+@cache
+def ship_package(context: SparkContext) -> None:
+    """Let Python workers import this package, also where it isn't installed."""
+    package = Path(claimlens.__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="claimlens-")) / "claimlens.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in package.rglob("*.py"):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))

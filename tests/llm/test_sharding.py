@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.llm import jobs
-from claimlens.llm.search import count_at_or_below
+from claimlens.llm.support import count_at_or_below
 from claimlens.llm.sharding import shard_by_bytes
 
 
