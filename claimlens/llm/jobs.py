@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import language, mixing, packing, sharding, simhash, toxicity
+from claimlens.llm import html_extract, language, mixing, packing, sharding, simhash, toxicity, url_filter
 from claimlens.llm.support import ship_package
 from claimlens.sources.tables import table_path
 
@@ -94,3 +94,25 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     found = language.identify(F.col("text"), language.language_prototypes(docs.where(~held_out)))
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("_found")).select(
         "doc_id", "held_out", F.col("_found.lang").alias("lang_pred"), "_found.score")
+
+
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the longest rule that fits or else by the classifier."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, folder, "pages")
+    text = html_extract.main_text(F.col("html"), html_extract.labeller_for(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
