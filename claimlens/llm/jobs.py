@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import html_extract, language, mixing, packing, sharding, simhash, toxicity, url_filter
+from claimlens.llm import html_extract, language, mixing, nearest, packing, sharding, simhash, toxicity, url_filter, vector_dedup
 from claimlens.llm.support import ship_package
 from claimlens.sources.tables import table_path
 
@@ -116,3 +116,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     text = html_extract.main_text(F.col("html"), html_extract.labeller_for(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector."""
+    return nearest.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors with the number and the groups of their near-duplicates under the same label."""
+    found = vector_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"), least=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
