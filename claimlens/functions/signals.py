@@ -110,14 +110,6 @@ def edit_signals(edit_date, purchase_date="purchase_date", amount="amount",
     }
 
 
-def feature_columns(df_cols: dict[str, Column] | None = None) -> list[Column]:
-    """The 11 model features as doubles, in model order (booleans as 0/1)."""
-    out = []
-    for name in MODEL_FEATURES:
-        out.append(F.col(name).cast("double").alias(name))
-    return out
-
-
 def utc_date(ts) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(86_400_000_000)).cast("int"))

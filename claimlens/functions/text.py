@@ -32,8 +32,3 @@ def is_blank(col) -> Column:
     """True when the value is null or only white space."""
     c = _c(col)
     return c.isNull() | (F.length(strip_edges(c)) == 0)
-
-
-def normalized_key(col) -> Column:
-    """Trimmed, lower-cased text for case-insensitive comparisons."""
-    return F.lower(strip_edges(col))

@@ -101,7 +101,7 @@ FROM u
 """
 
 
-def _budget_lookup(reports: DataFrame, departments: DataFrame) -> DataFrame:
+def budget_lookup(reports: DataFrame, departments: DataFrame) -> DataFrame:
     """Per department: open spend and budget (tiny; broadcast behind a size check)."""
     open_spend = dept_open_spend(reports, departments)
     return bounded_broadcast(open_spend.join(departments.select("dept_id", "budget"), "dept_id"))
@@ -115,7 +115,7 @@ def _pct(numerator: Column) -> Column:
 
 def claim_budget_usage(reports: DataFrame, departments: DataFrame) -> DataFrame:
     """Per claim: its department's open-spend share of budget, capped at 100, with a band."""
-    lookup = _budget_lookup(reports, departments)
+    lookup = budget_lookup(reports, departments)
     usage = F.least(_pct(F.col("open_spend")), F.lit(100.0))
     return (
         reports.select("report_id", "dept_id")
@@ -138,19 +138,24 @@ FROM u
 """
 
 
+def budget_alert() -> Column:
+    """The alert on a department's current budget use, for rows joined with ``budget_lookup``."""
+    return band(_pct(F.col("open_spend")), low="none")
+
+
 def approval_budget_alert(reports: DataFrame, departments: DataFrame) -> DataFrame:
     """Per pending claim: current and projected (if approved) budget use and the alert.
 
     The pending claim is already inside open spend; the projection adds it once
     more, as the approval screen shows it.  The alert follows current use."""
-    lookup = _budget_lookup(reports, departments)
+    lookup = budget_lookup(reports, departments)
     pending = reports.where(F.col("status") == PENDING).select("report_id", "dept_id", "amount")
-    out = pending.join(lookup, "dept_id", "left").select(
+    return pending.join(lookup, "dept_id", "left").select(
         "report_id",
         _pct(F.col("open_spend")).alias("current_pct"),
         _pct(F.col("open_spend") + F.col("amount")).alias("projected_pct"),
+        budget_alert().alias("alert"),
     )
-    return out.withColumn("alert", band(F.col("current_pct"), low="none"))
 
 
 APPROVAL_BUDGET_ALERT_SQL = f"""

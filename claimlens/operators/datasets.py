@@ -172,66 +172,3 @@ FROM training_claims
 
 TRAINING_CLAIMS_COLUMNS = ["exp_id", "exp_date", "submitted_date", "dept_id", "category_id", "amount", "is_round",
                            "is_affidavit", "gap_days", "is_weekend", "label"]
-
-
-# Synthetic labelled claims: department and category weights, amount tiers, gap bands.
-DEPT_WEIGHTS = [(101, 0.22), (102, 0.22), (103, 0.18), (104, 0.20), (105, 0.18)]
-CATEGORY_WEIGHTS = [(1, 0.20), (2, 0.18), (3, 0.14), (4, 0.14), (5, 0.12), (6, 0.10), (7, 0.07), (8, 0.05)]
-AMOUNT_TIERS = [(0.55, 100, 5000), (0.30, 5000, 50000), (0.11, 50000, 100000), (0.04, 100000, 250000)]
-ROUND_SHARE = 0.25
-
-
-def _pick(u: Column, weighted: list[tuple]) -> Column:
-    """The value whose cumulative weight band contains the uniform ``u``."""
-    expr, edge = None, 0.0
-    for value, weight in weighted:
-        edge += weight
-        expr = F.when(u < edge, F.lit(value)) if expr is None else expr.when(u < edge, F.lit(value))
-    return expr.otherwise(F.lit(weighted[-1][0]))
-
-
-def generate_claims(spark, n: int, seed: int = DEFAULT_SEED, num_partitions: int | None = None) -> DataFrame:
-    """n labelled training claims drawn from the claim distributions, in parallel.
-
-    Every value is a function of (seed, row id, column), so the table is the
-    same however it is partitioned.  Labels are the weak labels with noise and
-    flips, as ``noisy_labels`` computes them."""
-    parts = num_partitions or max(1, spark.sparkContext.defaultParallelism)
-    base = spark.range(0, n, numPartitions=parts).withColumnRenamed("id", "exp_id")
-
-    def u(stream: str) -> Column:
-        return uniform(seed, stream)
-
-    tier_u, inner_u = u("tier"), u("amount")
-    amount = None
-    edge = 0.0
-    for share, lo, hi in AMOUNT_TIERS:
-        edge += share
-        val = F.lit(float(lo)) + inner_u * F.lit(float(hi - lo))
-        amount = F.when(tier_u < edge, val) if amount is None else amount.when(tier_u < edge, val)
-    amount = amount.otherwise(F.lit(float(AMOUNT_TIERS[-1][2])))
-    raw = F.round(amount, 2)
-    floored = F.floor(raw / 500) * 500
-    amt = F.when(u("round") < ROUND_SHARE, floored).otherwise(raw).cast("decimal(18,2)")
-    affidavit_p = (F.when(F.col("amount") < 500, 0.35).when(F.col("amount") < 5000, 0.18)
-                   .when(F.col("amount") < 50000, 0.10).otherwise(0.05))
-    gu, gv = u("gap-band"), u("gap")
-    gap = (F.when(gu < 0.06, F.lit(0))
-           .when(gu < 0.26, F.lit(1) + F.floor(gv * 5))
-           .when(gu < 0.82, F.lit(6) + F.floor(gv * 25))
-           .otherwise(F.lit(31) + F.floor(gv * 30))).cast("int")
-    claims = base.select(
-        "exp_id",
-        F.lit(None).cast("date").alias("exp_date"), F.lit(None).cast("date").alias("submitted_date"),
-        _pick(u("dept"), DEPT_WEIGHTS).cast("int").alias("dept_id"),
-        _pick(u("category"), CATEGORY_WEIGHTS).cast("int").alias("category_id"),
-        amt.alias("amount"))
-    claims = claims.withColumns({
-        "is_round": (F.col("amount") % 500) == 0,
-        "is_affidavit": u("affidavit") < affidavit_p,
-        "gap_days": gap,
-        "is_weekend": u("weekend") < 0.18,
-    })
-    labelled = noisy_labels(claims.withColumn("label", F.lit(0)), seed).select("exp_id", "noisy_label")
-    return claims.join(labelled, "exp_id").select(
-        *[c for c in TRAINING_CLAIMS_COLUMNS if c != "label"], F.col("noisy_label").cast("int").alias("label"))

@@ -67,28 +67,6 @@ def expected_value(tree: dict) -> float:
     return float((cover * tree["value"][leaves]).sum() / cover.sum())
 
 
-def margin(trees: list[dict], x: np.ndarray) -> np.ndarray:
-    """Log-odds margin of each row of ``x`` (rows x features)."""
-    total = np.zeros(x.shape[0])
-    for t in trees:
-        node = np.zeros(x.shape[0], dtype=int)
-        while True:
-            leaf = t["left"][node] < 0
-            if leaf.all():
-                break
-            f = t["feature"][node]
-            go_left = x[np.arange(x.shape[0]), np.where(leaf, 0, f)] <= t["threshold"][node]
-            nxt = np.where(go_left, t["left"][node], t["right"][node])
-            node = np.where(leaf, node, nxt)
-        total += t["scale"] * t["value"][node]
-    return total
-
-
-# ---------------------------------------------------------------- TreeSHAP over a batch of rows
-# The path holds, per element: feature index, zero fraction (the cover share, the
-# same for all rows), one fraction and permutation weight (per row).
-
-
 def _extend(feat, zf, of, pw, pz, po, pi, n):
     feat, zf, of = feat + [pi], zf + [pz], of + [po]
     depth = len(pw)
@@ -158,15 +136,6 @@ def tree_shap(tree: dict, x: np.ndarray, phi: np.ndarray) -> None:
     recurse(0, [], [], [], [], 1.0, np.ones(n), -1)
 
 
-def shap_matrix(trees: list[dict], x: np.ndarray) -> tuple[np.ndarray, float]:
-    """Contributions (rows x features) and the base value, on the log-odds scale."""
-    phi = np.zeros(x.shape, dtype=float)
-    for t in trees:
-        tree_shap(t, x, phi)
-    base = float(sum(t["scale"] * expected_value(t) for t in trees))
-    return phi, base
-
-
 SHAP_SCHEMA = T.StructType([
     T.StructField("exp_id", T.LongType()), T.StructField("feature", T.StringType()),
     T.StructField("contribution", T.DoubleType()), T.StructField("base_value", T.DoubleType()),

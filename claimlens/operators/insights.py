@@ -14,7 +14,7 @@ from claimlens.functions import policy
 from claimlens.functions.labels import APPROVED, PENDING, REJECTED
 from claimlens.functions.signals import LATE_AFTER_DAYS, is_weekend_day
 from claimlens.functions.text import blank_to_null, strip_edges
-from claimlens.operators.budgets import approval_budget_alert
+from claimlens.operators.budgets import budget_alert, budget_lookup
 from claimlens.plans.joins import bounded_broadcast
 from claimlens.plans.ranking import with_position
 
@@ -175,10 +175,9 @@ def manager_priority_list(reports: DataFrame, departments: DataFrame, categories
     rules = stored_rules()
     known = (pending.join(depts, "dept_id").join(cats, "category_id")
              .withColumn("fired_rules", policy.fired_rules(rules)))
-    alerts = approval_budget_alert(reports, departments).select("report_id", F.col("alert").alias("budget_alert"))
-    rows = known.join(alerts, "report_id").select(
+    rows = known.join(budget_lookup(reports, departments), "dept_id", "left").select(
         "report_id", "dept_name", "category_name", "amount", "risk_score", "triage", "fired_rules",
-        "budget_alert")
+        budget_alert().alias("budget_alert"))
     return with_position(rows, [F.col("risk_score").desc_nulls_last(), F.col("report_id").asc()])
 
 

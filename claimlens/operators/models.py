@@ -10,8 +10,7 @@ variance impurity: on a 0/1 label the variance p(1 - p) is half the Gini
 impurity, so every split is the one Gini would choose, and each leaf's value
 is the share of class 1 among its training rows, which is the tree's
 probability.  (MLlib's classification tree merges sibling leaves that predict
-the same class, which would discard those probabilities.)  Its minimum leaf
-size is chosen by cross-validation on the training rows.
+the same class, which would discard those probabilities.)
 """
 
 from __future__ import annotations
@@ -41,6 +40,8 @@ MAX_BINS = 128
 # A minimum child weight of 3 in logistic-loss hessian units (each row weighs at most
 # p(1 - p) <= 0.25) corresponds to at least 12 rows per leaf.
 MIN_ROWS_PER_LEAF = 12
+# The baseline tree has no other regularization, so its leaves hold more rows.
+TREE_ROWS_PER_LEAF = 20
 MISSING = -999.0
 DECISION_THRESHOLD = 0.40
 
@@ -68,7 +69,7 @@ class FillMissing(Transformer, HasInputCols, DefaultParamsReadable, DefaultParam
 
 
 def risk_pipeline(kind: str = "boosted", scaler: str = "robust", rounds: int = BOOSTED_ROUNDS,
-                  seed: int = SEED, weight_col: str | None = "weight", min_leaf: int = 1) -> Pipeline:
+                  seed: int = SEED, weight_col: str | None = "weight") -> Pipeline:
     """Scaler, missing-value fill, assembler and classifier as one pipeline."""
     stages = [
         FeatureScaler(inputCols=NUMERIC_FEATURES, outputCols=SCALED, method=scaler),
@@ -84,7 +85,7 @@ def risk_pipeline(kind: str = "boosted", scaler: str = "robust", rounds: int = B
             clf.setWeightCol(weight_col)
     elif kind == "tree":
         clf = DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=MAX_DEPTH,
-                                    impurity="variance", seed=seed, maxBins=MAX_BINS, minInstancesPerNode=min_leaf)
+                                    impurity="variance", seed=seed, maxBins=MAX_BINS, minInstancesPerNode=TREE_ROWS_PER_LEAF)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
     return Pipeline(stages=stages + [clf])
@@ -106,39 +107,7 @@ def fit_risk_model(train: DataFrame, kind: str = "boosted", scaler: str = "robus
     if kind == "boosted":
         data = with_class_weight(train, positive_weight(train))
         return risk_pipeline(kind, scaler, rounds, seed).fit(data)
-    min_leaf = choose_min_leaf(train, scaler, seed)
-    return risk_pipeline(kind, scaler, rounds, seed, weight_col=None, min_leaf=min_leaf).fit(train)
-
-
-# Candidate minimum leaf sizes for the baseline tree, and the folds used to choose one.
-MIN_LEAF_GRID = [1, 5, 10, 20, 40]
-MIN_LEAF_FOLDS = 3
-
-
-def choose_min_leaf(train: DataFrame, scaler: str = "robust", seed: int = SEED) -> int:
-    """The minimum leaf size with the best mean held-out AUC over seeded folds of the
-    training rows (smallest size on ties); the fits run concurrently."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    from claimlens.operators.evaluation import roc_auc
-
-    folded = train.withColumn("_cv", F.pmod(F.xxhash64(F.lit(seed), F.lit("min-leaf"), F.col("exp_id")),
-                                            F.lit(MIN_LEAF_FOLDS)))
-
-    def score(args):
-        leaf, fold = args
-        model = risk_pipeline("tree", scaler, seed=seed, weight_col=None, min_leaf=leaf).fit(
-            folded.where(F.col("_cv") != fold))
-        held = probability_of_risk(model, folded.where(F.col("_cv") == fold))
-        auc = roc_auc(held.select(F.lit("m").alias("model"), "label",
-                                  F.col("probability_1").alias("probability"))).first()["auc"]
-        return leaf, auc if auc is not None else 0.0
-
-    jobs = [(leaf, fold) for leaf in MIN_LEAF_GRID for fold in range(MIN_LEAF_FOLDS)]
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        results = list(pool.map(score, jobs))
-    means = {leaf: sum(a for lf, a in results if lf == leaf) / MIN_LEAF_FOLDS for leaf in MIN_LEAF_GRID}
-    return max(MIN_LEAF_GRID, key=lambda leaf: (means[leaf], -leaf))
+    return risk_pipeline(kind, scaler, rounds, seed, weight_col=None).fit(train)
 
 
 def probability_of_risk(model: PipelineModel, frame: DataFrame) -> DataFrame:
@@ -157,12 +126,3 @@ def score_frame(model: PipelineModel, frame: DataFrame, threshold: float = DECIS
     s = probability_of_risk(model, frame)
     return s.select("exp_id", "label", F.col("probability_1").alias("probability"),
                     (F.col("probability_1") >= F.lit(threshold)).alias("flagged"))
-
-
-def features_for_model(df: DataFrame) -> DataFrame:
-    """Cast the 11 model features to doubles (booleans as 0/1), keeping other columns."""
-    return df.withColumns({c: F.col(c).cast("double") for c in MODEL_FEATURES})
-
-
-def boosted_model_of(model: PipelineModel):
-    return model.stages[-1]

@@ -177,15 +177,15 @@ def _fit_power(df: DataFrame, cols: list[str], lo: float = -4.0, hi: float = 4.0
 
 
 def _fit_quantile(df: DataFrame, cols: list[str], landmarks: int = LANDMARKS) -> dict:
-    """Landmarks (value, mid-rank CDF) per feature: every distinct value when there are
-    few, otherwise the values where the CDF crosses each 1/landmarks step."""
+    """Landmarks (value, mid-rank CDF) per feature: the values where the CDF crosses a
+    1/landmarks step, so every value with at least that share of the rows is one."""
     counts = _long(df, cols).groupBy("_f", "_x").agg(F.count(F.lit(1)).alias("_cnt"))
     run = with_running_sums(counts, ["_f"], [F.col("_x").asc()], ["_cnt"])
     sizes = counts.groupBy("_f").agg(F.sum("_cnt").alias("_m"), F.count(F.lit(1)).alias("_d"))
     j = run.join(F.broadcast(sizes), "_f")
     before = F.floor((F.col("cum__cnt") - F.col("_cnt")) * landmarks / F.col("_m"))
     after = F.floor(F.col("cum__cnt") * landmarks / F.col("_m"))
-    keep = (F.col("_d") <= 2 * landmarks) | (before != after) | (F.col("_seq") == 1) | (F.col("_seq") == F.col("_d"))
+    keep = (before != after) | (F.col("_seq") == 1) | (F.col("_seq") == F.col("_d"))
     marks = j.where(keep).select("_f", "_x", ((F.col("cum__cnt") - F.lit(0.5) * F.col("_cnt")) / F.col("_m"))
                                  .alias("_F")).orderBy("_f", "_x").collect()
     out = [[[], []] for _ in cols]

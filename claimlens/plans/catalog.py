@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions.signals import utc_date
-from claimlens.operators import budgets, insights, intake, lifecycle as lc, reports as rep, scoring, trends, upkeep
+from claimlens.operators import budgets, insights, intake, lifecycle as lc, monitoring, reports as rep, scoring, trends, upkeep
 from claimlens.operators import datasets as ds, evaluation as ev, profile as prof, scalers as sc
 from claimlens.plans import intake_job, publish, training
+from claimlens.plans.materialize import cut_lineage
 from claimlens.session import work_path
 from claimlens.sources.snapshots import write_snapshot
-from claimlens.sources.tables import Tables
+from claimlens.sources.tables import REPORTS, Tables, stream_path
 
 DEFAULT_VIEWER = 1
 
@@ -196,9 +198,6 @@ def approx_distinct_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def migrate_legacy_reports(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Merge legacy and current claims into a new snapshot and return the stored copy."""
-    from claimlens.sources.snapshots import write_snapshot
-    from claimlens.sources.tables import REPORTS
-
     t = Tables(spark, base_dir)
     merged = upkeep.migrate_legacy_reports(t.legacy_reports, t.reports)
     return write_snapshot(merged, target or work_path(spark, "reports-migrated"), REPORTS)
@@ -422,8 +421,6 @@ def apply_action_log(spark: SparkSession, base_dir: str, snapshot_path: str | No
                      log_path: str | None = None) -> DataFrame:
     """Replay the action log, write the new claim snapshot and the decided action log,
     and return the lifecycle columns of the stored snapshot."""
-    from claimlens.sources.tables import REPORTS
-
     t = Tables(spark, base_dir)
     snapshot, decisions = lc.apply_action_log(t.reports, t.actions, t.patches)
     decisions.select(*lc.REPLAY_COLUMNS, "state_before").write.mode("errorifexists").parquet(
@@ -438,38 +435,53 @@ LIFECYCLE_OUTPUT = ["manager_name", "decision_date", "rejection_reason", "reimbu
 # ------------------------------------------------------------------ scoring with the fitted model
 
 
-def risk_model(spark: SparkSession, base_dir: str):
-    """The boosted risk model fitted on this folder's training claims (fitted once per process)."""
-    return training.fitted_model(spark, base_dir, "boosted")[0]
+def risk_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> PipelineModel:
+    """The saved model in ``model_path``, by default the boosted model trained on this folder's training claims."""
+    return PipelineModel.load(model_path) if model_path else training.fitted_model(spark, base_dir, "boosted")[0]
 
 
-def score_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_submissions(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     valid = intake.valid_earliest_forms(t.submissions, t.departments, t.categories).where("is_valid")
-    return scoring.score_submissions(valid, risk_model(spark, base_dir))
+    return scoring.score_submissions(valid, risk_model(spark, base_dir, model_path))
 
 
-def claim_intake(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Run intake over the whole feed into a state folder; return the claims it appended."""
+def claim_intake(spark: SparkSession, base_dir: str, state_dir: str | None = None, model_path: str | None = None,
+                 snapshot_path: str | None = None) -> DataFrame:
+    """Run intake over the whole feed into a state folder, publish the stored and accepted claims as a new
+    ``reports`` snapshot, and return the claims it appended."""
     t = Tables(spark, base_dir)
     state = state_dir or work_path(spark, "intake-state")
     run = intake_job.intake_step(spark, t.submissions, t.departments, t.categories, t.reports,
-                                 risk_model(spark, base_dir), state)
+                                 risk_model(spark, base_dir, model_path), state)
+    intake_job.publish_reports(spark, t.reports, state, snapshot_path or f"{state}/snapshots/{run}/reports.parquet")
     return intake_job.intake_result(spark, state, run)
 
 
-def edit_and_rescore(spark: SparkSession, base_dir: str) -> DataFrame:
+def rescore_pending_claims(spark: SparkSession, base_dir: str, model_path: str | None = None,
+                           snapshot_path: str | None = None) -> DataFrame:
+    """Score claims still awaiting a manager with the saved model, write the new ``reports`` snapshot, and show whose
+    triage changes."""
+    reports = Tables(spark, base_dir).reports
+    scored = cut_lineage(scoring.rescore_pending_claims(reports, risk_model(spark, base_dir, model_path)))
+    new = scored.select("report_id", F.col("risk_score").alias("_score"), F.col("triage").alias("_triage"))
+    snapshot = reports.join(new, "report_id", "left").withColumns(
+        {"risk_score": F.coalesce("_score", "risk_score"), "triage": F.coalesce("_triage", "triage")}).select(*reports.columns)
+    write_snapshot(snapshot, snapshot_path or work_path(spark, "reports-rescored"), REPORTS)
+    return scored
+
+
+def edit_and_rescore(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Claims with accepted edits (not deleted): patched, signals re-derived from the edit date, re-scored."""
     t = Tables(spark, base_dir)
-    decisions = lc.replay_actions(t.reports, t.actions, t.patches)
-    accepted = decisions.where("accepted")
+    accepted = cut_lineage(lc.replay_actions(t.reports, t.actions, t.patches).where("accepted"))
     edits = accepted.where(F.col("action") == "edit")
     last_edit = edits.groupBy("report_id").agg(utc_date(F.max("ts")).alias("edit_date"))
     deleted = accepted.where(F.col("action") == "delete").select("report_id")
     edit_patches = t.patches.join(edits.select("action_id"), "action_id", "left_semi")
     patched = upkeep.patch_claims(t.reports, edit_patches)
     rows = (patched.join(last_edit, "report_id").join(deleted, "report_id", "left_anti"))
-    return scoring.edit_and_rescore(rows, risk_model(spark, base_dir))
+    return scoring.edit_and_rescore(rows, risk_model(spark, base_dir, model_path))
 
 
 # ------------------------------------------------------------------ streams
@@ -480,20 +492,18 @@ def stream_weekly_trend(spark: SparkSession, base_dir: str, lateness: str = "100
     from claimlens.streaming import trend_stream
 
     out = work_path(spark, "trend-stream")
-    trend_stream.run_weekly_trend_stream(spark, base_dir, f"{out}/checkpoint", f"{out}/weeks", lateness,
-                                         file_glob="reports.parquet")
+    trend_stream.run_weekly_trend_stream(spark, stream_path(base_dir, "reports"), f"{out}/checkpoint", f"{out}/weeks", lateness)
     return trend_stream.current_weekly_trend(spark, f"{out}/weeks")
 
 
-def stream_claim_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_claim_intake(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Run intake as a stream over the submission feed and return every stored claim."""
     from claimlens.streaming import intake_stream
 
     t = Tables(spark, base_dir)
     out = work_path(spark, "intake-stream")
-    intake_stream.run_intake_stream(spark, base_dir, t.departments, t.categories, t.reports,
-                                    risk_model(spark, base_dir), f"{out}/state", f"{out}/checkpoint",
-                                    file_glob="submissions.parquet")
+    intake_stream.run_intake_stream(spark, stream_path(base_dir, "submissions"), t.departments, t.categories, t.reports,
+                                    risk_model(spark, base_dir, model_path), f"{out}/state", f"{out}/checkpoint")
     return intake_stream.stored_claims(spark, f"{out}/state")
 
 
@@ -503,8 +513,8 @@ def stream_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
 
     t = Tables(spark, base_dir)
     out = work_path(spark, "lifecycle-stream")
-    lifecycle_stream.run_lifecycle_stream(spark, base_dir, t.reports, t.patches, f"{out}/state",
-                                          f"{out}/checkpoint", file_glob="actions.parquet")
+    lifecycle_stream.run_lifecycle_stream(spark, stream_path(base_dir, "actions"), t.reports, t.patches, f"{out}/state",
+                                          f"{out}/checkpoint")
     current = lifecycle_stream.current_claims(spark, t.reports, f"{out}/state")
     return current.select("report_id", "status", *LIFECYCLE_OUTPUT)
 
@@ -534,3 +544,39 @@ def approver_workload(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_hit_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.rule_hit_trend(Tables(spark, base_dir).reports)
+
+
+def reports_by_id(spark: SparkSession, base_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """The claim view's rows for a list of report ids, by default every claim that the action log names."""
+    t = Tables(spark, base_dir)
+    return upkeep.reports_by_id(_enriched(t), t.actions if ids is None else ids)
+
+
+def set_review_status(spark: SparkSession, base_dir: str, snapshot_path: str | None = None) -> DataFrame:
+    """Set status, reviewer and review date from the action log without lifecycle checks, and write the new
+    ``reports`` snapshot."""
+    t = Tables(spark, base_dir)
+    changed = upkeep.set_review_status(t.reports, upkeep.status_updates(t.actions))
+    stored = write_snapshot(changed, snapshot_path or work_path(spark, "reports-reviewed"), REPORTS)
+    return stored.select("report_id", "status", "reviewed_by", "review_date")
+
+
+def seller_concentration(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    return monitoring.seller_concentration(Tables(spark, base_dir).reports, k)
+
+
+def late_submission_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.late_submission_profile(Tables(spark, base_dir).reports)
+
+
+def daily_meals_limit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.daily_meals_limit(Tables(spark, base_dir).reports)
+
+
+def double_billed_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return monitoring.double_billed_claims(upkeep.migrate_legacy_reports(t.legacy_reports, t.reports))
+
+
+def review_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.review_backlog(Tables(spark, base_dir).reports)

@@ -31,6 +31,7 @@ from claimlens.functions.labels import PENDING
 from claimlens.operators import intake
 from claimlens.operators.scoring import score_claims, stored_score
 from claimlens.plans.ranking import with_position
+from claimlens.sources.snapshots import write_snapshot
 from claimlens.sources.tables import REPORTS
 
 INTAKE_OUTPUT = ["submission_key", "report_id", "gap_days", "is_weekend", "is_round", "is_affidavit", "raw_score",
@@ -136,6 +137,14 @@ def intake_step(spark: SparkSession, forms: DataFrame, departments: DataFrame, c
     return run_id
 
 
+def publish_reports(spark: SparkSession, reports: DataFrame, state_dir: str, path: str) -> DataFrame:
+    """Write stored claims and every accepted claim as a new ``reports`` snapshot; claims that ``reports`` already
+    holds are not added again."""
+    accepted = committed_claims(spark, state_dir).select(*REPORTS.fieldNames())
+    new = accepted.join(reports.select("report_id"), "report_id", "left_anti")
+    return write_snapshot(reports.unionByName(new), path, REPORTS)
+
+
 def intake_result(spark: SparkSession, state_dir: str, run_id: str | None = None) -> DataFrame:
     """The accepted claims of one committed run (or of all runs), in the intake report's columns."""
     claims = committed_claims(spark, state_dir)

@@ -110,34 +110,8 @@ def with_running_sums(df: DataFrame, keys: list[str], order: list[Column], value
     return _running(df, keys, order, specs, True, num_partitions)
 
 
-# A group with more rows than this is split across tasks; smaller ones are sorted in one.
-HOT_GROUP_ROWS = 1_000_000
-
-
-def _window_running_max(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, Column],
-                        inclusive: bool) -> DataFrame:
-    upper = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-    return df.withColumns({k: F.max(v).over(w) for k, v in values.items()})
-
-
 def with_running_max(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, Column],
-                     inclusive: bool = False, num_partitions: int | None = None,
-                     hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+                     inclusive: bool = False, num_partitions: int | None = None) -> DataFrame:
     """For each row, the maximum of each expression in ``values`` over the earlier rows of
-    its ``keys`` group by ``order`` (and the row itself when ``inclusive``).
-
-    Groups of at most ``hot_rows`` rows take a plain window (one sort per group);
-    larger ones, whose ids are few (at most rows / hot_rows, so they are broadcast),
-    are range-split across tasks as in ``with_running_sums``."""
-    if not keys or hot_rows is None:
-        specs = {k: ("max", v) for k, v in values.items()}
-        return _running(df, keys, order, specs, inclusive, num_partitions).drop("_seq")
-    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(*keys)
-    if hot.limit(1).count() == 0:
-        return _window_running_max(df, keys, order, values, inclusive)
-    hot = F.broadcast(hot)
-    normal = _window_running_max(df.join(hot, keys, "left_anti"), keys, order, values, inclusive)
-    specs = {k: ("max", v) for k, v in values.items()}
-    big = _running(df.join(hot, keys, "left_semi"), keys, order, specs, inclusive, num_partitions).drop("_seq")
-    return normal.unionByName(big.select(*normal.columns))
+    its ``keys`` group by ``order`` (and the row itself when ``inclusive``)."""
+    return _running(df, keys, order, {k: ("max", v) for k, v in values.items()}, inclusive, num_partitions).drop("_seq")

@@ -1,16 +1,18 @@
 """The training job: split, weight, fit, evaluate, cross-validate and publish.
 
-Fitted models are kept per process (keyed by input folder and settings) and
-saved, scaler and classifier together, under the shared checkpoint folder,
-so the queries that need the same model (scores, explanations, importance,
-round trips) fit it once.  Independent fits (folds, scaler variants, the two
+Fitted models are saved, scaler and classifier together, under the shared
+checkpoint folder, keyed by the content of the training table and the settings,
+so all jobs and sessions that need the same model (scores, explanations,
+importance, round trips) fit it once, and a changed table gets a new model.  Independent fits (folds, scaler variants, the two
 model kinds) run concurrently from a thread pool: each MLlib fit is a chain
 of small Spark jobs, and concurrent chains share the cluster.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -24,7 +26,8 @@ from claimlens.operators import evaluation as ev
 from claimlens.operators import models
 from claimlens.operators.scalers import METHODS
 from claimlens.plans.materialize import cut_lineage
-from claimlens.session import work_path
+from claimlens.session import ensure_checkpoint_dir, work_path
+from claimlens.sources.snapshots import path_has_rows
 from claimlens.sources.tables import Tables
 
 _LOCK = threading.Lock()
@@ -32,13 +35,19 @@ _FRAMES: dict[tuple, DataFrame] = {}
 _MODELS: dict[tuple, tuple[PipelineModel, str]] = {}
 
 
+def content_key(table: DataFrame) -> str:
+    """A checksum of a table's rows, whatever their order."""
+    total = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
+    return "-".join(str(v) for v in table.agg(F.count("*"), total).first())
+
+
 def split_frame(spark: SparkSession, base_dir: str, seed: int = ds.DEFAULT_SEED) -> DataFrame:
-    """Model features, label, split and fold of every training claim (checkpointed once)."""
-    key = ("frame", base_dir, seed)
+    """Model features, label, split and fold of every training claim (written once for a table's content)."""
+    claims = Tables(spark, base_dir).training_claims
+    key = (content_key(claims), seed)
     with _LOCK:
         if key in _FRAMES:
             return _FRAMES[key]
-    claims = Tables(spark, base_dir).training_claims
     frame = ds.model_frame(claims)
     split = ds.stratified_split(claims, seed=seed).select("exp_id", "split")
     folds = ds.stratified_folds(claims, seed=seed).select("exp_id", "fold")
@@ -48,18 +57,35 @@ def split_frame(spark: SparkSession, base_dir: str, seed: int = ds.DEFAULT_SEED)
     return out
 
 
+def _saved_model(spark: SparkSession, folder: str) -> str | None:
+    """The path of a model saved completely under ``folder``, if there is one."""
+    if not path_has_rows(spark, f"{folder}/*/ready"):
+        return None
+    return spark.read.parquet(f"{folder}/*/ready").agg(F.min("path")).first()[0]
+
+
 def fitted_model(spark: SparkSession, base_dir: str, kind: str = "boosted", scaler: str = "robust",
                  rounds: int = models.BOOSTED_ROUNDS, seed: int = ds.DEFAULT_SEED,
                  train_filter: str = "split = 'train'") -> tuple[PipelineModel, str]:
-    """The fitted pipeline for these settings and the folder it was saved to."""
-    key = ("model", base_dir, kind, scaler, rounds, seed, train_filter)
+    """The fitted pipeline for these settings and the folder it is saved in.
+
+    A model that any session has saved for the same training rows and settings is loaded from the shared
+    ``spark.checkpoint.dir``; only where there is none is one fitted and saved."""
+    key = (content_key(Tables(spark, base_dir).training_claims), kind, scaler, rounds, seed, train_filter)
     with _LOCK:
         if key in _MODELS:
             return _MODELS[key]
-    train = split_frame(spark, base_dir, seed).where(train_filter)
-    model = models.fit_risk_model(train, kind, scaler, rounds, seed)
-    path = work_path(spark, f"model-{kind}-{scaler}")
-    model.write().save(path)
+    ensure_checkpoint_dir(spark)
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/models/{kind}-{hashlib.sha256(repr(key).encode()).hexdigest()[:24]}"
+    path = _saved_model(spark, folder)
+    if path:
+        model = PipelineModel.load(path)
+    else:
+        model = models.fit_risk_model(split_frame(spark, base_dir, seed).where(train_filter), kind, scaler, rounds, seed)
+        attempt = f"{folder}/{uuid.uuid4().hex}"
+        path = f"{attempt}/model"
+        model.write().save(path)
+        spark.range(1).select(F.lit(path).alias("path")).write.parquet(f"{attempt}/ready")
     with _LOCK:
         _MODELS[key] = (model, path)
     return model, path

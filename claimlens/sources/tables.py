@@ -147,6 +147,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """A path for reading a table as a stream.  Streams take folders or patterns, so this pattern matches
+    the one path of the table, be it a single file or a folder of part files."""
+    return f"{base_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))

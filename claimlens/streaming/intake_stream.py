@@ -18,10 +18,12 @@ from claimlens.sources.tables import SUBMISSIONS
 
 def run_intake_stream(spark: SparkSession, feed_dir: str, departments: DataFrame, categories: DataFrame,
                       reports: DataFrame, model: PipelineModel, state_dir: str, checkpoint_dir: str,
-                      files_per_batch: int = 1, file_glob: str = "*.parquet") -> None:
+                      files_per_batch: int | None = None) -> None:
     """Process every form available in ``feed_dir``, then stop; rerunning resumes."""
-    stream = (spark.readStream.schema(SUBMISSIONS).option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", file_glob).parquet(feed_dir))
+    reader = spark.readStream.schema(SUBMISSIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(feed_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         cached = batch.persist()

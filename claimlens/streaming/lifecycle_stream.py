@@ -6,13 +6,13 @@ committed attempt, so a replayed batch supersedes the earlier one and nothing
 written is ever deleted):
 
 * repeated action ids, and ids seen by earlier committed batches, are ignored;
-* an action ordered (ts, action_id) below the last action processed for its
+* an action ordered (ts, action_id) below the last action applied to its
   claim in an earlier batch is refused as ``stale``;
 * the rest are replayed under the lifecycle rules from the claims' current
   versions, and the changed claims are written as a delta.
 
 State lives under ``state_dir``: ``deltas`` (changed claim rows with a
-deletion flag), ``keys`` (last processed action per claim), ``seen`` (action
+deletion flag), ``keys`` (last applied action per claim), ``seen`` (action
 ids), ``log`` (every decision, stale ones included) and ``commits``.  The
 current table is the stored snapshot overlaid with the latest committed delta
 of each claim; only claims touched by a batch are read and rewritten.
@@ -95,7 +95,7 @@ def lifecycle_step(spark: SparkSession, batch: DataFrame, reports: DataFrame, pa
         "action_id", "report_id", "action", F.lit(False).alias("accepted"), F.lit("stale").alias("refusal"),
         F.lit(None).cast("string").alias("state_after")))
     log.write.mode("errorifexists").parquet(out % "log")
-    fresh.groupBy("report_id").agg(F.max(F.struct("ts", "action_id")).alias("last_key")).write.mode(
+    decisions.where("accepted").groupBy("report_id").agg(F.max(F.struct("ts", "action_id")).alias("last_key")).write.mode(
         "errorifexists").parquet(out % "keys")
     acts.select("action_id").write.mode("errorifexists").parquet(out % "seen")
     spark.range(1).select(F.current_timestamp().alias("committed_at")).write.mode("errorifexists").parquet(
@@ -103,10 +103,12 @@ def lifecycle_step(spark: SparkSession, batch: DataFrame, reports: DataFrame, pa
 
 
 def run_lifecycle_stream(spark: SparkSession, actions_dir: str, reports: DataFrame, patches: DataFrame,
-                         state_dir: str, checkpoint_dir: str, files_per_batch: int = 1, file_glob: str = "*.parquet") -> None:
+                         state_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> None:
     """Process every action available in ``actions_dir``, then stop; rerunning resumes."""
-    stream = (spark.readStream.schema(ACTIONS).option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", file_glob).parquet(actions_dir))
+    reader = spark.readStream.schema(ACTIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(actions_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         cached = batch.persist()

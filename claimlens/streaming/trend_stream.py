@@ -46,12 +46,13 @@ def weekly_trend_stream(claims: DataFrame, lateness: str = DEFAULT_LATENESS) ->
 
 
 def run_weekly_trend_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                            lateness: str = DEFAULT_LATENESS, files_per_batch: int = 1, file_glob: str = "*.parquet") -> None:
+                            lateness: str = DEFAULT_LATENESS, files_per_batch: int | None = None) -> None:
     """Process everything available in ``source_dir`` (Parquet claim files), then stop.
     Running it again resumes from the checkpoint."""
-    stream = (spark.readStream.schema(REPORTS).option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", file_glob)
-              .parquet(source_dir))
+    reader = spark.readStream.schema(REPORTS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex

@@ -56,17 +56,3 @@ def test_noisy_labels_are_repeatable(spark, sf_small):
     assert a == b
     flipped = sum(r.flipped for r in a) / len(a)
     assert 0.01 < flipped < 0.08
-
-
-def test_generated_claims_follow_their_distributions(spark):
-    claims = ds.generate_claims(spark, 20_000, seed=42)
-    again = ds.generate_claims(spark, 20_000, seed=42, num_partitions=3)
-    assert sorted(map(tuple, claims.limit(50).orderBy("exp_id").collect())) == \
-        sorted(map(tuple, again.where(F.col("exp_id") < 50).collect()))
-    pdf = claims.toPandas()
-    assert len(pdf) == 20_000 and pdf.exp_id.is_unique
-    assert abs((pdf.dept_id == 101).mean() - 0.22) < 0.02
-    assert abs(pdf.is_weekend.mean() - 0.18) < 0.02
-    assert 0.10 < pdf.label.mean() < 0.30
-    assert pdf.gap_days.between(0, 60).all()
-    assert (pdf.is_round == (pdf.amount.map(float) % 500 == 0)).all()

@@ -3,7 +3,6 @@ with a hot group holding a third of the rows and several partitions."""
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from claimlens.plans.quantiles import exact_quantiles
@@ -37,10 +36,9 @@ def test_running_sums_per_group(spark):
     assert (got.loc[want.index, "_seq"].to_numpy() == want["seq"].to_numpy()).all()
 
 
-@pytest.mark.parametrize("hot_rows", [None, 200, 1_000_000])
-def test_running_max_excludes_current_row(spark, hot_rows):
+def test_running_max_excludes_current_row(spark):
     pdf, df = _frame(spark)
-    got = with_running_max(df, ["k"], [F.col("id")], {"m": F.col("w")}, hot_rows=hot_rows).toPandas() \
+    got = with_running_max(df, ["k"], [F.col("id")], {"m": F.col("w")}).toPandas() \
         .set_index("id")
     want = pdf.sort_values(["k", "id"])
     want["m"] = want.groupby("k")["w"].transform(lambda s: s.shift(1).cummax())

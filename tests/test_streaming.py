@@ -40,10 +40,10 @@ def test_trend_stream_equals_batch_after_restart(spark, sf_small):
     files = _split(t.reports, "submission_date", 3, work)
     _publish(files[0], feed, 0)
     _publish(files[1], feed, 1)
-    trend_stream.run_weekly_trend_stream(spark, feed, f"{work}/ckpt", f"{work}/out")
+    trend_stream.run_weekly_trend_stream(spark, feed, f"{work}/ckpt", f"{work}/out", files_per_batch=1)
     _publish(files[2], feed, 2)
-    trend_stream.run_weekly_trend_stream(spark, feed, f"{work}/ckpt", f"{work}/out")
-    trend_stream.run_weekly_trend_stream(spark, feed, f"{work}/ckpt", f"{work}/out")
+    trend_stream.run_weekly_trend_stream(spark, feed, f"{work}/ckpt", f"{work}/out", files_per_batch=1)
+    trend_stream.run_weekly_trend_stream(spark, feed, f"{work}/ckpt", f"{work}/out", files_per_batch=1)
     got = trend_stream.current_weekly_trend(spark, f"{work}/out")
     want = trends.weekly_aggregates(spark.read.schema(REPORTS).parquet(feed))
     cols = ["week", "claims", "total_amount", "audit_count", "standard_count"]
@@ -58,10 +58,10 @@ def test_lifecycle_stream_equals_batch_replay(spark, sf_small):
     files = _split(t.actions, "ts", 2, work)
     _publish(files[0], feed, 0)
     state, ckpt = f"{work}/state", f"{work}/ckpt"
-    lifecycle_stream.run_lifecycle_stream(spark, feed, t.reports, t.patches, state, ckpt)
+    lifecycle_stream.run_lifecycle_stream(spark, feed, t.reports, t.patches, state, ckpt, files_per_batch=1)
     _publish(files[1], feed, 1)
-    lifecycle_stream.run_lifecycle_stream(spark, feed, t.reports, t.patches, state, ckpt)
-    lifecycle_stream.run_lifecycle_stream(spark, feed, t.reports, t.patches, state, ckpt)
+    lifecycle_stream.run_lifecycle_stream(spark, feed, t.reports, t.patches, state, ckpt, files_per_batch=1)
+    lifecycle_stream.run_lifecycle_stream(spark, feed, t.reports, t.patches, state, ckpt, files_per_batch=1)
     got = lifecycle_stream.current_claims(spark, t.reports, state)
     log = lifecycle_stream.decision_log(spark, state)
     stale = log.where(F.col("refusal") == "stale").select("action_id")
@@ -82,9 +82,9 @@ def test_intake_stream_equals_batch_intake(spark, sf_small):
     for n, f in enumerate(files):
         _publish(f, feed, n)
     intake_stream.run_intake_stream(spark, feed, t.departments, t.categories, t.reports, _ZeroModel(),
-                                    f"{work}/state", f"{work}/ckpt")
+                                    f"{work}/state", f"{work}/ckpt", files_per_batch=1)
     intake_stream.run_intake_stream(spark, feed, t.departments, t.categories, t.reports, _ZeroModel(),
-                                    f"{work}/state", f"{work}/ckpt")
+                                    f"{work}/state", f"{work}/ckpt", files_per_batch=1)
     streamed = intake_stream.stored_claims(spark, f"{work}/state")
     run = intake_job.intake_step(spark, spark.read.schema(SUBMISSIONS).parquet(feed), t.departments, t.categories,
                                  t.reports, _ZeroModel(), f"{work}/batch")
