@@ -179,23 +179,17 @@ LEFT JOIN categories c ON r.category_id = c.category_id
 def facet_values(enriched: DataFrame) -> DataFrame:
     """Distinct statuses, triage levels and departments for filter menus.
 
-    Each facet is a partial-then-final distinct aggregate, so only distinct
-    values are shuffled; numbering runs on that small result."""
+    One pass: every claim gives its three values, and the partial aggregate leaves only distinct ones to shuffle."""
     from pyspark.sql import Window
 
-    def distinct_values(col: str, facet: str) -> DataFrame:
-        return enriched.where(F.col(col).isNotNull()).select(F.col(col).alias("value")).distinct().select(
-            F.lit(facet).alias("facet"), "value", F.col("value").alias("_order_s"),
-            F.lit(None).cast("long").alias("_order_n"))
-
-    statuses = distinct_values("status", "status")
-    triages = distinct_values("triage", "triage")
-    depts = enriched.where(F.col("dept_name").isNotNull()).groupBy(F.col("dept_name").alias("value")).agg(
-        F.min("dept_id").cast("long").alias("_order_n")).select(
-        F.lit("department").alias("facet"), "value", F.col("value").alias("_order_s"), "_order_n")
-    allv = statuses.unionByName(triages).unionByName(depts)
-    w = Window.partitionBy("facet").orderBy(F.col("_order_n").asc_nulls_last(), F.col("_order_s"))
-    return allv.select("facet", "value", F.row_number().over(w).cast("int").alias("position"))
+    def facet(name: str, col: str, order: Column) -> Column:
+        return F.struct(F.lit(name).alias("facet"), F.col(col).alias("value"), order.cast("long").alias("_order"))
+
+    values = enriched.select(F.inline(F.array(
+        facet("status", "status", F.lit(None)), facet("triage", "triage", F.lit(None)), facet("department", "dept_name", F.col("dept_id")))))
+    distinct = values.where("value is not null").groupBy("facet", "value").agg(F.min("_order").alias("_order"))
+    w = Window.partitionBy("facet").orderBy(F.col("_order").asc_nulls_last(), F.col("value"))
+    return distinct.select("facet", "value", F.row_number().over(w).cast("int").alias("position"))
 
 
 FACET_VALUES_SQL = f"""

@@ -123,8 +123,8 @@ def normalize_claims(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_claims(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Validate every distinct form and write the invalid ones with their errors to quarantine."""
     t = Tables(spark, base_dir)
-    checked = intake.with_errors(intake.clean_forms(intake.distinct_forms(t.submissions)), t.departments,
-                                 t.categories)
+    checked = cut_lineage(intake.with_errors(intake.clean_forms(intake.distinct_forms(t.submissions)), t.departments,
+                                             t.categories))
     target = quarantine_path or work_path(spark, "quarantine")
     intake.quarantine(checked).write.mode("errorifexists").parquet(target)
     return checked.select("submission_key", "received_at", "is_valid", "errors")
@@ -478,7 +478,7 @@ def edit_and_rescore(spark: SparkSession, base_dir: str, model_path: str | None
     edits = accepted.where(F.col("action") == "edit")
     last_edit = edits.groupBy("report_id").agg(utc_date(F.max("ts")).alias("edit_date"))
     deleted = accepted.where(F.col("action") == "delete").select("report_id")
-    edit_patches = t.patches.join(edits.select("action_id"), "action_id", "left_semi")
+    edit_patches = t.patches.dropDuplicates(["action_id"]).join(edits.select("action_id", "ts"), "action_id")
     patched = upkeep.patch_claims(t.reports, edit_patches)
     rows = (patched.join(last_edit, "report_id").join(deleted, "report_id", "left_anti"))
     return scoring.edit_and_rescore(rows, risk_model(spark, base_dir, model_path))

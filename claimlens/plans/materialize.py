@@ -1,20 +1,20 @@
 """Cutting lineage safely.
 
-``cut_lineage`` writes the rows once as a Parquet table in a fresh folder under
-the cluster's shared checkpoint folder (``spark.checkpoint.dir``) and reads
-them back, so later branches of a plan read one fixed copy of the rows (for
-example the same range partition ids), the rows are computed exactly once,
-and a lost executor does not force a recompute from the sources.
+``cut_lineage`` computes rows once and keeps them in the cluster's shared
+checkpoint folder (``spark.checkpoint.dir``), so later branches of a plan read
+one fixed copy of the rows (for example the same range partition ids) and a lost
+executor does not force a recompute from the sources.  Spark deletes the copy
+when nothing refers to it any more, given
+``spark.cleaner.referenceTracking.cleanCheckpoints``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from claimlens.session import work_path
+from claimlens.session import ensure_checkpoint_dir
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
-    path = work_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def cut_lineage(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
