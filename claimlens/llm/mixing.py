@@ -18,7 +18,7 @@ from claimlens.llm.support import count_at_or_below, saved
 #: The golden ratio's fractional part as a 32-bit integer (odd, so the points repeat after 2^32 slots).
 _GOLDEN, _POINTS = 2_654_435_769, 1 << 32
 #: Rows that one window task ranks: larger groups are numbered in pieces of about this size.
-PIECE_ROWS = 1 << 17
+PIECE_ROWS = 1 << 12
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
