@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from claimlens.llm import jobs, language, simhash, toxicity
 from claimlens.llm.support import ship_package
-from claimlens.plans.materialize import cut_lineage
+from claimlens.session import work_path
+from claimlens.sources.snapshots import write_snapshot
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,5 +63,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """The packed sequences of the ``documents`` table in ``folder``."""
     docs = jobs.table(spark, folder, "documents")
     for name, stage in STAGES[:-1]:
-        docs = cut_lineage(stage(spark, docs, folder), name)
+        docs = write_snapshot(stage(spark, docs, folder), work_path(spark, name))
     return STAGES[-1][1](spark, docs, folder)
