@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.signals import utc_date
 from claimlens.operators import budgets, insights, intake, lifecycle as lc, monitoring, reports as rep, scoring, trends, upkeep
 from claimlens.operators import datasets as ds, evaluation as ev, profile as prof, scalers as sc
-from claimlens.plans import intake_job, publish, training
+from claimlens.plans import daily_close as close, intake_job, publish, training
 from claimlens.plans.materialize import cut_lineage
 from claimlens.session import work_path
 from claimlens.sources.snapshots import write_snapshot
@@ -471,6 +471,13 @@ def rescore_pending_claims(spark: SparkSession, base_dir: str, model_path: str |
     return scored
 
 
+def daily_close(spark: SparkSession, base_dir: str, state_dir: str | None = None, out_dir: str | None = None,
+                model_path: str | None = None) -> DataFrame:
+    """Apply logged actions, take in submissions, and publish a new claim table with its queues and dashboard."""
+    return close.daily_close(spark, Tables(spark, base_dir), risk_model(spark, base_dir, model_path),
+                             state_dir or work_path(spark, "close-state"), out_dir or work_path(spark, "close"))
+
+
 def edit_and_rescore(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Claims with accepted edits (not deleted): patched, signals re-derived from the edit date, re-scored."""
     t = Tables(spark, base_dir)

@@ -57,10 +57,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or local
 
 
+def unique_name(name: str) -> str:
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(base, unique_name(name))
 
 
 def ship_by_value(*modules) -> None:

@@ -62,6 +62,22 @@ def test_accepted_claims_reach_the_manager_queue(spark, sf_small, fixed_model):
     assert new <= {r.report_id for r in queue.collect()} and new
 
 
+def test_a_repeated_close_changes_nothing(spark, sf_small, fixed_model, tmp_path):
+    def close(base, name):
+        rows = catalog.daily_close(spark, base, f"{tmp_path}/state", f"{tmp_path}/{name}").collect()
+        return {(r.dept_id, r.status): (r.claims, r.total_amount) for r in rows}, sum(r.new_claims for r in rows)
+
+    first, new = close(sf_small, "first")
+    accepted = catalog.claim_intake(spark, sf_small).count()
+    stored = catalog.apply_action_log(spark, sf_small).count()
+    assert new == accepted > 0 and sum(n for n, _ in first.values()) == stored + accepted
+    for name in os.listdir(sf_small):  # the second close starts from the new claim table
+        if name != "reports.parquet":
+            os.symlink(f"{sf_small}/{name}", f"{tmp_path}/first/{name}")
+    assert close(f"{tmp_path}/first", "second") == (first, 0)
+    assert os.path.isdir(f"{tmp_path}/second/manager_queue") and os.path.isdir(f"{tmp_path}/second/dashboard/weekly_trend")
+
+
 def test_rescoring_changes_only_waiting_claims(spark, sf_small, fixed_model):
     path = os.path.join(tempfile.mkdtemp(prefix="rescore-"), "reports.parquet")
     rows = {r.report_id: r for r in catalog.rescore_pending_claims(spark, sf_small, snapshot_path=path).collect()}
