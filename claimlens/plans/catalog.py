@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions.signals import utc_date
-from claimlens.operators import budgets, insights, intake, lifecycle as lc, monitoring, reports as rep, scoring, trends, upkeep
+from claimlens.operators import budgets, drift, insights, intake, lifecycle as lc, monitoring, reports as rep, scoring, trends, upkeep
 from claimlens.operators import datasets as ds, evaluation as ev, profile as prof, scalers as sc
 from claimlens.plans import daily_close as close, intake_job, publish, training
 from claimlens.plans.materialize import cut_lineage
@@ -587,3 +587,8 @@ def double_billed_claims(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.review_backlog(Tables(spark, base_dir).reports)
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return drift.feature_drift(t.reports, t.training_claims)
