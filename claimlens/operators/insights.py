@@ -257,28 +257,15 @@ def approx_amount_quantiles(reports: DataFrame, accuracy: int = 10_000) -> DataF
                       *[F.col("_q")[i].cast("decimal(18,2)").alias(n) for i, n in enumerate(names)])
 
 
-def approx_distinct_sellers(reports: DataFrame, rsd: float | None = None) -> DataFrame:
+def approx_distinct_sellers(reports: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Distinct sellers per department and month, with the month's claim count.
 
-    Sellers compare trimmed and lower-cased; blanks are not counted.  By
-    default the count is exact in two aggregation stages: distinct (department,
-    month, seller) triples first, whose partial step collapses a dominant
-    seller to one row per task, then a count per group.  With ``rsd`` it uses
-    HyperLogLog++ sketches instead (bounded memory per group); their register
-    collisions can miss a seller in groups with only a few dozen, which is
-    more than 5% there."""
-    month = F.trunc("submission_date", "month").alias("month")
+    Sellers compare trimmed and lower-cased; blanks are not counted.  One aggregation with HyperLogLog
+    sketches, which count few sellers exactly and many with a standard error below 1%, so only sketches are shuffled."""
     seller = F.lower(blank_to_null("seller"))
-    if rsd is not None:
-        return reports.groupBy("dept_id", month).agg(
-            F.count(F.lit(1)).alias("claims"), F.approx_count_distinct(seller, rsd).alias("sellers"))
-    keyed = reports.select("dept_id", month, seller.alias("_s"))
-    claims = keyed.groupBy("dept_id", "month").agg(F.count(F.lit(1)).alias("claims"))
-    sellers = (keyed.where(F.col("_s").isNotNull()).select("dept_id", "month", "_s").distinct()
-               .groupBy("dept_id", "month").agg(F.count(F.lit(1)).alias("sellers")))
-    return claims.join(sellers, [claims.dept_id.eqNullSafe(sellers.dept_id), claims.month == sellers.month],
-                       "left").select(claims.dept_id, claims.month, "claims",
-                                      F.coalesce("sellers", F.lit(0)).cast("bigint").alias("sellers"))
+    sketch = F.hll_sketch_agg(seller, F.lit(log2_buckets))
+    return reports.groupBy("dept_id", F.trunc("submission_date", "month").alias("month")).agg(
+        F.count("*").alias("claims"), F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("sellers"))
 
 
 def manager_priority_list_sql() -> str:
