@@ -12,7 +12,8 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from claimlens.llm.letters import GRAMS, SYMBOLS, count_trigrams, trigrams
 DIMENSIONS = 512
 UNKNOWN = "und"
 _TOGETHER = 64
+_ROWS = 4_096
 
 
 @cache
@@ -31,11 +33,11 @@ def gram_vectors(seed: int = 11) -> np.ndarray:
     return (first[:, None, None] * second[None, :, None] * letters[None, None, :]).reshape(GRAMS, DIMENSIONS)
 
 
-def text_vectors(texts: list[str | None]) -> np.ndarray:
+def text_vectors(texts: pa.Array) -> np.ndarray:
     """One vector per text; all zero for a text without letters."""
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
     for start in range(0, len(texts), _TOGETHER):
-        counted = [np.unique(trigrams(t or ""), return_counts=True) for t in texts[start:start + _TOGETHER]]
+        counted = [np.unique(trigrams(t.as_py() or ""), return_counts=True) for t in texts[start:start + _TOGETHER]]
         used = np.unique(np.concatenate([grams for grams, _ in counted]))
         table = np.zeros((len(counted), len(used)), np.float32)
         for row, (grams, counts) in zip(table, counted):
@@ -48,16 +50,19 @@ def language_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str =
     """The unit prototype of each non-null language, from all texts of ``docs``.
 
     Tasks add up trigram counts, so what is shuffled depends on the number of tasks and languages, not on the texts."""
-    def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = defaultdict(lambda: np.zeros(GRAMS, np.int64))
         for batch in batches:
-            for lang, own in batch.groupby("lang")["text"]:
-                counts[lang] += count_trigrams(own)
+            for lang in batch.column(0).unique():
+                own = batch.column(1).filter(pc.equal(batch.column(0), lang))
+                counts[lang.as_py()] += count_trigrams(text.as_py() for text in own)
         for lang, own in counts.items():
-            yield pd.DataFrame({"lang": lang, "place": range(DIMENSIONS), "value": own.astype(float) @ gram_vectors()})
+            values = [own[start:start + _ROWS].astype(float) @ gram_vectors()[start:start + _ROWS] for start in range(0, GRAMS, _ROWS)]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()), pa.array(sum(values))],
+                                             ["lang", "place", "value"])
 
     sums = (docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-            .mapInPandas(bundle, "lang string, place int, value double").groupBy("lang", "place").agg(F.sum("value").alias("value")))
+            .mapInArrow(bundle, "lang string, place int, value double").groupBy("lang", "place").agg(F.sum("value").alias("value")))
     found = defaultdict(lambda: np.zeros(DIMENSIONS))
     for row in sums.collect():
         found[row.lang][row.place] = row.value
@@ -72,13 +77,14 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     names = np.array([*prototypes, UNKNOWN], dtype=object)
     table = np.array(list(prototypes.values()), dtype=np.float32).reshape(-1, DIMENSIONS).T
 
-    @F.pandas_udf("lang string, score double")
-    def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            vectors = text_vectors(texts.tolist())
+            vectors = text_vectors(texts)
             length = np.linalg.norm(vectors, axis=1)
             cosines = np.column_stack([vectors @ table / np.maximum(length, 1e-9)[:, None], np.full(len(texts), -2.0)])
             best = np.where(length > 0, cosines.argmax(axis=1), len(names) - 1)
-            yield pd.DataFrame({"lang": names[best], "score": cosines[np.arange(len(best)), best].clip(0, 1).astype(float)})
+            score = cosines[np.arange(len(best)), best].clip(0, 1).astype(float)
+            yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang", "score"])
 
     return nearest(text)

@@ -7,17 +7,21 @@ such evidence makes a text toxic.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
+from itertools import islice
 
+import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.deobfuscate import model_from, spaced_words
 from claimlens.llm.letters import GRAMS, count_trigrams
+from claimlens.llm.support import saved
 
 #: Lengths of the letter sequences, word ends included.
 LENGTHS = (4, 5, 6, 7)
@@ -27,92 +31,124 @@ LEAST_TEXTS, LEAST_WEIGHT = 5, 2.5
 
 def letter_counts(docs: DataFrame, text_col: str = "text") -> bytes:
     """Letter trigram counts over all texts, as 64-bit integers."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = sum((count_trigrams(batch["text"]) for batch in batches), np.zeros(GRAMS, np.int64))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = count_trigrams(text.as_py() for batch in batches for text in batch.column(0))
         used = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": used, "n": total[used]})
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["gram", "n"])
 
-    counted = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "gram int, n long")
+    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "gram int, n long")
     total = np.zeros(GRAMS, np.int64)
     for row in counted.groupBy("gram").agg(F.sum("n").alias("n")).collect():
         total[row.gram] = row.n
     return total.tobytes()
 
 
-def sequences(word: str) -> set[str]:
-    """A word's letter sequences, and the whole word."""
-    marked = f"<{word}>"
-    return {marked} | {marked[i:i + n] for n in LENGTHS for i in range(len(marked) - n + 1)}
+def marked(word: str) -> str:
+    """A word with its ends marked, so that sequences at an end differ from others."""
+    return f"<{word}>"
+
+
+def sequence_counts(words: DataFrame) -> DataFrame:
+    """In how many toxic and clean texts the words with each letter sequence are.  ``words`` has a text's ``toxic`` label and distinct ``words``.
+
+    The whole word counts as a sequence too.  Counts of a sequence's words add up, so a text with several counts more than once."""
+    by_word = words.select("toxic", F.explode("words").alias("word")).groupBy(F.concat(F.lit("<"), "word", F.lit(">")).alias("word")).agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+
+    def parts(n: int) -> Column:
+        cut = F.transform(F.sequence(F.lit(1), F.length("word") - n + 1), lambda i: F.substring("word", i, n))
+        return F.when(F.length("word") > n, cut).otherwise(F.array().cast("array<string>"))
+
+    found = F.array_distinct(F.concat(F.array("word"), *map(parts, LENGTHS)))
+    return by_word.select("toxic", "clean", F.explode(found).alias("sequence")).groupBy("sequence").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 @dataclass
 class ToxicityModel:
     letters: bytes
     weights: dict[str, float]
-    #: Intercept, strongest evidence, log of the number of tokens with evidence.
-    coefficients: np.ndarray = field(default_factory=lambda: np.zeros(3))
+    #: Intercept, strongest evidence, and the logs of the numbers of distinct tokens with evidence and of all;
+    #: but for the intercept they count only in texts with evidence.
+    coefficients: np.ndarray = field(default_factory=lambda: np.zeros(4))
     most: int = 300_000
     known: dict[str, float] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}}
+        return {k: v for k, v in self.__dict__.items() if k not in ("search", "restore")} | {"known": {}}
+
+    @cached_property
+    def search(self) -> ahocorasick.Automaton:
+        """Finds all weighted sequences of a word in one pass."""
+        automaton = ahocorasick.Automaton()
+        for sequence, weight in self.weights.items():
+            automaton.add_word(sequence, weight)
+        automaton.make_automaton()
+        return automaton
+
+    @cached_property
+    def restore(self) -> Callable[[str], str]:
+        return model_from(self.letters).restore
 
     def weight(self, token: str) -> float:
         """The evidence in one token, 0 if none."""
-        word = model_from(self.letters).restore(token)
-        return max((self.weights.get(s, 0.0) for s in sequences(word)), default=0.0) if word else 0.0
-
-    def evidence(self, text: str | None) -> tuple[float, float, float]:
-        tokens = set((text or "").split()).union(spaced_words(text or ""))
-        new = tokens.difference(self.known)
-        if len(self.known) + len(new) > self.most:
-            self.known, new = {}, tokens
-        for token in new:
+        word = self.restore(token)
+        return max((weight for _, weight in self.search.iter(marked(word))), default=0.0) if word and self.weights else 0.0
+
+    def evidence(self, text: str | None) -> tuple[float, ...]:
+        tokens = distinct_tokens(text)
+        if len(self.known) > self.most:  # frequent tokens are met early and stay
+            self.known = dict(islice(self.known.items(), self.most // 2))
+        for token in tokens.difference(self.known):
             self.known[token] = self.weight(token)
         found = [w for w in map(self.known.__getitem__, tokens) if w]
-        return 1.0, max(found, default=0.0), float(np.log1p(len(found)))
+        return (1.0, max(found), float(np.log(len(found))), float(np.log(len(tokens)))) if found else (1.0, 0.0, 0.0, 0.0)
 
     def score(self, texts: Iterable[str | None]) -> np.ndarray:
-        logits = np.array([self.evidence(t) for t in texts]).reshape(-1, 3) @ self.coefficients
+        logits = np.array([self.evidence(t) for t in texts]).reshape(-1, 4) @ self.coefficients
         return 1 / (1 + np.exp(-logits.clip(-30, 30)))
 
 
+def distinct_tokens(text: str | None) -> set[str]:
+    return {*(text or "").split(), *spaced_words(text or "")}
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_of_a_label: int) -> DataFrame:
-    """``text`` and ``toxic`` of at most so many texts of each label, taken by a hash of their id."""
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null").dropDuplicates(["doc_id"])
-              .withColumn("_place", place).where(F.col("_place") <= most_of_a_label))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "_place")
+    """``text``, ``toxic`` and ``half`` (0 or 1) of at most so many texts of each label, taken by a hash of their id."""
+    order = F.xxhash64("doc_id")
+    known = labels.select("doc_id", "toxic").where("doc_id is not null")
+    chosen = reduce(DataFrame.unionByName, (
+        known.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(most_of_a_label) for label in (0, 1)))
+    halved = chosen.dropDuplicates(["doc_id"]).withColumn("half", F.pmod(order, F.lit(2)).cast("int"))
+    return docs.select("doc_id", "text").join(F.broadcast(halved), "doc_id").select("text", "toxic", "half")
 
 
 def fit(docs: DataFrame, labels: DataFrame, letters: bytes, most_of_a_label: int = 3_000) -> ToxicityModel:
     """Learn from texts of ``docs`` with a ``toxic`` label of 0 or 1; at most ``most_of_a_label`` of each are read.
 
-    Without texts of both labels every score is that of the more frequent label."""
+    Without texts of both labels no text has evidence, and every score is that of the label at hand, or 0.5."""
     def restored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_from(letters)
         for batch in batches:
-            words = [sorted({model.restore(t) for t in {*(text or "").split(), *spaced_words(text or "")}} - {""})
-                     for text in batch["text"]]
-            yield batch[["text", "toxic", "_place"]].assign(words=words)
-
-    sample = labelled_sample(docs, labels, most_of_a_label).mapInPandas(
-        restored, "text string, toxic int, _place int, words array<string>").toPandas()
-    first, second = sample[sample["_place"] % 2 == 1], sample[sample["_place"] % 2 == 0]
-    texts = {label: max(1, int((first["toxic"] == label).sum())) for label in (0, 1)}
-    toxic, clean = Counter(), Counter()
-    for word, n in Counter(w for words in first.loc[first["toxic"] == 1, "words"] for w in words).items():
-        for s in sequences(word):
-            toxic[s] += n
-    toxic = {s: n for s, n in toxic.items() if n >= LEAST_TEXTS}
-    for word, n in Counter(w for words in first.loc[first["toxic"] == 0, "words"] for w in words).items():
-        for s in sequences(word):
-            if s in toxic:
-                clean[s] += n
-    rated = {s: float(np.log((n + 0.5) / texts[1]) - np.log((clean[s] + 0.5) / texts[0])) for s, n in toxic.items()}
-    model = ToxicityModel(letters, {s: w for s, w in rated.items() if w >= LEAST_WEIGHT})
-    model.coefficients = _logistic(np.array([model.evidence(t) for t in second["text"]]).reshape(-1, 3),
-                                   second["toxic"].to_numpy(float))
+            yield pd.DataFrame({"toxic": batch["toxic"], "words": [
+                sorted({model.restore(t) for t in distinct_tokens(text)} - {""}) for text in batch["text"]]})
+
+    sample = saved(labelled_sample(docs, labels, most_of_a_label))
+    first = sample.where("half = 0")
+    texts = {r.toxic: r["count"] for r in first.groupBy("toxic").count().collect()}
+    words = first.select("text", "toxic").mapInPandas(restored, "toxic int, words array<string>")
+    counted = sequence_counts(words).where(F.col("toxic") >= LEAST_TEXTS).withColumn(
+        "weight", F.log((F.col("toxic") + 0.5) / texts.get(1, 1)) - F.log((F.col("clean") + 0.5) / texts.get(0, 1)))
+    kept = counted.where(F.col("weight") >= LEAST_WEIGHT).select("sequence", "weight")
+    model = ToxicityModel(letters, {r.sequence: r.weight for r in kept.collect()} if len(texts) == 2 else {})
+
+    def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"evidence": [model.evidence(t) for t in batch["text"]], "toxic": batch["toxic"]})
+
+    second = sample.where("half = 1").select("text", "toxic").mapInPandas(
+        evidence, "evidence array<double>, toxic int").toPandas()
+    model.coefficients = _logistic(np.array(second["evidence"].tolist()).reshape(-1, 4), second["toxic"].to_numpy(float))
     return model
 
 
@@ -128,11 +164,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int = 30
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The score of a text from 0 to 1; null and empty texts have the score of a text without evidence."""
-    shared = model
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(shared.score(texts))
+            yield pa.array(model.score(t.as_py() for t in texts))
 
     return score(text)

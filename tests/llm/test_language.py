@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from claimlens.llm import jobs
@@ -8,7 +9,7 @@ from claimlens.llm.letters import SYMBOLS, trigrams
 
 def test_a_text_bundles_its_trigrams():
     text = "Ein kurzer Satz."
-    assert np.array_equal(text_vectors([text, None])[0], gram_vectors()[trigrams(text)].astype(int).sum(axis=0))
+    assert np.array_equal(text_vectors(pa.array([text, None]))[0], gram_vectors()[trigrams(text)].astype(int).sum(axis=0))
     letters = gram_vectors()[0].astype(int)  # three boundaries: the boundary's vector, rotated by 2, 1 and 0
     assert gram_vectors().shape == (SYMBOLS ** 3, DIMENSIONS) and set(np.unique(letters)) == {-1, 1}
 
