@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import html_extract, language, mixing, nearest, packing, sharding, simhash, toxicity, url_filter, vector_dedup
-from claimlens.llm.support import ship_package
+from claimlens.llm.support import prepare
 from claimlens.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -21,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    ship_package(spark.sparkContext)
+    prepare(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -35,7 +35,7 @@ def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents packed into sequences of 2048 tokens, each followed by token 0."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     definition = docs.sparkSession.sparkContext.broadcast(_tokenizer_definition(path))
-    return packing.pack_documents(docs, lambda: packing.shared_encoder(definition.value), capacity=SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, lambda: packing.CachedEncoder(definition.value), capacity=SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -23,7 +22,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 PACKED_SCHEMA = ("piece int, start long, length long, tokens binary, sequence_id long, offset long")
-_ROWS_OUT = 2_000
+#: Documents that are encoded before they are placed.
+_ROWS_AHEAD = 1_000
 
 
 class OpenBins:
@@ -69,7 +69,7 @@ class CachedEncoder(dict):
     are those of its space-separated chunks in order.  Chunks repeat, so each is encoded once and kept.
     Beyond ``most`` chunks the later half goes: frequent chunks are met early."""
 
-    def __init__(self, definition: str, most: int = 600_000):
+    def __init__(self, definition: str, most: int = 400_000):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
         cased, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
@@ -96,12 +96,6 @@ class CachedEncoder(dict):
         return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").split()))
 
 
-@cache
-def shared_encoder(definition: str) -> CachedEncoder:
-    """One encoder for all tasks that a Python worker runs."""
-    return CachedEncoder(definition)
-
-
 def pack_documents(docs: DataFrame, make_encoder: Callable[[], Callable[[str], bytes]], text_col: str = "text",
                    keep: tuple[str, ...] = ("doc_id",), capacity: int = 2048, open_bins: int = 4096,
                    end_id: int = 0) -> DataFrame:
@@ -125,19 +119,21 @@ def pack_documents(docs: DataFrame, make_encoder: Callable[[], Callable[[str], b
         encode, bins = make_encoder(), OpenBins(capacity, open_bins)
         first = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for at in range(0, batch.num_rows, _ROWS_OUT):
-                part = batch.slice(at, _ROWS_OUT)
-                rows, out = [], []
+            for at in range(0, batch.num_rows, _ROWS_AHEAD):
+                part = batch.slice(at, _ROWS_AHEAD)
+                out = []
                 for row, text in enumerate(part.column(part.num_columns - 1)):
                     tokens = encode(text.as_py()) + end
                     for piece, start in enumerate(range(0, len(tokens), 4 * capacity)):
                         cut = tokens[start:start + 4 * capacity]
-                        number, offset = bins.place(len(cut) // 4)
-                        rows.append(row)
-                        out.append((piece, start // 4, len(cut) // 4, cut, first + number, offset))
+                        out.append((row, piece, start // 4, len(cut) // 4, cut))
+                # Of the documents at hand the longest go first: short ones then fill what is left.
+                out.sort(key=lambda made: -made[3])
+                out = [(*made, first + number, offset) for made in out for number, offset in [bins.place(made[3])]]
+                rows, *made = zip(*out)
                 taken = part.select(range(part.num_columns - 1)).take(pa.array(rows, pa.int32()))
                 kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
-                made = [pa.array(values, kind) for values, kind in zip(zip(*out), kinds)]
+                made = [pa.array(values, kind) for values, kind in zip(made, kinds)]
                 yield pa.RecordBatch.from_arrays([*taken.columns, *made], [f.name for f in fields] + [
                     "piece", "start", "length", "tokens", "sequence_id", "offset"])
 

@@ -8,7 +8,7 @@ from functools import cache
 from pathlib import Path
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import claimlens
@@ -33,8 +33,20 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Rows that a Python worker is sent at once: texts can be long, and Spark's default of 10,000 takes much memory.
+MOST_ROWS_A_BATCH = 500
+
+
+def prepare(spark: SparkSession) -> None:
+    """Set a session up for operators that run Python in tasks."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(now, MOST_ROWS_A_BATCH) if now > 0 else MOST_ROWS_A_BATCH)
+    _ship_package(spark.sparkContext)
+
+
 @cache
-def ship_package(context: SparkContext) -> None:
+def _ship_package(context: SparkContext) -> None:
     """Let Python workers import this package, also where it isn't installed."""
     package = Path(claimlens.__file__).parent
     archive = Path(tempfile.mkdtemp(prefix="claimlens-")) / "claimlens.zip"

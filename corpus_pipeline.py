@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import jobs, language, simhash, toxicity
-from claimlens.llm.support import ship_package
+from claimlens.llm.support import prepare
 from claimlens.session import work_path
 from claimlens.sources.snapshots import write_snapshot
 
@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language, and correct the language of the others where it is missing."""
-    ship_package(spark.sparkContext)
+    prepare(spark)
     found = language.identify(F.col("text"), language.language_prototypes(docs))["lang"]
     known = docs.withColumn("_lang", found).where(F.col("_lang") != language.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns)
@@ -31,7 +31,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, once; documents without an id go."""
-    ship_package(spark.sparkContext)
+    prepare(spark)
     first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token sequences of 2048, as pieces of documents with their place in a sequence."""
-    ship_package(spark.sparkContext)
+    prepare(spark)
     return jobs.pack_texts(docs).withColumn("ids_crc32", F.crc32("tokens"))
 
 

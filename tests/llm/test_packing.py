@@ -42,7 +42,7 @@ def test_sequences_have_no_gaps_and_few_are_needed(spark, sf_mid):
             assert offset == end
             end += length
         assert end <= 2048
-    assert len(by_sequence) <= 1.02 * sum(r.length for r in rows) / 2048 + 1
+    assert len(by_sequence) <= 1.005 * sum(r.length for r in rows) / 2048 + 1
 
 
 def test_tightest_open_sequence_takes_the_piece():
