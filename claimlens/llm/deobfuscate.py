@@ -23,9 +23,14 @@ REPLACED, REPEATED, SEPARATED, ADDED = 0.7, 3.0, 0.5, 14.0
 SEPARATORS = frozenset("*|")
 _BEAM = 12
 
-_SPACED = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
+#: How much likelier, in natural logs, a word must be without its doubled letters to be taken for disguised.
+DOUBTED = 6.0
+
+_ONE = rf"[\w{re.escape(''.join(LOOK_ALIKES))}]"
+_SPACED = re.compile(rf"(?<!\S)[^\w\s]*({_ONE}(?:\s+{_ONE}){{3,}})[^\w\s]*(?!\S)")
 _EDGES = re.compile(r"^[^\w@$]+|[^\w]+$")
 _DISGUISED = re.compile(r"(\w)\1\1|[\W\d_]")
+_DOUBLED = re.compile(r"(\w)\1.*(\w)\2")
 
 
 class LetterModel:
@@ -62,17 +67,29 @@ class LetterModel:
             path = path[1]
         return "".join(reversed(letters))
 
+    def cost(self, word: str) -> float:
+        """How unlikely a word of letters is, as decoding counts it."""
+        symbols = [0, 0, *map(symbol, word), 0]
+        return -sum(self.logs[a][b][c] for a, b, c in zip(symbols, symbols[1:], symbols[2:]))
+
+    def undoubled(self, word: str) -> str:
+        """A word without the letters that were written twice to disguise it; as it stands if it is likely enough."""
+        plain = self.decode(word)
+        gain = self.cost(word) - self.cost(plain) - REPEATED * (len(word) - len(plain))
+        return plain if gain > DOUBTED else word
+
     def restore(self, token: str) -> str:
         """A token's word in lower case: as it stands if nothing in it is disguised, without marks around it;
         empty if the token has no letter."""
         core = _EDGES.sub("", token)
         if not _DISGUISED.search(core):
-            return core.lower()
+            word = core.lower()
+            return self.undoubled(word) if _DOUBLED.search(word) else word
         return self.decode(core) if any(map(str.isalpha, core)) else ""
 
 
 def spaced_words(text: str) -> list[str]:
-    """Runs of four or more single characters with single spaces between them."""
+    """Runs of four or more single letters or look-alikes with white space between them, without marks around the run."""
     return _SPACED.findall(text)
 
 

@@ -19,7 +19,7 @@ def letters():
 # Deliberately disguised words, made up for the test.
 @pytest.mark.parametrize("token, word", [
     ("1d10t", "idiot"), ("m0r0n!!", "moron"), ("i.d.i.o.t", "idiot"), ("$tup1d", "stupid"), ("idiooooot", "idiot"),
-    ("i d i o t", "idiot"), ("Garden,", "garden"), ("the###", "the"), ("(people)", "people"), ("2024", ""), ("--", ""), ("Été", "été")])
+    ("i d i o t", "idiot"), ("iiddiioott", "idiot"), ("mmoorroonn", "moron"), ("Ssttuuppiidd!", "stupid"), ("Garden,", "garden"), ("the###", "the"), ("(people)", "people"), ("2024", ""), ("--", ""), ("Été", "été")])
 def test_restored_words(letters, token, word):
     assert (letters.decode(token) if " " in token else letters.restore(token)) == word
 
@@ -28,6 +28,19 @@ def test_spaced_words():
     assert spaced_words("you i d i o t there, a b") == ["i d i o t"]
 
 
+# Deliberately disguised words, made up for the test.
+@pytest.mark.parametrize("text, word", [
+    ("you i d i o t!", "idiot"), ("(m o r o n),", "moron"), ("i  d\ti\no\u00a0t", "idiot"), ("m 0 r o n", "moron"), ("i d ! o t", "idiot"),
+    ("$ t u p 1 d", "stupid"), ("m o r o n", "moron")])
+def test_spaced_words_are_restored(letters, text, word):
+    assert [letters.restore(found) for found in spaced_words(text)] == [word]
+
+
+def test_ordinary_doubled_letters_stay():
+    model = LetterModel(count_trigrams(["the committee will address coffee success " + " ".join(CALM)] * 50))
+    assert [model.restore(w) for w in ("committee", "address", "success")] == ["committee", "address", "success"]
+
+
 def test_trigrams_cover_the_whole_text():
     def plain(text):
         symbols = [0, *(symbol(c) for c in text), 0]
