@@ -91,3 +91,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(close_pairs(distinct.where("node is not null"), most_bits))
     named = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def row_key(docs: DataFrame) -> Column:
+    """Equal for rows that are equal in every column, and for no others: two 64-bit hashes.  Places count, so that nulls do."""
+    values = [part for place, name in enumerate(docs.columns) for part in (F.lit(place), F.col(name))]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit("b"), *values).alias("b"))
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
+                      most_bits: int = MOST_BITS) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group the row with the smallest id stays, one without an id only
+    if no other has one.  Groups are of texts alone, so missing and repeated ids neither link rows nor lose them."""
+    @F.arrow_udf("long")
+    def print_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(np.fromiter((fingerprint(t.as_py() or "", words) for t in texts), np.uint64, len(texts)).view(np.int64))
+
+    rank = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), row_key(docs).alias("key"))
+    prints = docs.select(rank.alias("first"), print_of(F.col(text_col)).alias("fingerprint"))
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min("first").alias("first")))
+    groups = connected_components(close_pairs(distinct.select("fingerprint", F.col("fingerprint").alias("node")), most_bits))
+    chosen = distinct.join(groups, distinct.fingerprint == groups.node, "left").groupBy(
+        F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select(F.col("first.key").alias("_key"))
+    return docs.withColumn("_key", row_key(docs)).join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

@@ -30,18 +30,20 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, once; documents without an id go."""
+    """Keep one document of each group of near-duplicates, that with the smallest id if any has one."""
     prepare(spark)
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return simhash.one_of_each_group(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources have their target weights: a document comes once for
-    every time that the mix begins to read it, so at most twice."""
-    starts = jobs.mix_texts(docs).where("words > 0 and from_word = 0").groupBy("doc_id").agg(F.count("*").alias("_times"))
-    times = F.explode(F.sequence(F.lit(1), F.least(F.col("_times"), F.lit(2)).cast("int")))
-    return docs.join(starts, "doc_id").withColumn("_time", times).select(*docs.columns)
+    every time that the mix begins to read it, so at most twice.  Ids may be missing or repeated."""
+    keyed = docs.withColumn("_key", simhash.row_key(docs))
+    mix = jobs.mix_texts(keyed.withColumn("doc_id", F.col("_key"))).where("words > 0 and from_word = 0")
+    # Equal rows have one key, and the times of all of them.
+    starts = mix.groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").cast("int").alias("_times"))
+    times = F.explode(F.sequence(F.lit(1), F.col("_times")))
+    return keyed.join(starts, "_key").dropDuplicates(["_key"]).withColumn("_time", times).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,12 +20,20 @@ def test_stages_take_effect_and_clean_documents_stay(spark, sf_mid):
 
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(4, "a b c d"), (2, "A b  c d"), (9, "something else entirely"), (9, "something else entirely"),
-                                  (None, "lost its id")], "doc_id long, text string")
+                                  (None, "lost its id"), (None, "lost  its ID"), (None, "also lost its id somewhere"), (None, "A b c  d"),
+                                  (9, "shares an id with other words")], "doc_id long, text string")
     rows = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
-    assert sorted(r.doc_id for r in rows) == [2, 9]
+    assert sorted((r.doc_id or 0, r.text.lower().split()[0]) for r in rows) == [(0, "also"), (0, "lost"), (2, "a"), (9, "shares"), (9, "something")]
     assert simhash.fingerprint("a b c d") == simhash.fingerprint("A b  c d")
 
 
+def test_mixing_tells_rows_apart_without_ids(spark):
+    docs = spark.createDataFrame([(i % 3 or None, f"words of text {i}", "web") for i in range(60)], "doc_id long, text string, source string")
+    rows = corpus_pipeline.mix_sources(spark, docs, "").groupBy("doc_id", "text").count().collect()
+    assert len(rows) == 60 and {r["count"] for r in rows} == {1, 2}
+    assert sum(r["count"] for r in rows) == 90
+
+
 def test_the_whole_pipeline(spark, sf_small):
     rows = corpus_pipeline.run(spark, sf_small).collect()
     assert rows and all(len(r.tokens) == 4 * r.length <= 8192 for r in rows)
