@@ -22,9 +22,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language, and correct the language of the others where it is missing."""
+    """Drop documents without a language, and correct the language of the others where it is missing.
+
+    If no document is labelled there are no languages to tell apart: only documents without a letter are dropped."""
     prepare(spark)
-    found = language.identify(F.col("text"), language.language_prototypes(docs))["lang"]
+    prototypes = language.language_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(F.col("text"), prototypes)["lang"]
     known = docs.withColumn("_lang", found).where(F.col("_lang") != language.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns)
 

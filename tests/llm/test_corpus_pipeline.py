@@ -34,6 +34,12 @@ def test_mixing_tells_rows_apart_without_ids(spark):
     assert sum(r["count"] for r in rows) == 90
 
 
+def test_documents_stay_if_none_has_a_language_label(spark):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "слова", None), (3, "12 -- 34", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").orderBy("doc_id").collect()] == [1, 2]
+
+
 def test_the_whole_pipeline(spark, sf_small):
     rows = corpus_pipeline.run(spark, sf_small).collect()
     assert rows and all(len(r.tokens) == 4 * r.length <= 8192 for r in rows)
