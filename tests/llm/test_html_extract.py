@@ -21,7 +21,9 @@ def model():
 
 @pytest.mark.parametrize("html, texts", [
     (None, []), ("", []), ("plain", ["plain"]), ("<p>a&nbsp; b\n c<br>d</p>e", ["a b c d", "e"]), ("<p>one<p>two<ul><li>x<li>y</ul>", ["one", "two", "x", "y"]),
-    ("<!-- <p>no</p> --><style>p{}</style><a title='>'>in</a>line &lt;b&gt;", ["inline <b>"]), ("<script>never closed <p>x", []), ("a < b </unknown> c", ["a < b c"])])
+    ("<!-- <p>no</p> --><style>p{}</style><a title='>'>in</a>line &lt;b&gt;", ["inline <b>"]), ("<script>never closed <p>x", []), ("a < b </unknown> c", ["a < b c"]),
+    ('<p>one</p><svg class="i"/><p>two</p>', ["one", "two"]), ("<p>one</p><svg-icon name=i></svg-icon><p>two</p>", ["one", "two"]),
+    ("<p>one<svg/>two<svg title='a>b' /> three<svg><text>no</text></svg></p><p>four", ["onetwo three", "four"])])
 def test_blocks(html, texts):
     assert [b.text for b in text_blocks(html)] == texts
 
