@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm import html_extract, language, mixing, nearest, packing, sharding, simhash, toxicity, url_filter, vector_dedup
 from claimlens.llm.support import prepare
+from claimlens.llm.url_labels import labelled_urls
 from claimlens.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -108,7 +109,8 @@ URL_RULES = [
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by the longest rule that fits or else by the classifier."""
     pages = table(spark, folder, "pages").select("page_id", "url")
-    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_probability")
+    labelled = spark.createDataFrame(labelled_urls(), "url string, blocked int")
+    return url_filter.judge(pages, URL_RULES, labelled=labelled).select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

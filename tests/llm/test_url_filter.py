@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm import jobs, url_filter
 from claimlens.llm.url_filter import Rule, judge
+from claimlens.llm.url_labels import labelled_urls
 
 
 @pytest.mark.parametrize("url, host, path", [
@@ -44,6 +45,17 @@ def test_nothing_to_learn_from(spark):
     assert judge(pages, []).first().verdict in ("allow", "block")
 
 
+# Made up for the test; none of these hosts is in the labelled table.
+def test_hand_labels_tell_unseen_hosts_apart(spark, tmp_path):
+    bad = ["https://casino-royal-win.example.net/en/44", "http://www.mega-slots.net/en/9", "https://m.discount-pills.com/en/3", "http://adult-stars.net/en/123",
+           "http://lucky-bets.example.com/en/2087.html"]
+    good = ["https://www.morning-news.net/de/8", "http://villagehall.example.net/de/123", "https://blog.painters.net/de/77.html", "http://m.cheese-maker.net/de/5120"]
+    assert not {u.split('/')[2] for u in bad + good} & {u.split('/')[2] for u, _ in labelled_urls()}
+    spark.createDataFrame(list(enumerate(bad + good)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    verdicts = {r.page_id: (r.rule, r.verdict) for r in jobs.url_verdicts(spark, str(tmp_path)).collect()}
+    assert [verdicts[i] for i in range(9)] == [(None, "block")] * 5 + [(None, "allow")] * 4
+
+
 def test_every_page_has_a_verdict(spark, sf_small):
     rows = jobs.url_verdicts(spark, sf_small).collect()
     assert len(rows) == spark.read.parquet(f"{sf_small}/pages.parquet").count()
