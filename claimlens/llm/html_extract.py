@@ -207,9 +207,12 @@ def main_texts(pages: list[str | None], model: BlockLabeller, together: int = 20
 
 
 def labeller_for(pages: DataFrame, html_col: str = "html", most_pages: int = 300) -> BlockLabeller:
-    """Fit on at most ``most_pages`` pages with an article or main element, chosen by a hash of the page."""
+    """Fit on at most ``most_pages`` different pages with an article or main element, chosen by a hash of the page."""
     marked = pages.select(F.col(html_col).alias("html")).where(F.col(html_col).rlike("(?i)<(article|main)[ >]"))
-    return fit([r.html for r in marked.orderBy(F.xxhash64("html")).limit(most_pages).collect()])
+    hashed = marked.withColumn("_hash", F.xxhash64("html"))
+    chosen = hashed.select("_hash").distinct().orderBy("_hash").limit(most_pages)
+    pages = hashed.join(F.broadcast(chosen), "_hash", "left_semi").dropDuplicates(["_hash"])
+    return fit([r.html for r in pages.orderBy("_hash").collect()])
 
 
 def main_text(html: Column, model: BlockLabeller) -> Column:

@@ -93,8 +93,8 @@ def judge(pages: DataFrame, rules: list[Rule], url_col: str = "url", labelled: D
           most_labelled: int = 10_000) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``block_probability`` to ``pages``.
 
-    ``labelled`` has ``url`` and ``blocked`` (0 or 1); at most ``most_labelled`` of its rows, chosen by a hash, are learned
-    from.  Without it the classifier learns from the URLs in ``pages`` that rules decide, and so carries the rules'
+    ``labelled`` has ``url`` and ``blocked`` (0 or 1); at most ``most_labelled`` of its different rows, chosen by a hash, are
+    learned from.  Without it the classifier learns from the URLs in ``pages`` that rules decide, and so carries the rules'
     intent over to hosts that they don't name.  Null URLs and URLs without ``://`` have an empty host and path and are judged by
     the classifier.  Columns of these names in ``pages`` are replaced."""
     host, path = host_and_path(F.col(url_col))
@@ -105,7 +105,7 @@ def judge(pages: DataFrame, rules: list[Rule], url_col: str = "url", labelled: D
     else:
         host, path = host_and_path(F.col("url"))
         examples = labelled.where("blocked in (0, 1)").select(host.alias("host"), path.alias("path"), "blocked")
-    sample = examples.orderBy(F.xxhash64("host", "path"), "host", "path").limit(most_labelled)
+    sample = examples.distinct().orderBy(F.xxhash64("host", "path"), "host", "path").limit(most_labelled)
     weights = fit(sample.toPandas())
     learned = F.when(F.col("block_probability") >= 0.5, "block").otherwise("allow")
     return parsed.withColumn("block_probability", block_probability(F.col("host"), F.col("path"), weights)).withColumns(

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.llm import jobs
+from claimlens.llm import html_extract, jobs
 from claimlens.llm.html_blocks import text_blocks
 from claimlens.llm.html_extract import INPUTS, BlockLabeller, fit, main_text, main_texts, marked_main, padded
 
@@ -61,6 +61,12 @@ def test_articles_are_found_without_furniture(model):
             assert text == f"Title {i}\n\n{words.strip()}\n\nMore & more {words.strip()}"
 
 
+def test_copies_of_a_page_are_learned_from_once(spark, monkeypatch):
+    monkeypatch.setattr(html_extract, "fit", sorted)
+    pages = spark.createDataFrame([(page(i % 5 if i < 10 else 0),) for i in range(200)], "html string")
+    assert html_extract.labeller_for(pages, most_pages=5) == sorted(page(i) for i in range(5))
+
+
 def test_odd_rows(spark, model):
     pages = [(None,), ("",), ("<nav>menu</nav>",), (page(7),), (page(7),), ("<article>" + "<p>A long page has many words.</p>" * 20_000 + "</article>",)]
     texts = [r.t for r in spark.createDataFrame(pages, "html string").select(main_text(F.col("html"), model).alias("t")).collect()]

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,14 @@ def test_unseen_urls_are_told_apart(spark):
     assert sum((r.verdict == "block") == bool(r.truth) for r in found) >= 195
 
 
+def test_copies_of_a_url_are_learned_from_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(url_filter, "fit", lambda rows: seen.extend(rows["host"]) or np.zeros(url_filter.BUCKETS + 1))
+    labelled = spark.createDataFrame([(f"http://{'abc'[i] if i < 3 else 'a'}/x", 1) for i in range(50)], "url string, blocked int")
+    judge(labelled.select("url"), [], labelled=labelled, most_labelled=3)
+    assert sorted(seen) == ["a", "b", "c"]
+
+
 def test_nothing_to_learn_from(spark):
     assert not url_filter.fit(pd.DataFrame({"host": [], "path": [], "blocked": []})).any()
     pages = spark.createDataFrame([("http://a/b",)], "url string")
