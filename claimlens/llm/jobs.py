@@ -11,9 +11,10 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import html_extract, language, mixing, nearest, packing, sharding, simhash, toxicity, url_filter, vector_dedup
+from claimlens.llm import html_extract, language, mixing, nearest, packing, periodic, sharding, simhash, toxicity, url_filter, vector_dedup, warc, whitening
 from claimlens.llm.support import prepare
 from claimlens.llm.url_labels import labelled_urls
+from claimlens.session import work_path
 from claimlens.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -129,3 +130,32 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors with the number and the groups of their near-duplicates under the same label."""
     found = vector_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"), least=0.98)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Of each document the number of its periodic runs, the longest one, and checksums of all runs and of the text without
+    their repetitions."""
+    found = docs.select("doc_id", periodic.periodic_runs(F.col("text")).alias("_found")).select("doc_id", "_found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.start")).alias("start"), "_longest.length",
+        (-F.col("_longest.period")).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates on the four leading components, each scaled to unit variance."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return whitening.whiten(vectors, "embedding", components=4).drop("embedding")
+
+
+def archived_pages(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives into a new folder and read them back."""
+    archive = archive or work_path(spark, "pages-warc")
+    warc.write_archives(table(spark, folder, "pages"), archive, "page_id", "url", "html")
+    return warc.read_archives(spark, archive).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
