@@ -67,7 +67,7 @@ def committed(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def _committed_rows(spark: SparkSession, state_dir: str, name: str, schema: T.StructType) -> DataFrame:
     runs = committed(spark, state_dir).select("run_id", "attempt")
-    return _read(spark, f"{state_dir}/{name}", schema).join(F.broadcast(runs), ["run_id", "attempt"], "left_semi")
+    return _read(spark, f"{state_dir}/{name}", schema).join(runs, ["run_id", "attempt"], "left_semi")
 
 
 def committed_claims(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -97,14 +97,17 @@ def high_water(spark: SparkSession, state_dir: str, reports: DataFrame, before_r
 
 
 def intake_step(spark: SparkSession, forms: DataFrame, departments: DataFrame, categories: DataFrame,
-                reports: DataFrame, model: PipelineModel, state_dir: str, run_id: str | None = None) -> str:
+                reports: DataFrame, model: PipelineModel, state_dir: str, run_id: str | None = None, all_new: bool = False) -> str:
     """Take new forms (earliest arrival per key), quarantine invalid ones, score and
-    store valid ones with new ids, then commit the run.  Returns the run id."""
+    store valid ones with new ids, then commit the run.  Returns the run id.
+
+    With ``all_new`` the caller vouches that no earlier run took any of the keys, and they aren't looked up."""
     run_id = run_id or uuid.uuid4().hex
     attempt = uuid.uuid4().hex
     folder = f"run_id={run_id}/attempt={attempt}"
-    fresh = intake.earliest_forms(forms).join(processed_keys(spark, state_dir, run_id), "submission_key",
-                                              "left_anti")
+    fresh = intake.earliest_forms(forms)
+    if not all_new:
+        fresh = fresh.join(processed_keys(spark, state_dir, run_id), "submission_key", "left_anti")
     checked = intake.with_errors(intake.clean_forms(fresh), departments, categories)
     from claimlens.plans.materialize import cut_lineage
 

@@ -50,68 +50,35 @@ def top_k_positions(df: DataFrame, order: list[Column], k: int, name: str = "pos
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def _running(df: DataFrame, keys: list[str], order: list[Column], specs: dict[str, tuple[str, Column]],
-             inclusive: bool, num_partitions: int | None) -> DataFrame:
-    """Running aggregates ("sum" or "max") per ``keys`` group in ``order``, plus ``_seq``.
+def with_running_sums(df: DataFrame, keys: list[str], order: list[Column], values: list[str],
+                      num_partitions: int | None = None) -> DataFrame:
+    """Inclusive running sums ``cum_<v>`` of ``values`` within each ``keys`` group by ``order``,
+    plus ``_seq``, the 1-based row number in the group (``order`` must be total).
 
     Rows are range-partitioned on (keys, order), so one large group spans many
-    tasks and no task holds more than its slice.  Each task aggregates its
-    slice with a window; a group continuing from earlier slices gets their
-    combined value as an offset.  Only the first group of a slice can continue
-    one, so the offset table has at most two rows per task (it is broadcast)."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks and no task holds more than its slice.  Each task sums its slice with a
+    window; a group continuing from earlier slices gets their total as an offset.
+    Only the first group of a slice can continue one, so the offset table has at
+    most two rows per task (it is broadcast)."""
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     full = [F.col(k) for k in keys] + order
-    specs = dict(specs)
-    specs["_seq"] = ("sum", F.lit(1).cast("long"))
-    base = df.withColumns({f"_v{i}": col for i, (_, (_, col)) in enumerate(specs.items())})
-    tagged = cut_lineage(base.repartitionByRange(n, *full).sortWithinPartitions(*full)
+    sums = {f"cum_{v}": v for v in values} | {"_seq": "_one"}
+    tagged = cut_lineage(df.withColumn("_one", F.lit(1).cast("long")).repartitionByRange(n, *full).sortWithinPartitions(*full)
                          .withColumn(_PID, F.spark_partition_id()))
-    names = list(specs)
-    upper = Window.currentRow if inclusive else -1
-    slice_w = Window.partitionBy(_PID, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-    seq_w = Window.partitionBy(_PID, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def agg(kind: str, col: str) -> Column:
-        return F.sum(col) if kind == "sum" else F.max(col)
-
-    local = tagged.select("*", *[agg(kind, f"_v{i}").over(seq_w if name == "_seq" else slice_w).alias(f"_l{i}")
-                                 for i, (name, (kind, _)) in enumerate(specs.items())])
+    upto = Window.partitionBy(_PID, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.select("*", *[F.sum(v).over(upto).alias(name) for name, v in sums.items()])
     # First and last group of every slice (tiny), then totals of only those groups.
-    key_struct = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    edges = tagged.groupBy(_PID).agg(F.min(key_struct).alias("_first"), F.max(key_struct).alias("_last"))
-    edge_rows = tagged.join(F.broadcast(edges), _PID).where((key_struct == F.col("_first")) | (key_struct == F.col("_last")))
-    totals = edge_rows.groupBy(_PID, *keys, "_first").agg(
-        *[agg(kind, f"_v{i}").alias(f"_t{i}") for i, (name, (kind, _)) in enumerate(specs.items())])
-    before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1) if keys else \
-        Window.partitionBy(F.lit(1)).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PID, *keys, "_first", *[agg(kind, f"_t{i}").over(before).alias(f"_o{i}")
-                                                   for i, (name, (kind, _)) in enumerate(specs.items())])
-    offsets = offsets.where(key_struct == F.col("_first")).drop("_first")
-    joined = local.join(F.broadcast(offsets), [_PID] + keys, "left")
-    out = joined
-    for i, (name, (kind, _)) in enumerate(specs.items()):
-        lo, off = F.col(f"_l{i}"), F.col(f"_o{i}")
-        if kind == "sum":
-            val = F.coalesce(lo, F.lit(0)) + F.coalesce(off, F.lit(0)) if name == "_seq" else \
-                F.when(lo.isNull() & off.isNull(), F.lit(None)).otherwise(F.coalesce(lo, F.lit(0)) + F.coalesce(off, F.lit(0)))
-        else:
-            val = F.when(lo.isNull(), off).when(off.isNull(), lo).otherwise(F.greatest(lo, off))
-        out = out.withColumn(name, val)
-    drop = [_PID] + [f"_{p}{i}" for i in range(len(names)) for p in ("v", "l", "o")]
-    return out.drop(*drop).withColumn("_seq", F.col("_seq").cast("long"))
-
-
-def with_running_sums(df: DataFrame, keys: list[str], order: list[Column], values: list[str],
-                      num_partitions: int | None = None) -> DataFrame:
-    """Inclusive running sums ``cum_<v>`` of ``values`` within each ``keys`` group by ``order``,
-    plus ``_seq``, the 1-based row number in the group (``order`` must be total)."""
-    specs = {f"cum_{v}": ("sum", F.col(v)) for v in values}
-    return _running(df, keys, order, specs, True, num_partitions)
-
-
-def with_running_max(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, Column],
-                     inclusive: bool = False, num_partitions: int | None = None) -> DataFrame:
-    """For each row, the maximum of each expression in ``values`` over the earlier rows of
-    its ``keys`` group by ``order`` (and the row itself when ``inclusive``)."""
-    return _running(df, keys, order, {k: ("max", v) for k, v in values.items()}, inclusive, num_partitions).drop("_seq")
+    group = F.struct(*keys) if keys else F.lit(0)
+    edges = tagged.groupBy(_PID).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
+    at_edges = tagged.join(F.broadcast(edges), _PID).where((group == F.col("_first")) | (group == F.col("_last")))
+    totals = at_edges.groupBy(_PID, *keys, "_first").agg(*[F.sum(v).alias(f"_t{name}") for name, v in sums.items()])
+    before = Window.partitionBy(*(keys or [F.lit(1)])).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, *keys, "_first", *[F.sum(f"_t{name}").over(before).alias(f"_o{name}") for name in sums])
+    offsets = offsets.where(group == F.col("_first")).drop("_first")
+
+    def with_offset(name: str) -> Column:
+        known = F.col(name).isNotNull() | F.col(f"_o{name}").isNotNull()
+        return F.when(known, F.coalesce(name, F.lit(0)) + F.coalesce(f"_o{name}", F.lit(0)))
+
+    joined = local.join(F.broadcast(offsets), [_PID, *keys], "left")
+    return joined.withColumns({name: with_offset(name) for name in sums}).drop(_PID, "_one", *[f"_o{name}" for name in sums])

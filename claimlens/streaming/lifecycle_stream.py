@@ -1,21 +1,19 @@
 """Claim states kept current from a stream of lifecycle actions.
 
-Per micro-batch (its id is the run id; every output goes to a fresh attempt
-folder and a commit row is written last; readers use each run's latest
-committed attempt, so a replayed batch supersedes the earlier one and nothing
-written is ever deleted):
-
-* repeated action ids, and ids seen by earlier committed batches, are ignored;
-* an action ordered (ts, action_id) below the last action applied to its
-  claim in an earlier batch is refused as ``stale``;
-* the rest are replayed under the lifecycle rules from the claims' current
-  versions, and the changed claims are written as a delta.
-
-State lives under ``state_dir``: ``deltas`` (changed claim rows with a
-deletion flag), ``keys`` (last applied action per claim), ``seen`` (action
-ids), ``log`` (every decision, stale ones included) and ``commits``.  The
-current table is the stored snapshot overlaid with the latest committed delta
-of each claim; only claims touched by a batch are read and rewritten.
+Repeated action ids are dropped by Spark's own streaming deduplication, whose state lies in its RocksDB store.  Then, per
+micro-batch:
+
+* an action ordered (ts, action_id) below the last action applied to its claim in an earlier batch is refused as
+  ``stale``;
+* the rest are replayed under the lifecycle rules from the claims' current versions.
+
+State lives under ``state_dir``, one folder for each batch: ``claims`` (changed claims with a deletion flag and their last
+applied action), ``log`` (every decision, stale ones included) and ``commits``.  Every output goes to a fresh attempt
+folder and the commit row is written last; readers use a batch's latest committed attempt, so a replayed batch
+supersedes the earlier one and nothing written is ever deleted.
+
+Every ``BATCHES_A_SNAPSHOT``th batch writes all claims changed so far instead of its own changes only.  So a batch reads one
+such snapshot and the few batches since, however many there have been.
 """
 
 from __future__ import annotations
@@ -28,78 +26,96 @@ from pyspark.sql import types as T
 
 from claimlens.operators import lifecycle as lc
 from claimlens.sources.tables import ACTIONS, REPORTS
+from claimlens.streaming.state import rocksdb_state
+
+BATCHES_A_SNAPSHOT = 8
+_KEY = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("action_id", T.LongType())])
+CLAIMS = T.StructType(REPORTS.fields + [T.StructField("_deleted", T.BooleanType()), T.StructField("_last", _KEY)])
+LOG = T.StructType([ACTIONS[name] for name in ("action_id", "report_id", "action")] + [
+    T.StructField("accepted", T.BooleanType()), T.StructField("refusal", T.StringType()), T.StructField("state_after", T.StringType())])
+_COMMITS = "batch long, attempt string, committed_at timestamp"
+
+
+def _read(spark: SparkSession, paths: list[str], schema: T.StructType | str) -> DataFrame:
+    """The Parquet folders among ``paths`` that exist, as one table."""
+    found = spark.createDataFrame([], schema)
+    for path in paths:
+        try:
+            found = found.unionByName(spark.read.schema(schema).parquet(path))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+    return found
+
+
+def _folder(state_dir: str, name: str, batch: int) -> str:
+    return f"{state_dir}/{name}/b{batch:012d}"
+
+
+def _committed(spark: SparkSession, state_dir: str, batches: range) -> dict[int, str]:
+    """The latest committed attempt of each of these batches."""
+    commits = _read(spark, [_folder(state_dir, "commits", b) + "/*" for b in batches], _COMMITS)
+    latest = commits.groupBy("batch").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+    return {r.batch: r.attempt for r in latest.collect()}
 
-KEY = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("action_id", T.LongType())])
-_RUN = [T.StructField("run", T.StringType()), T.StructField("attempt", T.StringType())]
-SCHEMAS = {
-    "deltas": T.StructType(REPORTS.fields + [T.StructField("_deleted", T.BooleanType())] + _RUN),
-    "keys": T.StructType([T.StructField("report_id", T.LongType()), T.StructField("last_key", KEY)] + _RUN),
-    "seen": T.StructType([T.StructField("action_id", T.LongType())] + _RUN),
-    "log": T.StructType([T.StructField("action_id", T.LongType()), T.StructField("report_id", T.LongType()),
-                         T.StructField("action", T.StringType()), T.StructField("accepted", T.BooleanType()),
-                         T.StructField("refusal", T.StringType()), T.StructField("state_after", T.StringType())]
-                        + _RUN),
-    "commits": T.StructType([T.StructField("committed_at", T.TimestampType())] + _RUN),
-}
-
-
-def _read(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    try:
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{state_dir}/{name}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], SCHEMAS[name])
-        raise
-
-
-def _committed(spark: SparkSession, state_dir: str, name: str, exclude: str | None = None) -> DataFrame:
-    """Rows of each run's latest committed attempt (optionally leaving one run out)."""
-    runs = _read(spark, state_dir, "commits").groupBy("run").agg(
-        F.max_by("attempt", "committed_at").alias("attempt"))
-    if exclude is not None:
-        runs = runs.where(F.col("run") != exclude)
-    return _read(spark, state_dir, name).join(F.broadcast(runs), ["run", "attempt"], "left_semi")
-
-
-def current_claims(spark: SparkSession, reports: DataFrame, state_dir: str, exclude: str | None = None,
-                   only: DataFrame | None = None) -> DataFrame:
-    """Stored claims overlaid with their latest committed delta; deleted claims removed."""
-    base = reports.select(*REPORTS.fieldNames(), F.lit(False).alias("_deleted"), F.lit("").alias("run"))
-    deltas = _committed(spark, state_dir, "deltas", exclude).drop("attempt")
-    rows = base.unionByName(deltas)
-    if only is not None:
-        rows = rows.join(only, "report_id", "left_semi")
-    cols = [c for c in REPORTS.fieldNames() if c != "report_id"] + ["_deleted"]
-    latest = rows.groupBy("report_id").agg(F.max_by(F.struct(*cols), F.col("run")).alias("r"))
-    return latest.select("report_id", *[F.col(f"r.{c}").alias(c) for c in cols]).where(~F.col("_deleted")).select(
-        *REPORTS.fieldNames())
-
-
-def lifecycle_step(spark: SparkSession, batch: DataFrame, reports: DataFrame, patches: DataFrame,
-                   state_dir: str, run: str) -> None:
-    acts = lc.distinct_actions(batch).join(_committed(spark, state_dir, "seen", run), "action_id", "left_anti")
-    last = _committed(spark, state_dir, "keys", run).groupBy("report_id").agg(F.max("last_key").alias("_last"))
-    keyed = acts.join(last, "report_id", "left").withColumn("_key", F.struct("ts", "action_id"))
-    stale_cond = F.col("_last").isNotNull() & (F.col("_key") < F.col("_last"))
-    stale = keyed.where(stale_cond)
-    fresh = keyed.where(~stale_cond).drop("_last", "_key")
+
+def changed_claims(spark: SparkSession, state_dir: str, before: int) -> DataFrame:
+    """The latest version of every claim that batches below ``before`` changed."""
+    snapshot = max(before - 1, 0) // BATCHES_A_SNAPSHOT * BATCHES_A_SNAPSHOT
+    attempts = _committed(spark, state_dir, range(snapshot, before))
+    rows = spark.createDataFrame([], CLAIMS).withColumn("_batch", F.lit(0))
+    for batch, attempt in attempts.items():
+        part = spark.read.schema(CLAIMS).parquet(f"{_folder(state_dir, 'claims', batch)}/{attempt}")
+        rows = rows.unionByName(part.withColumn("_batch", F.lit(batch)))
+    latest = rows.groupBy("report_id").agg(F.max_by(F.struct(*CLAIMS.fieldNames()), "_batch").alias("r"))
+    return latest.select("r.*")
+
+
+def next_batch(spark: SparkSession, state_dir: str) -> int:
+    """One more than the last batch that was committed."""
+    commits = _read(spark, [f"{state_dir}/commits/*/*"], _COMMITS)
+    return commits.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
+
+
+def overlaid(reports: DataFrame, changed: DataFrame) -> DataFrame:
+    """Stored claims with their changed versions in place of the stored ones; deleted claims removed."""
+    names = REPORTS.fieldNames()
+    kept = reports.select(*names).join(changed.select("report_id"), "report_id", "left_anti").select(*names)
+    return kept.unionByName(changed.where("not _deleted").select(*names))
+
+
+def current_claims(spark: SparkSession, reports: DataFrame, state_dir: str) -> DataFrame:
+    """The claim table as the stream has left it."""
+    return overlaid(reports, changed_claims(spark, state_dir, next_batch(spark, state_dir)))
+
+
+def lifecycle_step(spark: SparkSession, actions: DataFrame, reports: DataFrame, patches: DataFrame, state_dir: str, batch: int) -> None:
+    """Apply one batch of new actions to the claims that earlier batches left."""
+    earlier = changed_claims(spark, state_dir, batch)
+    keyed = actions.join(earlier.select("report_id", "_last"), "report_id", "left")
+    stale = F.coalesce(F.struct("ts", "action_id") < F.col("_last"), F.lit(False))
+    fresh = keyed.where(~stale).drop("_last")
     touched = fresh.select("report_id").distinct()
-    current = current_claims(spark, reports, state_dir, run, touched)
+    current = overlaid(reports.join(touched, "report_id", "left_semi"), earlier.join(touched, "report_id", "left_semi"))
     snapshot, decisions = lc.apply_action_log(current, fresh, patches)
-    deleted_ids = decisions.where(F.col("accepted") & (F.col("action") == "delete")).select("report_id")
-    deleted_rows = current.join(deleted_ids, "report_id", "left_semi").withColumn("_deleted", F.lit(True))
-    delta = snapshot.withColumn("_deleted", F.lit(False)).unionByName(deleted_rows)
-    out = f"{state_dir}/%s/run={run}/attempt={uuid.uuid4().hex}"
-    delta.write.mode("errorifexists").parquet(out % "deltas")
-    log = decisions.select(*lc.REPLAY_COLUMNS).unionByName(stale.select(
-        "action_id", "report_id", "action", F.lit(False).alias("accepted"), F.lit("stale").alias("refusal"),
-        F.lit(None).cast("string").alias("state_after")))
-    log.write.mode("errorifexists").parquet(out % "log")
-    decisions.where("accepted").groupBy("report_id").agg(F.max(F.struct("ts", "action_id")).alias("last_key")).write.mode(
-        "errorifexists").parquet(out % "keys")
-    acts.select("action_id").write.mode("errorifexists").parquet(out % "seen")
-    spark.range(1).select(F.current_timestamp().alias("committed_at")).write.mode("errorifexists").parquet(
-        out % "commits")
+
+    last = decisions.where("accepted").groupBy("report_id").agg(F.max(F.struct("ts", "action_id")).alias("_last"))
+    after = snapshot.withColumn("_here", F.lit(True)).select("report_id", "_here", F.struct(*REPORTS.fieldNames()).alias("_after"))
+    claims = current.join(last, "report_id").join(after, "report_id", "left").withColumn("_deleted", F.col("_here").isNull())
+    changed = claims.select("report_id", *[F.when(F.col("_deleted"), F.col(c)).otherwise(F.col("_after")[c]).alias(c)
+                                           for c in REPORTS.fieldNames() if c != "report_id"], "_deleted", "_last")
+    if batch % BATCHES_A_SNAPSHOT == 0:
+        changed = earlier.join(last, "report_id", "left_anti").select(*CLAIMS.fieldNames()).unionByName(changed)
+
+    attempt = uuid.uuid4().hex
+    changed.write.mode("errorifexists").parquet(f"{_folder(state_dir, 'claims', batch)}/{attempt}")
+    refused = keyed.where(stale).select("action_id", "report_id", "action", F.lit(False).alias("accepted"), F.lit("stale").alias("refusal"),
+                                        F.lit(None).cast("string").alias("state_after"))
+    decisions.select(*lc.REPLAY_COLUMNS).unionByName(refused).write.mode("errorifexists").parquet(
+        f"{_folder(state_dir, 'log', batch)}/{attempt}")
+    commit = spark.range(1).select(F.lit(batch).cast("long").alias("batch"), F.lit(attempt).alias("attempt"),
+                                   F.current_timestamp().alias("committed_at"))
+    commit.write.mode("errorifexists").parquet(f"{_folder(state_dir, 'commits', batch)}/{attempt}")
 
 
 def run_lifecycle_stream(spark: SparkSession, actions_dir: str, reports: DataFrame, patches: DataFrame,
@@ -108,19 +124,25 @@ def run_lifecycle_stream(spark: SparkSession, actions_dir: str, reports: DataFra
     reader = spark.readStream.schema(ACTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(actions_dir)
+    stream = reader.parquet(actions_dir).dropDuplicates(["action_id"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         cached = batch.persist()
         try:
-            lifecycle_step(spark, cached, reports, patches, state_dir, f"b{batch_id:012d}")
+            lifecycle_step(spark, cached, reports, patches, state_dir, batch_id)
         finally:
             cached.unpersist()
 
-    query = (stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(step)
-             .trigger(availableNow=True).start())
+    with rocksdb_state(spark):
+        query = (stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(step)
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def decision_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _committed(spark, state_dir, "log").drop("attempt")
+    """Every decision of every batch."""
+    commits = _read(spark, [f"{state_dir}/commits/*/*"], _COMMITS)
+    latest = commits.groupBy("batch").agg(F.max_by("attempt", "committed_at").alias("_attempt"))
+    rows = spark.read.schema(LOG).parquet(f"{state_dir}/log/*/*")
+    attempt = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return rows.select("*", attempt.alias("_attempt")).join(latest, "_attempt", "left_semi").drop("_attempt")

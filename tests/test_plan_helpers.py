@@ -6,7 +6,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from claimlens.plans.quantiles import exact_quantiles
-from claimlens.plans.ranking import with_position, with_running_max, with_running_sums
+from claimlens.operators.lifecycle import with_latest_before
+from claimlens.plans.ranking import with_position, with_running_sums
 
 
 def _frame(spark, n=3000, seed=7):
@@ -36,15 +37,15 @@ def test_running_sums_per_group(spark):
     assert (got.loc[want.index, "_seq"].to_numpy() == want["seq"].to_numpy()).all()
 
 
-def test_running_max_excludes_current_row(spark):
-    pdf, df = _frame(spark)
-    got = with_running_max(df, ["k"], [F.col("id")], {"m": F.col("w")}).toPandas() \
-        .set_index("id")
-    want = pdf.sort_values(["k", "id"])
-    want["m"] = want.groupby("k")["w"].transform(lambda s: s.shift(1).cummax())
-    want = want.set_index("id")
-    a, b = got.loc[want.index, "m"].to_numpy(dtype=float), want["m"].to_numpy(dtype=float)
-    assert np.array_equal(np.nan_to_num(a, nan=-1), np.nan_to_num(b, nan=-1))
+def test_latest_value_before_each_action(spark):
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({"report_id": rng.integers(0, 3, 400), "action_id": np.arange(400), "w": rng.integers(0, 99, 400).astype(float)})
+    pdf["ts"] = pd.Timestamp("2024-01-01") + pd.to_timedelta(rng.integers(0, 20, 400) * 25, unit="min")
+    pdf.loc[rng.random(400) < 0.7, "w"] = None
+    got = with_latest_before(spark.createDataFrame(pdf), F.nanvl("w", F.lit(None)), "m").toPandas().set_index("action_id")
+    want = pdf.sort_values(["report_id", "ts", "action_id"]).set_index("action_id")
+    want["m"] = want.groupby("report_id")["w"].transform(lambda s: s.shift(1).ffill().cummax())
+    assert np.array_equal(np.nan_to_num(got.loc[want.index, "m"].astype(float), nan=-1), np.nan_to_num(want["m"], nan=-1))
 
 
 def test_exact_quantiles_interpolate_like_numpy(spark):

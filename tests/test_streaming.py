@@ -29,7 +29,7 @@ def _publish(path, feed, n):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
 
 
 def test_trend_stream_equals_batch_after_restart(spark, sf_small):
@@ -93,3 +93,21 @@ def test_intake_stream_equals_batch_intake(spark, sf_small):
     assert _rows(streamed, cols) == _rows(batch, cols)
     ids = [r.report_id for r in streamed.collect()]
     assert len(ids) == len(set(ids)) and min(ids) > t.reports.agg(F.max("report_id")).first()[0]
+
+
+def test_lifecycle_batches_read_a_bounded_part_of_the_state(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(lifecycle_stream, "BATCHES_A_SNAPSHOT", 2)
+    t = Tables(spark, sf_small)
+    state, per_batch = str(tmp_path), 6
+    log = t.actions.dropDuplicates(["action_id"]).withColumn("_part", F.ntile(per_batch).over(Window.orderBy("ts", "action_id"))).cache()
+    files = []
+    for batch in range(per_batch):
+        before = lifecycle_stream.changed_claims(spark, state, batch)
+        files.append(len({os.path.dirname(f) for f in before.inputFiles()}))
+        actions = log.where(F.col("_part") == batch + 1).drop("_part")
+        lifecycle_stream.lifecycle_step(spark, actions, t.reports, t.patches, state, batch)
+    assert max(files) <= 2
+    got = lifecycle_stream.current_claims(spark, t.reports, state)
+    want, _ = lc.apply_action_log(t.reports, t.actions, t.patches)  # in order, so nothing is stale
+    columns = ["report_id", "status", "manager_name", "decision_date", "reimbursed_date", "title", "amount"]
+    assert _rows(got, columns) == _rows(want, columns)
