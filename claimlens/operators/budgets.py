@@ -15,7 +15,7 @@ Two meanings of spend are kept apart on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.labels import APPROVED, PENDING, REJECTED
@@ -172,3 +172,32 @@ SELECT report_id, current_pct, projected_pct,
        CASE WHEN current_pct >= 90 THEN 'critical' WHEN current_pct >= 70 THEN 'warning' ELSE 'none' END AS alert
 FROM a
 """
+
+
+def budget_crossings(reports: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per department and year, the first days on which the spend so far reached the warning level, the critical level and the
+    whole budget.  Claims without a submission date belong to no year."""
+    spent = reports.where(~F.col("status").eqNullSafe(REJECTED) & F.col("submission_date").isNotNull())
+    daily = spent.groupBy("dept_id", F.year("submission_date").alias("year"), "submission_date").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("_day"))
+    so_far = F.sum("_day").over(Window.partitionBy("dept_id", "year").orderBy("submission_date"))
+    running = daily.withColumn("_so_far", so_far).join(bounded_broadcast(departments.select("dept_id", "budget")), "dept_id")
+    budget = F.when(F.col("budget") == 0, 1).otherwise(F.col("budget"))
+
+    def first_at(percent: int) -> Column:
+        return F.min(F.when(F.col("_so_far") * 100 >= budget * percent, F.col("submission_date")))
+
+    return running.groupBy("dept_id", "year").agg(
+        F.first("budget").alias("budget"), F.sum("_day").cast("decimal(28,2)").alias("spend"), first_at(WARNING_AT).alias("warning_on"),
+        first_at(CRITICAL_AT).alias("critical_on"), first_at(100).alias("exhausted_on"))
+
+
+BUDGET_CROSSINGS_SQL = f"""
+WITH d AS (SELECT dept_id, CAST(year(submission_date) AS INTEGER) AS year, submission_date AS day, COALESCE(SUM(amount), 0) AS amount
+           FROM reports WHERE status IS DISTINCT FROM '{REJECTED}' AND submission_date IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, SUM(amount) OVER (PARTITION BY dept_id, year ORDER BY day) AS so_far FROM d),
+b AS (SELECT r.*, budget, CASE WHEN budget = 0 THEN 1 ELSE budget END AS base FROM r JOIN departments USING (dept_id))
+SELECT dept_id, year, budget, CAST(SUM(amount) AS DECIMAL(28,2)) AS spend, MIN(day) FILTER (WHERE so_far * 100 >= base * 70) AS warning_on,
+       MIN(day) FILTER (WHERE so_far * 100 >= base * 90) AS critical_on, MIN(day) FILTER (WHERE so_far >= base) AS exhausted_on
+FROM b GROUP BY dept_id, year, budget
+"""

@@ -9,9 +9,12 @@ and areas use integer counts so ties earn exactly half credit.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.functions import policy
 from claimlens.plans.ranking import with_running_sums
 
 DEFAULT_THRESHOLD = 0.40
@@ -319,3 +322,47 @@ SELECT model, rows, {_pct_sql('au', 'rows', 1)} AS audit_share, {_pct_sql('rows
        {_pct_sql('fn', 'fn + tp')} AS fnr, {_pct_sql('fp', 'fp + tn')} AS fpr
 FROM a
 """
+
+
+def policy_backtest(predictions: DataFrame, claims: DataFrame) -> DataFrame:
+    """Audit flags and reviews of the whole risk decision on labelled claims, with all rules ('none' left out) and without each.
+
+    ``claims`` are the labelled training claims that the predictions are about; their stored signals are read."""
+    p = predictions.join(claims.drop("label").withColumnRenamed("exp_id", "id"), "id").withColumn("_raw", F.lit(100.0) * F.col("probability"))
+    rules = [replace(r, fires=F.col("is_weekend")) if r.rule_id == "weekend" else r
+             for r in policy.policy_rules(purchase_date=F.lit(None).cast("date"))]
+    rules.append(policy.model_bridge_rule("_raw"))
+    variants = {"none": rules} | {out.rule_id: [r for r in rules if r is not out] for out in rules}
+    finals = {name: policy.capped_score("_raw", policy.rule_points(kept)) for name, kept in variants.items()}
+    # One aggregation for all variants: each row is read once.
+    p = p.withColumns({f"_{name}": final for name, final in finals.items()})
+
+    def counts(name: str) -> Column:
+        final, risky = F.col(f"_{name}"), F.col("label") == 1
+        audit = final >= policy.AUDIT_AT
+        return F.struct(F.lit(name).alias("without_rule"), F.count("*").alias("claims"), F.count_if(audit).alias("audit_flags"),
+                        F.count_if((final >= policy.REVIEW_AT) & ~audit).alias("reviews"), F.count_if(audit & risky).alias("_hits"),
+                        F.count_if(risky).alias("_risky"))
+
+    rows = p.groupBy("model").agg(F.array(*map(counts, variants)).alias("_rows")).select("model", F.inline("_rows"))
+    return rows.select("model", "without_rule", "claims", "audit_flags", "reviews",
+                       F.try_divide(F.col("_hits").cast("double"), "audit_flags").alias("precision"),
+                       F.try_divide(F.col("_hits").cast("double"), "_risky").alias("recall"))
+
+
+POLICY_BACKTEST_SQL = """
+WITH p AS (SELECT p.model, p.label, 100.0 * p.probability AS raw, t.* EXCLUDE (label) FROM predictions p JOIN training_claims t ON p.id = t.exp_id),
+r AS (SELECT model, label, raw, MAP {'no_receipt': CASE WHEN is_affidavit THEN 15 ELSE 0 END, 'future': CASE WHEN gap_days < 0 THEN 25 ELSE 0 END,
+    'same_day': CASE WHEN gap_days = 0 THEN 25 ELSE 0 END, 'late': CASE WHEN gap_days > 60 THEN 15 ELSE 0 END,
+    'weekend': CASE WHEN is_weekend THEN 20 ELSE 0 END, 'meals_limit': CASE WHEN category_id = 1 AND amount > 5000 THEN 20 ELSE 0 END,
+    'round_amount': CASE WHEN is_round THEN 15 ELSE 0 END,
+    'high_value': CASE WHEN amount >= 100000 THEN 25 WHEN amount >= 50000 THEN 15 ELSE 0 END,
+    'model_bridge': CASE WHEN raw >= 40 THEN 30 ELSE 0 END} AS points FROM p),
+v AS (SELECT unnest(['none', 'no_receipt', 'future', 'same_day', 'late', 'weekend', 'meals_limit', 'round_amount', 'high_value', 'model_bridge']) AS without_rule),
+f AS (SELECT model, label, without_rule, least(raw + list_sum(map_values(points)) - COALESCE(points[without_rule], 0), 100) AS final FROM r, v)
+SELECT model, without_rule, COUNT(*) AS claims, COUNT(*) FILTER (WHERE final >= 70) AS audit_flags,
+       COUNT(*) FILTER (WHERE final >= 40 AND final < 70) AS reviews,
+       COUNT(*) FILTER (WHERE final >= 70 AND label = 1) / NULLIF(CAST(COUNT(*) FILTER (WHERE final >= 70) AS DOUBLE), 0) AS precision,
+       COUNT(*) FILTER (WHERE final >= 70 AND label = 1) / NULLIF(CAST(COUNT(*) FILTER (WHERE label = 1) AS DOUBLE), 0) AS recall
+FROM f GROUP BY model, without_rule
+"""

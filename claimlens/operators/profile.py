@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import signals
-from claimlens.plans.quantiles import exact_quantiles
+from claimlens.plans.materialize import cut_lineage
+from claimlens.plans.quantiles import quantiles_of_counts, value_counts
 
 
 def dataset_profile(claims: DataFrame) -> DataFrame:
@@ -119,17 +120,19 @@ def box_stats(claims: DataFrame) -> DataFrame:
     long = claims.select("label", F.inline(F.array(
         F.struct(F.lit("amount").alias("measure"), F.col("amount").cast("double").alias("value")),
         F.struct(F.lit("gap_days").alias("measure"), F.col("gap_days").cast("double").alias("value")))))
-    q = exact_quantiles(long, ["label", "measure"], "value", [0.25, 0.5, 0.75]).select(
+    # Everything below follows from how often each value comes, so the claims are read once.
+    counts = cut_lineage(value_counts(long, ["label", "measure"], "value"))
+    q = quantiles_of_counts(counts, ["label", "measure"], "value", [0.25, 0.5, 0.75]).select(
         "label", "measure", F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"))
     fences = q.select("label", "measure", "q1", "median", "q3",
                       (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_lo"),
                       (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_hi"))
     v = F.col("value")
-    stats = long.where(v.isNotNull()).join(F.broadcast(fences), ["label", "measure"]).groupBy(
+    stats = counts.join(F.broadcast(fences), ["label", "measure"]).groupBy(
         "label", "measure").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"))
+        F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("_cnt")).otherwise(0)).alias("outliers"))
     return fences.join(stats, ["label", "measure"]).select(
         "label", "measure", "q1", "median", "q3", "lower_whisker", "upper_whisker",
         F.col("outliers").cast("bigint"))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions.signals import utc_date
-from claimlens.operators import budgets, drift, insights, intake, lifecycle as lc, monitoring, reports as rep, scoring, trends, upkeep
+from claimlens.operators import budgets, drift, insights, intake, lifecycle as lc, monitoring, payments, receipts
+from claimlens.operators import reports as rep, scoring, trends, upkeep
 from claimlens.operators import datasets as ds, evaluation as ev, profile as prof, scalers as sc
-from claimlens.plans import daily_close as close, intake_job, publish, training
+from claimlens.plans import daily_close as close, intake_job, publish, retraining, training
 from claimlens.plans.materialize import cut_lineage
 from claimlens.session import work_path
 from claimlens.sources.snapshots import write_snapshot
@@ -274,10 +275,13 @@ def business_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def training_feature_table(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Derive the training table, write its 13 columns as CSV (header, no index) and
-    return the rows with exp_id to identify them."""
+    """Derive the training table, write its 13 columns as CSV (header, no index), make sure that the file reads back
+    as the same rows, and return the rows with exp_id to identify them."""
+    path = path or work_path(spark, "training-table")
     table = ds.training_feature_table(Tables(spark, base_dir).training_claims)
-    write_training_csv(table, path or work_path(spark, "training-table"))
+    write_training_csv(table, path)
+    if training.content_key(read_training_csv(spark, path)) != training.content_key(table.select(*ds.TRAINING_TABLE_COLUMNS)):
+        raise ValueError(f"{path} doesn't read back as the rows written")
     return table
 
 
@@ -458,9 +462,8 @@ def claim_intake(spark: SparkSession, base_dir: str, state_dir: str | None = Non
     return intake_job.intake_result(spark, state, run)
 
 
-def rescore_pending_claims(spark: SparkSession, base_dir: str, model_path: str | None = None,
-                           snapshot_path: str | None = None) -> DataFrame:
-    """Score claims still awaiting a manager with the saved model, write the new ``reports`` snapshot, and show whose
+def rescore_pending_claims(spark: SparkSession, base_dir: str, model_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """Score claims still awaiting a manager with the model that a training run saved in ``model_path``, write the new ``reports`` snapshot, and show whose
     triage changes."""
     reports = Tables(spark, base_dir).reports
     scored = cut_lineage(scoring.rescore_pending_claims(reports, risk_model(spark, base_dir, model_path)))
@@ -471,13 +474,19 @@ def rescore_pending_claims(spark: SparkSession, base_dir: str, model_path: str |
     return scored
 
 
-def daily_close(spark: SparkSession, base_dir: str, state_dir: str | None = None, out_dir: str | None = None,
-                model_path: str | None = None) -> DataFrame:
-    """Apply logged actions, take in submissions, and publish a new claim table with its queues and dashboard."""
+def daily_close(spark: SparkSession, base_dir: str, model_path: str, state_dir: str | None = None,
+                out_dir: str | None = None) -> DataFrame:
+    """Apply logged actions, take in submissions scored with the model saved in ``model_path``, and publish a new claim
+    table with its queues and dashboard."""
     return close.daily_close(spark, Tables(spark, base_dir), risk_model(spark, base_dir, model_path),
                              state_dir or work_path(spark, "close-state"), out_dir or work_path(spark, "close"))
 
 
+def retrain_from_decisions(spark: SparkSession, base_dir: str, model_path: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain the risk model on managers' decisions and put it to use if it beats the one saved in ``model_path``."""
+    return retraining.retrain_from_decisions(spark, Tables(spark, base_dir).reports, model_path, out_dir or work_path(spark, "retrained"))
+
+
 def edit_and_rescore(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Claims with accepted edits (not deleted): patched, signals re-derived from the edit date, re-scored."""
     t = Tables(spark, base_dir)
@@ -592,3 +601,35 @@ def review_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return drift.feature_drift(t.reports, t.training_claims)
+
+
+def budget_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return budgets.budget_crossings(t.reports, t.departments)
+
+
+def forged_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return receipts.forged_receipts(t.receipts, t.reports)
+
+
+def receipt_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return receipts.receipt_mismatches(t.reports, t.receipts)
+
+
+def policy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return ev.policy_backtest(t.predictions, t.training_claims)
+
+
+def payment_run(spark: SparkSession, base_dir: str, officer: str = "Finance Officer", paid_on: dt.date | None = None,
+                out_dir: str | None = None) -> DataFrame:
+    """Pay approved claims that need no further check: write the new claim table and the held claims with their reason,
+    and return the payout of each submitter."""
+    t = Tables(spark, base_dir)
+    out = out_dir or work_path(spark, "payment-run")
+    decisions = cut_lineage(payments.payment_decisions(t.reports, t.staff))
+    decisions.where("hold_reason is not null").write.mode("errorifexists").parquet(f"{out}/held_claims")
+    write_snapshot(payments.with_payments(t.reports, decisions, officer, paid_on or dt.date.today()), f"{out}/reports.parquet", REPORTS)
+    return payments.payouts(decisions)

@@ -17,8 +17,16 @@ from claimlens.plans.ranking import with_running_sums
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
     """One row per group with ``n`` and a column ``q_<i>`` per probability (null on empty groups)."""
-    vals = df.where(F.col(value).isNotNull())
-    counts = vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    return quantiles_of_counts(value_counts(df, keys, value), keys, value, probs)
+
+
+def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """How often each value comes in its group, as ``_cnt``; nulls are left out."""
+    return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+
+
+def quantiles_of_counts(counts: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+    """``exact_quantiles`` of rows that ``value_counts`` has counted."""
     run = with_running_sums(counts, keys, [F.col(value).asc()], ["_cnt"])
     sizes = counts.groupBy(*keys).agg(F.sum("_cnt").alias("n"))
     targets = []

@@ -129,6 +129,11 @@ PREDICTIONS = _schema(
     ("id", T.LongType()), ("model", T.StringType()), ("label", T.IntegerType()), ("probability", T.DoubleType())
 )
 
+RECEIPTS = _schema(
+    ("receipt_id", T.LongType()), ("report_id", T.LongType()), ("seller_tax_id", T.StringType()), ("receipt_number", T.StringType()),
+    ("issued_on", T.DateType()), ("total", MONEY)
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "departments": DEPARTMENTS,
     "categories": CATEGORIES,
@@ -140,6 +145,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "patches": PATCHES,
     "training_claims": TRAINING_CLAIMS,
     "predictions": PREDICTIONS,
+    "receipts": RECEIPTS,
 }
 
 

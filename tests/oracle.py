@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "departments", "categories", "staff", "reports", "legacy_reports", "submissions", "actions",
-    "patches", "training_claims", "predictions",
+    "patches", "training_claims", "predictions", "receipts",
 ]
 
 

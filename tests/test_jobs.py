@@ -1,5 +1,6 @@
 """Whole jobs: scoring with a given model, snapshots that later jobs read, and tables stored as folders."""
 
+import datetime as dt
 import os
 import tempfile
 from functools import partial
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.operators import explain, reports as rep, trends, upkeep
-from claimlens.plans import catalog, training
+from claimlens.plans import catalog, retraining, training
 from claimlens.sources.tables import REPORTS, Tables
 from tests.oracle import assert_same, duck
 
@@ -64,7 +65,7 @@ def test_accepted_claims_reach_the_manager_queue(spark, sf_small, fixed_model):
 
 def test_a_repeated_close_changes_nothing(spark, sf_small, fixed_model, tmp_path):
     def close(base, name):
-        rows = catalog.daily_close(spark, base, f"{tmp_path}/state", f"{tmp_path}/{name}").collect()
+        rows = catalog.daily_close(spark, base, "fixed", f"{tmp_path}/state", f"{tmp_path}/{name}").collect()
         return {(r.dept_id, r.status): (r.claims, r.total_amount) for r in rows}, sum(r.new_claims for r in rows)
 
     first, new = close(sf_small, "first")
@@ -80,7 +81,7 @@ def test_a_repeated_close_changes_nothing(spark, sf_small, fixed_model, tmp_path
 
 def test_rescoring_changes_only_waiting_claims(spark, sf_small, fixed_model):
     path = os.path.join(tempfile.mkdtemp(prefix="rescore-"), "reports.parquet")
-    rows = {r.report_id: r for r in catalog.rescore_pending_claims(spark, sf_small, snapshot_path=path).collect()}
+    rows = {r.report_id: r for r in catalog.rescore_pending_claims(spark, sf_small, "fixed", snapshot_path=path).collect()}
     before = {r.report_id: r for r in Tables(spark, sf_small).reports.collect()}
     assert set(rows) == {i for i, r in before.items() if r.status in ("Pending Manager Review", "Pending", "Pending Review")}
     for r in spark.read.parquet(path).collect():
@@ -167,3 +168,24 @@ def test_importances(spark, sf_small, monkeypatch):
     assert sum(r.importance for r in gains) == pytest.approx(1) and {r.level for r in gains} >= {"high", "low"}
     values = spark.createDataFrame([(1, "a", 0.5), (2, "a", -0.1), (1, "b", 0.4), (2, "b", 0.4)], "exp_id long, feature string, contribution double")
     assert [tuple(r) for r in explain.shap_importance(values).orderBy("position").collect()] == [("b", 0.4, 1), ("a", 0.3, 2)]
+
+
+def test_a_second_payment_run_pays_nothing(spark, sf_small, tmp_path):
+    first = catalog.payment_run(spark, sf_small, " Ada ", dt.date(2025, 3, 1), f"{tmp_path}/first").collect()
+    assert sum(r.paid_claims for r in first) > 0 and sum(r.held_claims for r in first) == spark.read.parquet(f"{tmp_path}/first/held_claims").count()
+    paid = spark.read.parquet(f"{tmp_path}/first/reports.parquet").where("reimbursed_by = 'Ada' and reimbursed_date = '2025-03-01'")
+    assert paid.count() == sum(r.paid_claims for r in first)
+    os.symlink(f"{sf_small}/staff.parquet", f"{tmp_path}/first/staff.parquet")
+    second = catalog.payment_run(spark, f"{tmp_path}/first", out_dir=f"{tmp_path}/second").collect()
+    assert [r.paid_claims for r in second] == [0] * len(second)
+    assert sorted((r.held_claims, r.held_amount) for r in second) == sorted((r.held_claims, r.held_amount) for r in first if r.held_claims)
+
+
+def test_a_retrained_model_is_used_only_if_it_is_better(spark, sf_small, tmp_path):
+    _, saved = training.fitted_model(spark, sf_small, "boosted", rounds=2)
+    rows = {r.model: r for r in retraining.retrain_from_decisions(spark, Tables(spark, sf_small).reports, saved, str(tmp_path), rounds=2).collect()}
+    better = rows["retrained"].auc > rows["saved"].auc
+    assert (rows["retrained"].in_use, rows["saved"].in_use) == (better, not better)
+    assert spark.read.parquet(f"{tmp_path}/in_use").first().path == (f"{tmp_path}/model" if better else saved)
+    tested, fitted = rows["saved"].test_claims, rows["retrained"].fitted_claims
+    assert 0 < tested <= 0.2 * (tested + fitted) and rows["saved"].fitted_claims is None
