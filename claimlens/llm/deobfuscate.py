@@ -21,13 +21,12 @@ LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 REPLACED, REPEATED, SEPARATED, ADDED = 0.7, 3.0, 0.5, 14.0
 #: Look-alikes that may also stand between letters.
 SEPARATORS = frozenset("*|")
-_BEAM = 12
 
 #: How much likelier, in natural logs, a word must be without its doubled letters to be taken for disguised.
 DOUBTED = 6.0
 
 _ONE = rf"[\w{re.escape(''.join(LOOK_ALIKES))}]"
-_SPACED = re.compile(rf"(?<!\S)[^\w\s]*({_ONE}(?:\s+{_ONE}){{3,}})[^\w\s]*(?!\S)")
+_SPACED = re.compile(rf"(?<!\S)[^\w\s]*({_ONE}(?:\s+{_ONE}){{2,}})[^\w\s]*(?!\S)")
 _EDGES = re.compile(r"^[^\w@$]+|[^\w]+$")
 _DISGUISED = re.compile(r"(\w)\1\1|[\W\d_]")
 _DOUBLED = re.compile(r"(\w)\1.*(\w)\2")
@@ -59,7 +58,7 @@ class LetterModel:
                         new[a, b] = (cost + REPEATED, path[1], letter)
                 if skip is not None and cost + skip < new.get((a, b), (np.inf,))[0]:
                     new[a, b] = (cost + skip, *path[1:])
-            paths = dict(sorted(new.items(), key=lambda item: item[1][0])[:_BEAM]) if len(new) > _BEAM else new
+            paths = new
         path = min(((p[0] - self.logs[a][b][0], p) for (a, b), p in paths.items()), key=lambda x: x[0])[1]
         letters = []
         while path[1] is not None:
@@ -89,7 +88,7 @@ class LetterModel:
 
 
 def spaced_words(text: str) -> list[str]:
-    """Runs of four or more single letters or look-alikes with white space between them, without marks around the run."""
+    """Runs of three or more single letters or look-alikes with white space between them, without marks around the run."""
     return _SPACED.findall(text)
 
 

@@ -6,7 +6,6 @@ that the blocks before and after one count as well, and says which blocks belong
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -16,18 +15,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.html_blocks import Block, text_blocks
+from claimlens.llm.html_blocks import PLACES, Block, element, names_in, text_blocks
 
-PATH, WORDS, HIDDEN = 256, 32, 16
-INPUTS = PATH + WORDS + 3
-_SPLIT = re.compile(r"[^a-z0-9]+")
+WORDS, HIDDEN = 32, 16
+INPUTS = PLACES + WORDS + 3
 
-#: Names in tags, classes and ids that mark page furniture, and those that mark the article.
-FURNITURE = frozenset(
-    "nav menu header footer aside sidebar form button label select option textarea ad ads advert advertisement sponsored promo banner "
-    "cookie cookies notice alert consent comment comments reply replies discussion share social related recommended newsletter subscribe "
-    "breadcrumb breadcrumbs pagination popup modal widget copyright toolbar login search head title".split())
-ARTICLE = frozenset("article main content post entry story".split())
 #: Places for furniture that training pages are varied with: outside the article, and inside it.
 OUTSIDE = ("header", "header/p", "header/h1", "nav/ul/li/a", "aside/p", "aside/h3", "div sidebar/p", "div sidebar/ul/li/a", "div menu/ul/li/a",
            "form/label", "form/button", "form/p", "div ad", "div advert/p", "div cookie notice/p", "div banner", "div comments/p",
@@ -35,23 +27,28 @@ OUTSIDE = ("header", "header/p", "header/h1", "nav/ul/li/a", "aside/p", "aside/h
            "div popup/p", "div notice", "div breadcrumb/a", "div promo/p")
 INSIDE = ("aside/p", "div ad", "div share/a", "div comments/p", "section comments/div comment/p", "form/label", "div related/ul/li/a", "footer/p",
           "div newsletter/p", "nav/a", "div notice/p")
+_PLAIN_WORDS = ("the a one this that and of in on with from people town river house road work day year old new small large good first came went "
+                "said made found gave took about after before under over often never more").split()
 CONTAINERS = ("article", "main", "main/article", "div content", "div post", "section entry", "div article content", "div main", "div story")
 
 
+#: Training pages have no deeper elements, and there are at least so many of them.
+DEEPEST, LEAST_PAGES = 100, 60
+
+
 @lru_cache(maxsize=20_000)
-def path_places(path: tuple[str, ...]) -> np.ndarray:
-    """Inputs that a tag path switches on: the names in it, and the innermost tag."""
-    names = {n for part in path for n in _SPLIT.split(part) if n}
-    last = path[-1].split(" ")[0] if path else ""
-    return np.array(sorted({crc32(n.encode()) % PATH for n in (*names, f"<{last}")}), dtype=int)
+def path_places(places: int, tag: str) -> np.ndarray:
+    """Inputs that the elements around a block switch on: the names in them, and the innermost tag."""
+    places |= 1 << crc32(f"<{tag}".encode()) % PLACES
+    return np.flatnonzero([places >> i & 1 for i in range(PLACES)])
 
 
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), INPUTS), np.float32)
-    for row, (path, text) in zip(out, blocks):
-        row[path_places(path)] = 1
+    for row, (inside, text) in zip(out, blocks):
+        row[path_places(inside.places, inside.tag) if inside else path_places(0, "")] = 1
         words = text.encode("utf-8", "replace").split()
-        row[PATH:PATH + WORDS] = np.bincount([crc32(w) % WORDS for w in words], minlength=WORDS) / max(1, len(words)) ** 0.5 / 4
+        row[PLACES:PLACES + WORDS] = np.bincount([crc32(w) % WORDS for w in words], minlength=WORDS) / max(1, len(words)) ** 0.5 / 4
         row[-3:] = np.log1p(len(words)) / 5, text[-1:] in ".!?", 1
     return out
 
@@ -122,19 +119,13 @@ def padded(vectors: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def marked_main(path: tuple[str, ...]) -> bool | None:
-    """Whether semantic names in a path place a block in the article; None if they say nothing."""
-    names = {n for part in path for n in _SPLIT.split(part)}
-    return False if names & FURNITURE else True if names & ARTICLE else None
-
-
 def varied(blocks: list[Block], rng: np.random.Generator) -> tuple[list[Block], list[bool]]:
     """A training page made from a marked-up one: its article in one of several containers, among furniture of many kinds.
 
     Texts come from the page itself, so that only place and markup tell the classes apart."""
-    article = [b for b in blocks if marked_main(b.path)]
+    article = [b for b in blocks if b.marked]
     container = tuple(CONTAINERS[rng.integers(len(CONTAINERS))].split("/"))
-    other = [b for b in blocks if not marked_main(b.path)] or article
+    other = [b for b in blocks if not b.marked] or article
     if rng.random() < 0.2:  # long articles, which few pages have
         article = article * int(rng.integers(2, 40))
 
@@ -142,13 +133,14 @@ def varied(blocks: list[Block], rng: np.random.Generator) -> tuple[list[Block],
         for place in rng.choice(places, rng.integers(0, most + 1)):
             for _ in range(rng.integers(1, 4)):
                 source = other if rng.random() < 0.5 else article
-                yield Block((*base, *place.split("/")), source[rng.integers(len(source))].text), False
+                yield Block(element((*base, *place.split("/"))), source[rng.integers(len(source))].text), False
 
-    rows = [(Block(("html", "head", "title"), article[0].text), False)] if rng.random() < 0.8 else []
+    rows = [(Block(element(("html", "head", "title")), article[0].text), False)] if rng.random() < 0.8 else []
     rows += furniture(OUTSIDE, ("html", "body"), 4)
     for b in article:
-        start = next(i for i, part in enumerate(b.path) if ARTICLE & set(_SPLIT.split(part)))
-        rows.append((Block(("html", "body", *container, *b.path[start + 1:]), b.text), True))
+        path = b.path
+        start = next(i for i, part in enumerate(path) if names_in(part)[2])
+        rows.append((Block(element(("html", "body", *container, *path[start + 1:])), b.text), True))
         if rng.random() < 0.05:
             rows += furniture(INSIDE, ("html", "body", *container), 1)
     rows += furniture(INSIDE, ("html", "body", *container), 1)
@@ -156,16 +148,31 @@ def varied(blocks: list[Block], rng: np.random.Generator) -> tuple[list[Block],
     return [b for b, _ in rows], [m for _, m in rows]
 
 
+def made_up_page(rng: np.random.Generator) -> str:
+    """A page with an article of simple sentences, for tables in which too few pages name theirs."""
+    def sentences(most: int) -> str:
+        return " ".join(" ".join(rng.choice(_PLAIN_WORDS, rng.integers(4, 16))).capitalize() + "." for _ in range(rng.integers(1, most + 1)))
+
+    def words() -> str:
+        return " ".join(rng.choice(_PLAIN_WORDS, rng.integers(1, 4))).title()
+
+    links = "".join(f"<li><a>{words()}</a></li>" for _ in range(rng.integers(2, 8)))
+    text = "".join(f"<p>{sentences(6)}</p>" for _ in range(rng.integers(1, 9)))
+    return f"<html><body><nav><ul>{links}</ul></nav><article><h1>{words()}</h1>{text}</article><footer><p>{sentences(1)}</p></footer></body></html>"
+
+
 def fit(pages: list[str], epochs: int = 12, batch: int = 32, most_blocks: int = 80, rate: float = 0.01, seed: int = 5) -> BlockLabeller:
-    """Learn from pages whose markup names the article; each epoch sees the pages and varied copies of them.
+    """Learn from pages whose markup names the article, and from made-up ones where there are too few; each epoch sees the
+    pages and varied copies of them.
 
     Training sequences are cut to ``most_blocks`` blocks at a random place.  Uses Adam."""
     rng, model = np.random.default_rng(seed), BlockLabeller(seed)
-    parsed = [p for p in map(text_blocks, pages) if any(marked_main(b.path) for b in p)]
+    parsed = [p for p in map(text_blocks, pages) if any(b.marked for b in p) and all(b.inside is None or b.inside.depth <= DEEPEST for b in p)]
+    parsed += [text_blocks(made_up_page(rng)) for _ in range(LEAST_PAGES - len(parsed))]
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
     step = 0
-    for _ in range(epochs if parsed else 0):
-        made = [varied(p, rng) for p in parsed] + [(p, [bool(marked_main(b.path)) for b in p]) for p in parsed]
+    for _ in range(epochs):
+        made = [varied(p, rng) for p in parsed] + [(p, [bool(b.marked) for b in p]) for p in parsed]
         for chosen in np.array_split(rng.permutation(len(made)), -(-len(made) // batch)):
             cut = []
             for blocks, truth in (made[i] for i in chosen):
@@ -207,7 +214,9 @@ def main_texts(pages: list[str | None], model: BlockLabeller, together: int = 20
 
 
 def labeller_for(pages: DataFrame, html_col: str = "html", most_pages: int = 300) -> BlockLabeller:
-    """Fit on at most ``most_pages`` different pages with an article or main element, chosen by a hash of the page."""
+    """Fit on at most ``most_pages`` different pages with an article or main element, chosen by a hash of the page.
+
+    A table may have none: the labeller then learns from made-up pages alone."""
     marked = pages.select(F.col(html_col).alias("html")).where(F.col(html_col).rlike("(?i)<(article|main)[ >]"))
     hashed = marked.withColumn("_hash", F.xxhash64("html"))
     chosen = hashed.select("_hash").distinct().orderBy("_hash").limit(most_pages)
@@ -216,7 +225,9 @@ def labeller_for(pages: DataFrame, html_col: str = "html", most_pages: int = 300
 
 
 def main_text(html: Column, model: BlockLabeller) -> Column:
-    """The main text of a page; empty for a null or empty page and for one without an article block."""
+    """The main text of a page; empty for a null or empty page and for one without an article block.
+
+    Each page is judged by itself, so repeated rows get equal texts and no other column matters."""
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages in batches:

@@ -89,7 +89,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     lengths don't meet, and an empty table gives no rows.  Every ``block_bytes`` of queries cost one more pass over the table."""
     rows = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    queries = rows.where("is_query").dropDuplicates(["id"])
+    queries = saved(rows.where("is_query").dropDuplicates(["id"]))
     found = None
     for dims, count in sorted(map(tuple, queries.groupBy(F.size("vector")).count().collect())):
         blocks = -(-count * dims * 8 // block_bytes)

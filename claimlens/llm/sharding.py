@@ -46,9 +46,10 @@ def _probes(low: int, high: int) -> set[int]:
     return inside or {k for k in keys if low < k < high}
 
 
-def find_boundaries(keyed: DataFrame, parts: int, total: int, rows: int, slack: float) -> list[Boundary]:
+def find_boundaries(keyed: DataFrame, parts: int, total: int, rows: int, slack: float, whole: float = 0) -> list[Boundary]:
     """The ``parts - 1`` boundaries that cut ``total`` bytes evenly, each at most ``slack`` bytes off
-    or, where one key holds more than that, at the nearer side of it.  ``keyed`` has ``_key`` and ``_size``."""
+    or, where one key or a group of at most ``whole`` bytes holds more than that, at the nearer side of it.
+    ``keyed`` has ``_key`` and ``_size``."""
     targets = [total * i / parts for i in range(1, parts)]
     low = [Boundary(_LOWEST, 0, 0)] * len(targets)
     high = [Boundary(_HIGHEST, total, rows)] * len(targets)
@@ -56,6 +57,16 @@ def find_boundaries(keyed: DataFrame, parts: int, total: int, rows: int, slack:
     def nearer(i: int) -> Boundary:
         return min(low[i], high[i], key=lambda b: abs(b.size - targets[i]))
 
+    split: set[int] = set()  # groups that are too large to stay whole
+
+    def stays_whole(i: int) -> bool:
+        group = low[i].key >> ID_BITS
+        if group != (high[i].key - 1) >> ID_BITS:
+            return False
+        if high[i].size - low[i].size > whole:
+            split.add(group)
+        return group not in split
+
     open_ = [i for i in range(len(targets)) if total]
     while open_:
         probes = sorted(set().union(*(_probes(a, b) for a, b in {(low[i].key, high[i].key) for i in open_})))
@@ -70,24 +81,25 @@ def find_boundaries(keyed: DataFrame, parts: int, total: int, rows: int, slack:
         for i in open_:
             low[i] = max((b for b in [low[i], *known] if b.size <= targets[i]), key=lambda b: b.key)
             high[i] = min((b for b in [high[i], *known] if b.size > targets[i]), key=lambda b: b.key)
-        open_ = [i for i in open_ if abs(nearer(i).size - targets[i]) > slack and high[i].key - low[i].key > 1]
+        open_ = [i for i in open_ if abs(nearer(i).size - targets[i]) > slack and high[i].key - low[i].key > 1
+                 and not stays_whole(i)]
     return [nearer(i) for i in range(len(targets))]
 
 
 def shard_by_bytes(docs: DataFrame, size: Column, group: Column, row_id: Column, shards: int = 16,
-                   tolerance: float = 0.002, part_bytes: int = 64 << 20) -> DataFrame:
+                   tolerance: float = 0.002, group_tolerance: float = 0.02, part_bytes: int = 64 << 20) -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (its row's place in the shard, from 0 without gaps).
 
     Every shard's sum of ``size`` (at least 1 for each row) is within ``tolerance`` of an equal share, or within
-    one row or one set of rows with equal ids where these are larger.  Rows of an equal ``group`` share a shard
-    unless the group is larger than the tolerance.  Shards are sorted in parts of about ``part_bytes``, so
+    one row or one set of rows with equal ids where these are larger.  Rows of an equal ``group`` share a shard if the
+    group is at most ``group_tolerance`` of a shard, by which shards may then differ; larger groups are split.  Shards are sorted in parts of about ``part_bytes``, so
     no task holds a whole large shard.  Null groups and ids count as values of their own;
     an empty table gives no rows; repeated rows get a slot each."""
     keyed = docs.withColumns({"_size": size, "_key": sort_key(group, row_id)})
     narrow = saved(keyed.select("_key", "_size"))
     total, rows = narrow.agg(F.coalesce(F.sum("_size"), F.lit(0)), F.count("*")).first()
     per_shard = max(1, min(round(total / shards / part_bytes), MOST_PARTS // shards))
-    cuts = find_boundaries(narrow, shards * per_shard, total, rows, tolerance * total / shards / 2)
+    cuts = find_boundaries(narrow, shards * per_shard, total, rows, tolerance * total / shards / 2, group_tolerance * total / shards)
     part = count_at_or_below([b.key for b in cuts], F.col("_key"))
     before = [0, *(b.rows for b in cuts)]
     first_slot = [n - before[i - i % per_shard] for i, n in enumerate(before)]

@@ -84,12 +84,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``doc_id``, ``fingerprint`` (signed long) and ``component_id``, the smallest id linked with it directly or over others.
 
     Null and empty texts have fingerprint 0 and link like any other.  Repeated rows come back as often as they
-    are given; rows without an id keep a null ``component_id`` unless a linked row has one; an empty table gives no rows."""
+    are given; rows without an id link like any other, and ``component_id`` is null only where no linked row has one; an empty table gives no rows."""
     prints = saved(fingerprints(docs, id_col, text_col, words))
-    # Equal fingerprints are one node, named by their smallest id.
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    groups = connected_components(close_pairs(distinct.where("node is not null"), most_bits))
-    named = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    # Equal fingerprints are one node; links run over documents without an id too.
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    links = connected_components(close_pairs(distinct.select("fingerprint", F.col("fingerprint").alias("node")), most_bits))
+    grouped = distinct.join(links, distinct.fingerprint == links.node, "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    named = grouped.join(grouped.groupBy("group").agg(F.min("first").alias("component_id")), "group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

@@ -55,9 +55,12 @@ def sequence_counts(words: DataFrame) -> DataFrame:
     by_word = words.select("toxic", F.explode("words").alias("word")).groupBy(F.concat(F.lit("<"), "word", F.lit(">")).alias("word")).agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
 
+    # From single characters, since finding a place inside a string takes time in its length.
+    by_word = by_word.withColumn("chars", F.regexp_extract_all("word", F.lit("(?s)."), F.lit(0)))
+
     def parts(n: int) -> Column:
-        cut = F.transform(F.sequence(F.lit(1), F.length("word") - n + 1), lambda i: F.substring("word", i, n))
-        return F.when(F.length("word") > n, cut).otherwise(F.array().cast("array<string>"))
+        cut = F.transform(F.sequence(F.lit(0), F.size("chars") - n), lambda i: F.concat(*[F.get("chars", i + k) for k in range(n)]))
+        return F.when(F.size("chars") > n, cut).otherwise(F.array().cast("array<string>"))
 
     found = F.array_distinct(F.concat(F.array("word"), *map(parts, LENGTHS)))
     return by_word.select("toxic", "clean", F.explode(found).alias("sequence")).groupBy("sequence").agg(
@@ -163,7 +166,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int = 30
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """The score of a text from 0 to 1; null and empty texts have the score of a text without evidence."""
+    """The score of a text from 0 to 1; null and empty texts have the score of a text without evidence.
+
+    Each text is judged by itself, so repeated rows get equal scores and no other column matters."""
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

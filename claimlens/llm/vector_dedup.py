@@ -79,37 +79,45 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def _place(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``distinct`` with codes, nearest pivot (``cell``) and ``distance`` from it; and the pivots, which are vectors of the table
-    chosen by a hash."""
-    pivots = {}
-    for dims, count in map(tuple, distinct.groupBy("dims").count().collect()):
-        chosen = distinct.where(F.col("dims") == dims).orderBy(F.xxhash64("node"), "node")
-        pivots[dims] = _unit(chosen.limit(min(MOST_PIVOTS, -(-count // ROWS_PER_PIVOT))).select("vector").toPandas()["vector"])
+    """``distinct`` with codes, the nearest pivot of its group (``cell``) and the ``distance`` from it; and the pivots, which are
+    vectors of the group chosen by a hash.  Groups too small to have one are a single cell."""
+    group = ["group", "dims"]
+    large = distinct.groupBy(*group).agg(F.count("*").alias("n")).where(F.col("n") > ROWS_PER_PIVOT).drop("n")
+    order = F.xxhash64("node")
+    chosen = distinct.where(F.pmod(order, F.lit(ROWS_PER_PIVOT)) == 0).join(large, group).orderBy(order, "node").limit(MOST_PIVOTS)
+    pivots = {key: _unit(own["vector"]) for key, own in chosen.select(*group, "vector").toPandas().groupby(group)}
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for dims, own in batch.groupby("dims"):
                 unit = _unit(own["vector"])
                 signs, factor = encode(unit)
-                cell = (unit @ pivots[dims].T).argmax(axis=1)
-                distance = np.linalg.norm(unit - pivots[dims][cell], axis=1)
+                cell, distance = np.zeros(len(own), int), np.zeros(len(own))
+                for name in own["group"].unique():
+                    if (name, dims) in pivots:
+                        rows, near = (own["group"] == name).to_numpy(), pivots[name, dims]
+                        cell[rows] = (unit[rows] @ near.T).argmax(axis=1)
+                        distance[rows] = np.linalg.norm(unit[rows] - near[cell[rows]], axis=1)
                 yield own.assign(signs=[s.tobytes() for s in np.packbits(signs, axis=1)], factor=factor, cell=cell, distance=distance)
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in distinct.schema)
     placed = distinct.mapInPandas(place, f"{columns}, signs binary, factor double, cell int, distance double")
-    listed = [(dims, cell, row.tolist()) for dims, rows in pivots.items() for cell, row in enumerate(rows)]
-    return placed, distinct.sparkSession.createDataFrame(listed, "dims int, cell int, pivot array<double>")
+    listed = pd.DataFrame([(name, dims, cell, row.tolist()) for (name, dims), rows in pivots.items() for cell, row in enumerate(rows)],
+                          columns=["group", "dims", "cell", "pivot"])
+    kind = distinct.schema["group"].dataType.simpleString()
+    return placed, distinct.sparkSession.createDataFrame(listed, f"group {kind}, dims int, cell int, pivot array<double>")
 
 
 def _block_pairs(cells: DataFrame, pivots: DataFrame, least: float) -> DataFrame:
     """Pairs of blocks of one group that can share a link: by the triangle inequality, their pivots are no farther apart
     than both radii and the distance at which vectors still link."""
     key = ["group", "dims"]
-    cells = cells.join(pivots, ["dims", "cell"])
+    cells = cells.join(pivots, [*key, "cell"], "left")
     a, b = (cells.select(*key, *[F.col(c).alias(f"{c}_{side}") for c in ("cell", "radius", "parts", "pivot")]) for side in "ab")
     apart = F.sqrt(F.aggregate(F.zip_with("pivot_a", "pivot_b", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
     reach = float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-6
-    near = a.join(b, key).where((F.col("cell_a") <= F.col("cell_b")) & (apart <= F.col("radius_a") + F.col("radius_b") + reach))
+    near = a.join(b, key).where(
+        (F.col("cell_a") == F.col("cell_b")) | (F.col("cell_a") < F.col("cell_b")) & (apart <= F.col("radius_a") + F.col("radius_b") + reach))
     parts = near.withColumn("part_a", F.explode(F.sequence(F.lit(0), F.col("parts_a") - 1))).withColumn(
         "part_b", F.explode(F.sequence(F.lit(0), F.col("parts_b") - 1)))
     return parts.where("cell_a < cell_b or part_a <= part_b").select(*key, "cell_a", "part_a", "cell_b", "part_b")

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from claimlens.llm import simhash
 from claimlens.llm.support import saved
@@ -43,3 +45,21 @@ def test_documents_stay_if_none_has_a_language_label(spark):
 def test_the_whole_pipeline(spark, sf_small):
     rows = corpus_pipeline.run(spark, sf_small).collect()
     assert rows and all(len(r.tokens) == 4 * r.length <= 8192 for r in rows)
+
+
+def test_wrong_languages_are_corrected(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
+    wrong = F.col("doc_id") % 20 == 0  # labels made wrong for the test
+    labelled = docs.withColumn("lang", F.when(wrong, F.when(F.col("lang") == "en", "fr").otherwise("en")).otherwise(F.col("lang")))
+    true = {r.doc_id: r.lang for r in docs.collect()}
+    kept = corpus_pipeline.keep_languages(spark, labelled, sf_mid).collect()
+    assert len(kept) == len(true)
+    planted = [r.lang == true[r.doc_id] for r in kept if r.doc_id % 20 == 0]
+    assert sum(planted) >= 0.9 * len(planted)
+    assert sum(r.lang != true[r.doc_id] for r in kept if r.doc_id % 20) <= 0.005 * len(true)
+
+
+def test_an_empty_table(spark, sf_small, tmp_path):
+    spark.read.parquet(f"{sf_small}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{sf_small}/labels.parquet").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

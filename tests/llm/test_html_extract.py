@@ -1,10 +1,13 @@
+import time
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from claimlens.llm import html_extract, jobs
 from claimlens.llm.html_blocks import text_blocks
-from claimlens.llm.html_extract import INPUTS, BlockLabeller, fit, main_text, main_texts, marked_main, padded
+from claimlens.llm.html_extract import INPUTS, BlockLabeller, fit, main_text, main_texts, padded
 
 
 def page(i, container="article"):
@@ -23,7 +26,8 @@ def model():
     (None, []), ("", []), ("plain", ["plain"]), ("<p>a&nbsp; b\n c<br>d</p>e", ["a b c d", "e"]), ("<p>one<p>two<ul><li>x<li>y</ul>", ["one", "two", "x", "y"]),
     ("<!-- <p>no</p> --><style>p{}</style><a title='>'>in</a>line &lt;b&gt;", ["inline <b>"]), ("<script>never closed <p>x", []), ("a < b </unknown> c", ["a < b c"]),
     ('<p>one</p><svg class="i"/><p>two</p>', ["one", "two"]), ("<p>one</p><svg-icon name=i></svg-icon><p>two</p>", ["one", "two"]),
-    ("<p>one<svg/>two<svg title='a>b' /> three<svg><text>no</text></svg></p><p>four", ["onetwo three", "four"])])
+    ("<p>one<svg/>two<svg title='a>b' /> three<svg><text>no</text></svg></p><p>four", ["onetwo three", "four"]),
+    ("<p title=it's>one</p><p>don't stop</p><p>two</p>", ["one", "don't stop", "two"]), ("<p 'a b'>one<p a = 'x>y' b>two", ["one", "two"])])
 def test_blocks(html, texts):
     assert [b.text for b in text_blocks(html)] == texts
 
@@ -61,6 +65,43 @@ def test_articles_are_found_without_furniture(model):
             assert text == f"Title {i}\n\n{words.strip()}\n\nMore & more {words.strip()}"
 
 
+def test_deep_pages_take_linear_time_and_memory(model):
+    html = "".join(f"<div class=c{i}>word {i}." for i in range(50_000)) + "</b>" * 50_000
+    tracemalloc.start()
+    began = time.time()
+    assert len(text_blocks(html)) == 50_000
+    assert time.time() - began < 30 and tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
+def test_tables_without_marked_articles_lose_their_furniture_too(spark):
+    pages = [page(i, 'div class="content"') for i in range(3)]
+    labeller = html_extract.labeller_for(spark.createDataFrame([(p,) for p in pages], "html string"))
+    for text in main_texts(pages, labeller):
+        assert "Sentence number" in text and "Home" not in text and "us" not in text.split()
+
+
+def test_probabilities_equal_those_of_a_plain_lstm(model):
+    def step(way, x, h, c):
+        n = len(h)
+        gates = x @ model.weights[f"{way}_in"] + h @ model.weights[f"{way}_own"]
+        i, f, o, g = gates[:n], gates[n:2 * n] + 1, gates[2 * n:3 * n], gates[3 * n:]
+        c = c / (1 + np.exp(-f)) + np.tanh(g) / (1 + np.exp(-i))
+        return np.tanh(c) / (1 + np.exp(-o)), c
+
+    vectors = [html_extract.block_vectors(text_blocks(page(i))) for i in (3, 4)]
+    got = model.probabilities(*padded(vectors))
+    for row, x in zip(got, vectors):
+        states = {}
+        for way, order in (("forward", range(len(x))), ("back", reversed(range(len(x))))):
+            h = c = np.zeros(html_extract.HIDDEN)
+            for t in order:
+                h, c = step(way, x[t], h, c)
+                states[way, t] = h
+        out = [np.concatenate([states["forward", t], states["back", t]]) @ model.weights["out"][:-1] + model.weights["out"][-1] for t in range(len(x))]
+        assert np.allclose(row[:len(x)], 1 / (1 + np.exp(-np.array(out))), atol=1e-5)
+
+
 def test_copies_of_a_page_are_learned_from_once(spark, monkeypatch):
     monkeypatch.setattr(html_extract, "fit", sorted)
     pages = spark.createDataFrame([(page(i % 5 if i < 10 else 0),) for i in range(200)], "html string")
@@ -79,5 +120,5 @@ def test_the_job_agrees_with_marked_up_articles(spark, sf_small):
     rows = jobs.page_texts(spark, sf_small).collect()
     assert len(rows) == len(pages)
     for r in rows:
-        assert r.text == "\n\n".join(b.text for b in text_blocks(pages[r.page_id].html) if marked_main(b.path))
+        assert r.text == "\n\n".join(b.text for b in text_blocks(pages[r.page_id].html) if b.marked)
         assert (r.url, r.n_chars) == (pages[r.page_id].url, len(r.text))

@@ -26,7 +26,13 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, part_bytes):
     rows, sizes = sharded(docs, shards=4, tolerance=0.02, part_bytes=part_bytes)
     assert sorted(r.doc_id for r in rows) == list(range(2000))
     share = sum(sizes.values()) / 4
-    assert all(abs(s - share) <= 0.02 * share + 700 for s in sizes.values())
+    assert all(abs(s - share) <= 0.04 * share + 100 for s in sizes.values())
+    shards, total = {}, {}
+    for r in rows:
+        shards.setdefault(r.text, set()).add(r.shard)
+        total[r.text] = total.get(r.text, 0) + len(r.text) + 1
+    small = [t for t in total if total[t] <= 0.02 * share]
+    assert len(small) > 600 and all(len(shards[t]) == 1 for t in small)
 
 
 def test_a_group_larger_than_a_shard_is_split(spark):

@@ -79,3 +79,19 @@ def test_odd_rows(spark):
     rows = near_duplicates(docs).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in rows) == [(0, 8), (3, 3), (5, 3), (5, 3), (7, 3), (8, 8), (9, 9)]
     assert near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_links_run_over_documents_without_an_id(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcdefgh", k=4)) for _ in range(400)]
+    rows = [(None if rng.random() < 0.4 else i, t) for i, t in enumerate(texts)]
+    prints = [fingerprint(t) for _, t in rows]
+    groups = components_by_hand(range(len(rows)), [(a, b) for a in range(len(rows)) for b in range(a + 1, len(rows))
+                                                   if (prints[a] ^ prints[b]).bit_count() <= 3])
+    smallest = {}
+    for i, (doc_id, _) in enumerate(rows):
+        if doc_id is not None:
+            smallest[groups[i]] = min(doc_id, smallest.get(groups[i], doc_id))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or -1, r.component_id or -1) for r in got) == sorted(
+        (rows[i][0] or -1, smallest.get(groups[i]) or -1) for i in range(len(rows)))

@@ -1,10 +1,11 @@
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.llm import jobs, toxicity
-from claimlens.llm.deobfuscate import LetterModel, spaced_words
+from claimlens.llm import jobs, letters as letters_module, toxicity
+from claimlens.llm.deobfuscate import ADDED, LOOK_ALIKES, REPEATED, REPLACED, SEPARATED, SEPARATORS, LetterModel, spaced_words
 from claimlens.llm.letters import count_trigrams, symbol, trigrams
 
 CALM = "the garden was quiet and many people walked under old trees while birds sang their songs about rain".split()
@@ -24,6 +25,47 @@ def test_restored_words(letters, token, word):
     assert (letters.decode(token) if " " in token else letters.restore(token)) == word
 
 
+def every_path(model, token):
+    """The word of the cheapest way through a token's lattice, found by trying all ways."""
+    best = (float("inf"), "")
+
+    def walk(i, cost, word):
+        nonlocal best
+        if i == len(token):
+            symbols = [0, 0, *map(symbol, word), 0]
+            total = cost - sum(model.logs[a][b][c] for a, b, c in zip(symbols, symbols[1:], symbols[2:]))
+            best = min(best, (total, word))
+            return
+        char = token[i]
+        for letter in char if char.isalpha() else LOOK_ALIKES.get(char, ""):
+            price = 0.0 if char.isalpha() else REPLACED
+            walk(i + 1, cost + price, word + letter)
+            if word[-1:] == letter:
+                walk(i + 1, cost + REPEATED, word)
+        if not char.isalpha():
+            walk(i + 1, cost + (ADDED if char in LOOK_ALIKES and char not in SEPARATORS else SEPARATED), word)
+
+    walk(0, 0.0, "")
+    return best[1]
+
+
+def test_decoding_finds_the_cheapest_of_all_paths(letters):
+    rng = random.Random(4)
+    for _ in range(300):
+        token = "".join(rng.choice([c, c, rng.choice("013456!*$|."), c + c]) for c in rng.choice(RUDE + CALM))[:8]
+        assert letters.decode(token) == every_path(letters, token), token
+
+
+def test_one_very_long_word_takes_seconds(spark):
+    rng = random.Random(2)
+    blob = "".join(rng.choices("abcdefghij", k=300_000))
+    rows = made_up_documents(60) + [(1000, blob, 1), (1002, blob[::-1], 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    began = time.time()
+    toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"), toxicity.letter_counts(docs))
+    assert time.time() - began < 60
+
+
 def test_spaced_words():
     assert spaced_words("you i d i o t there, a b") == ["i d i o t"]
 
@@ -51,6 +93,14 @@ def test_trigrams_cover_the_whole_text():
         assert trigrams(text).tolist() == plain(text)
 
 
+def test_slices_of_a_text_leave_no_boundary(monkeypatch):
+    text = "Some words,  and  others ... here "
+    whole = trigrams(text), trigrams(text, letters_module.ALL_LETTERS)
+    for size in (1, 2, 5):
+        monkeypatch.setattr(letters_module, "_SLICE", size)
+        assert (trigrams(text) == whole[0]).all() and (trigrams(text, letters_module.ALL_LETTERS) == whole[1]).all()
+
+
 def made_up_documents(n, seed=1):
     """Labelled texts made up for the test: those with a rude word are toxic."""
     rng, rows = random.Random(seed), []

@@ -79,6 +79,17 @@ def test_links_match_all_comparisons(spark, monkeypatch, small_blocks):
     assert 0.1 < (component == np.arange(400)).mean() < 0.9
 
 
+def test_small_groups_are_compared_within_themselves_only(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "ROWS_PER_PIVOT", 64)
+    compared = []
+    pairs = vector_dedup._block_pairs
+    monkeypatch.setattr(vector_dedup, "_block_pairs", lambda *args: compared.append(pairs(*args)) or compared[-1])
+    rng = np.random.default_rng(1)
+    rows = [(i, v.tolist(), i % 50) for i, v in enumerate(rng.normal(size=(2000, 16)))]
+    near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert compared[0].count() == 50
+
+
 def test_the_job_covers_every_vector(spark, sf_small):
     rows = jobs.similar_vectors(spark, sf_small).collect()
     assert len(rows) == spark.read.parquet(f"{sf_small}/embeddings.parquet").count()
