@@ -21,17 +21,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
 
 
+#: A label gives way to another language whose profile is nearer by this cosine.
+SURE_LEAD = 0.3
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language, and correct the language of the others where it is missing.
+    """Drop documents without a language, and set the language of the others where it is missing or plainly wrong.
 
     If no document is labelled there are no languages to tell apart: only documents without a letter are dropped."""
     prepare(spark)
     prototypes = language.language_prototypes(docs)
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(F.col("text"), prototypes)["lang"]
-    known = docs.withColumn("_lang", found).where(F.col("_lang") != language.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns)
+    known = docs.withColumn("_found", language.identify(F.col("text"), prototypes)).where(F.col("_found.lang") != language.UNKNOWN)
+    correct = F.when(F.col("lang").isNull() | (F.col("_found.lead") >= SURE_LEAD), F.col("_found.lang")).otherwise(F.col("lang"))
+    return known.withColumn("lang", correct).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
