@@ -8,8 +8,11 @@ the path that is likeliest under a letter-trigram language model and the costs o
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import cache
 
+import ahocorasick
 import numpy as np
 
 from claimlens.llm.letters import SYMBOLS, symbol
@@ -92,6 +95,45 @@ def spaced_words(text: str) -> list[str]:
     return _SPACED.findall(text)
 
 
+#: For a first search: capitals as small letters, ASCII look-alikes as a letter, and letters that share a look-alike as one.
+_FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" b"lLgG" b"0123456789@$!|+(", b"abcdefghijklmnopqrstuvwxyz" b"iibb" b"oizeasbtbbasiitc")
+_SPACE = b" \t\n\v\f\r"
+
+
+def _squeezed(text: str) -> str:
+    """A text without white space, folded for the first search; each of its bytes is a character."""
+    return text.encode("utf-8", "replace").replace("\u00a0".encode(), b"").translate(_FOLDED, _SPACE).decode("latin-1")
+
+
+class PiecedWords:
+    """Finds given words that were written in pieces, such as "stu pid", look-alikes included.
+
+    Pieces that are all ordinary words stay apart: "worth less" isn't "worthless"."""
+
+    def __init__(self, words: Iterable[str], ordinary: Iterable[str]):
+        self.ordinary, self.search, patterns = frozenset(ordinary), ahocorasick.Automaton(), defaultdict(list)
+        for word in words:
+            letters = ("".join([c, *(sign for sign, meant in LOOK_ALIKES.items() if c in meant)]) for c in word)
+            pattern = r"\s*".join(f"[{re.escape(each)}]" for each in letters)
+            patterns[_squeezed(word)].append(rf"(?<!\w){pattern}(?!\w)")
+        for key, found in patterns.items():
+            self.search.add_word(key, tuple(found))
+        self.search.make_automaton()
+
+    def find(self, text: str) -> set[str]:
+        """The words found, as written but for the white space; runs of single letters are left to ``spaced_words``."""
+        if not len(self.search):
+            return set()
+        found, lower = set(), ""
+        for pattern in {p for _, patterns in self.search.iter(_squeezed(text)) for p in patterns}:
+            lower = lower or text.lower()
+            for match in re.finditer(pattern, lower):
+                pieces = match[0].split()
+                if 1 < len(pieces) < len("".join(pieces)) and not self.ordinary.issuperset(pieces):
+                    found.add("".join(pieces))
+        return found
+
+
 @cache
 def model_from(counts: bytes) -> LetterModel:
     """One model for all tasks that a Python worker runs."""

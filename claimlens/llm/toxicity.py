@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.deobfuscate import model_from, spaced_words
+from claimlens.llm.deobfuscate import PiecedWords, model_from, spaced_words
 from claimlens.llm.letters import GRAMS, count_trigrams
 from claimlens.llm.support import saved
 
@@ -27,6 +27,8 @@ from claimlens.llm.support import saved
 LENGTHS = (4, 5, 6, 7)
 #: A sequence counts as evidence from this many toxic texts on, and from this log-ratio of its rates on.
 LEAST_TEXTS, LEAST_WEIGHT = 5, 2.5
+#: Words of so many letters are also found in pieces.  A piece is an ordinary word from so many clean texts on.
+LEAST_LETTERS, LEAST_CLEAN = 4, 2
 
 
 def letter_counts(docs: DataFrame, text_col: str = "text") -> bytes:
@@ -48,13 +50,16 @@ def marked(word: str) -> str:
     return f"<{word}>"
 
 
-def sequence_counts(words: DataFrame) -> DataFrame:
-    """In how many toxic and clean texts the words with each letter sequence are.  ``words`` has a text's ``toxic`` label and distinct ``words``.
-
-    The whole word counts as a sequence too.  Counts of a sequence's words add up, so a text with several counts more than once."""
-    by_word = words.select("toxic", F.explode("words").alias("word")).groupBy(F.concat(F.lit("<"), "word", F.lit(">")).alias("word")).agg(
+def word_counts(words: DataFrame) -> DataFrame:
+    """In how many toxic and clean texts each ``word`` is, its ends marked.  ``words`` has a text's ``toxic`` label and distinct ``words``."""
+    return words.select("toxic", F.explode("words").alias("word")).groupBy(F.concat(F.lit("<"), "word", F.lit(">")).alias("word")).agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
 
+
+def sequence_counts(by_word: DataFrame) -> DataFrame:
+    """In how many toxic and clean texts the words with each letter sequence are, from the counts of words.
+
+    The whole word counts as a sequence too.  Counts of a sequence's words add up, so a text with several counts more than once."""
     # From single characters, since finding a place inside a string takes time in its length.
     by_word = by_word.withColumn("chars", F.regexp_extract_all("word", F.lit("(?s)."), F.lit(0)))
 
@@ -71,6 +76,8 @@ def sequence_counts(words: DataFrame) -> DataFrame:
 class ToxicityModel:
     letters: bytes
     weights: dict[str, float]
+    #: Words of clean texts that may also be pieces of a weighted word.
+    ordinary: frozenset[str] = frozenset()
     #: Intercept, strongest evidence, and the logs of the numbers of distinct tokens with evidence and of all;
     #: but for the intercept they count only in texts with evidence.
     coefficients: np.ndarray = field(default_factory=lambda: np.zeros(4))
@@ -78,7 +85,7 @@ class ToxicityModel:
     known: dict[str, float] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("search", "restore")} | {"known": {}}
+        return {k: v for k, v in self.__dict__.items() if k not in ("search", "restore", "pieced")} | {"known": {}}
 
     @cached_property
     def search(self) -> ahocorasick.Automaton:
@@ -93,13 +100,17 @@ class ToxicityModel:
     def restore(self) -> Callable[[str], str]:
         return model_from(self.letters).restore
 
+    @cached_property
+    def pieced(self) -> PiecedWords:
+        return PiecedWords(whole_words(self.weights), self.ordinary)
+
     def weight(self, token: str) -> float:
         """The evidence in one token, 0 if none."""
         word = self.restore(token)
         return max((weight for _, weight in self.search.iter(marked(word))), default=0.0) if word and self.weights else 0.0
 
     def evidence(self, text: str | None) -> tuple[float, ...]:
-        tokens = distinct_tokens(text)
+        tokens = distinct_tokens(text) | self.pieced.find(text or "")
         if len(self.known) > self.most:  # frequent tokens are met early and stay
             self.known = dict(islice(self.known.items(), self.most // 2))
         for token in tokens.difference(self.known):
@@ -112,6 +123,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-logits.clip(-30, 30)))
 
 
+def whole_words(sequences: Iterable[str]) -> list[str]:
+    """The sequences that are words with both ends, long enough to be looked for in pieces."""
+    return [s[1:-1] for s in sequences if s[0] == "<" and s[-1] == ">" and len(s) >= LEAST_LETTERS + 2]
+
+
 def distinct_tokens(text: str | None) -> set[str]:
     return {*(text or "").split(), *spaced_words(text or "")}
 
@@ -140,10 +156,15 @@ def fit(docs: DataFrame, labels: DataFrame, letters: bytes, most_of_a_label: int
     first = sample.where("half = 0")
     texts = {r.toxic: r["count"] for r in first.groupBy("toxic").count().collect()}
     words = first.select("text", "toxic").mapInPandas(restored, "toxic int, words array<string>")
-    counted = sequence_counts(words).where(F.col("toxic") >= LEAST_TEXTS).withColumn(
+    by_word = saved(word_counts(words))
+    counted = sequence_counts(by_word).where(F.col("toxic") >= LEAST_TEXTS).withColumn(
         "weight", F.log((F.col("toxic") + 0.5) / texts.get(1, 1)) - F.log((F.col("clean") + 0.5) / texts.get(0, 1)))
     kept = counted.where(F.col("weight") >= LEAST_WEIGHT).select("sequence", "weight")
-    model = ToxicityModel(letters, {r.sequence: r.weight for r in kept.collect()} if len(texts) == 2 else {})
+    weights = {r.sequence: r.weight for r in kept.collect()} if len(texts) == 2 else {}
+    word = F.expr("substring(word, 2, length(word) - 2)")
+    pieces = by_word.where(F.col("clean") >= LEAST_CLEAN).select(word.alias("word")).where(
+        F.lit(" ".join(whole_words(weights))).contains(F.col("word")))
+    model = ToxicityModel(letters, weights, frozenset(r.word for r in pieces.collect()))
 
     def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.llm import jobs, letters as letters_module, toxicity
-from claimlens.llm.deobfuscate import ADDED, LOOK_ALIKES, REPEATED, REPLACED, SEPARATED, SEPARATORS, LetterModel, spaced_words
+from claimlens.llm.deobfuscate import ADDED, LOOK_ALIKES, REPEATED, REPLACED, SEPARATED, SEPARATORS, LetterModel, PiecedWords, spaced_words
 from claimlens.llm.letters import count_trigrams, symbol, trigrams
 
 CALM = "the garden was quiet and many people walked under old trees while birds sang their songs about rain".split()
@@ -78,6 +78,19 @@ def test_spaced_words_are_restored(letters, text, word):
     assert [letters.restore(found) for found in spaced_words(text)] == [word]
 
 
+# Deliberately disguised words, made up for the test.
+@pytest.mark.parametrize("text, found", [
+    ("you stu pid man", {"stupid"}), ("St  up\tid!", {"stupid"}), ("(stu\u00a0p1d)", {"stup1d"}), ("$tu pid, s tupid", {"$tupid", "stupid"}),
+    ("worth less", set()), ("wort hless", {"worthless"}), ("stupid", set()), ("s t u p i d", set()), ("stu pidgin", set()), ("rest up idle", set()),
+    ("", set()), ("l0 ser", {"l0ser"}), ("lo ser", set())])
+def test_words_in_pieces(text, found):
+    assert PiecedWords(["stupid", "worthless", "loser"], {"worth", "less", "lo", "ser"}).find(text) == found
+
+
+def test_no_words_to_find():
+    assert PiecedWords([], []).find("stu pid") == set()
+
+
 def test_ordinary_doubled_letters_stay():
     model = LetterModel(count_trigrams(["the committee will address coffee success " + " ".join(CALM)] * 50))
     assert [model.restore(w) for w in ("committee", "address", "success")] == ["committee", "address", "success"]
@@ -120,6 +133,15 @@ def test_unseen_texts_are_told_apart(spark):
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in scored) >= 0.97 * len(scored)
 
 
+def test_pieced_words_are_evidence_unless_ordinary(spark):
+    rows = made_up_documents(300) + [(1000 + i, "a stu dent and a pid controller", 0) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"), toxicity.letter_counts(docs))
+    # Deliberately disguised words, made up for the test.
+    scores = model.score(["the birds sang stup id songs", "the birds sang id iot songs", "the birds sang stu pid songs", "the birds sang songs"])
+    assert scores[0] >= 0.5 and scores[1] >= 0.5 and scores[2] < 0.5 and scores[3] < 0.5
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (2, ""), (3, "x" * 200_000), (None, "word")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (2, 0), (2, 0), (None, 1), (9, 1)], "doc_id long, toxic int")
