@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.support import count_at_or_below, saved
+from claimlens.llm.support import count_at_or_below, saved, spare_names
 
 ID_BITS = 24
 _LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
@@ -94,19 +94,20 @@ def shard_by_bytes(docs: DataFrame, size: Column, group: Column, row_id: Column,
     one row or one set of rows with equal ids where these are larger.  Rows of an equal ``group`` share a shard if the
     group is at most ``group_tolerance`` of a shard, by which shards may then differ; larger groups are split.  Shards are sorted in parts of about ``part_bytes``, so
     no task holds a whole large shard.  Null groups and ids count as values of their own;
-    an empty table gives no rows; repeated rows get a slot each."""
-    keyed = docs.withColumns({"_size": size, "_key": sort_key(group, row_id)})
-    narrow = saved(keyed.select("_key", "_size"))
+    an empty table gives no rows; repeated rows get a slot each.  Columns named ``shard`` and ``slot`` are replaced."""
+    size_, key, part_, id_ = helpers = spare_names(docs, "_size", "_key", "_part", "_row_id")
+    keyed = docs.withColumns({size_: size, key: sort_key(group, row_id), id_: row_id})
+    narrow = saved(keyed.select(F.col(key).alias("_key"), F.col(size_).alias("_size")))
     total, rows = narrow.agg(F.coalesce(F.sum("_size"), F.lit(0)), F.count("*")).first()
     per_shard = max(1, min(round(total / shards / part_bytes), MOST_PARTS // shards))
     cuts = find_boundaries(narrow, shards * per_shard, total, rows, tolerance * total / shards / 2, group_tolerance * total / shards)
-    part = count_at_or_below([b.key for b in cuts], F.col("_key"))
+    part = count_at_or_below([b.key for b in cuts], F.col(key))
     before = [0, *(b.rows for b in cuts)]
     first_slot = [n - before[i - i % per_shard] for i, n in enumerate(before)]
-    order = Window.partitionBy("_part").orderBy("_key", "_row_id", "_size")
+    order = Window.partitionBy(part_).orderBy(key, id_, size_)
     return (
-        keyed.withColumns({"_part": part, "_row_id": row_id})
-        .withColumn("slot", F.row_number().over(order) - 1 + F.get(F.array(*map(F.lit, map(int, first_slot))), F.col("_part")))
-        .withColumns({"shard": F.floor(F.col("_part") / per_shard).cast("int"), "slot": F.col("slot").cast("long")})
-        .drop("_part", "_row_id", "_key", "_size")
+        keyed.withColumn(part_, part)
+        .withColumn("slot", F.row_number().over(order) - 1 + F.get(F.array(*map(F.lit, map(int, first_slot))), F.col(part_)))
+        .withColumns({"shard": F.floor(F.col(part_) / per_shard).cast("int"), "slot": F.col("slot").cast("long")})
+        .drop(*helpers)
     )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.components import connected_components
-from claimlens.llm.support import saved
+from claimlens.llm.support import saved, spare_names
 
 SEED = 42
 HALF = 32
@@ -104,7 +104,8 @@ def row_key(docs: DataFrame) -> Column:
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
                       most_bits: int = MOST_BITS) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the row with the smallest id stays, one without an id only
-    if no other has one.  Groups are of texts alone, so missing and repeated ids neither link rows nor lose them."""
+    if no other has one.  Groups are of texts alone, so missing and repeated ids neither link rows nor lose them.
+    Of rows equal in every column one stays.  Other columns may have any name; an empty table gives no rows."""
     @F.arrow_udf("long")
     def print_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -115,5 +116,7 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("first").alias("first")))
     groups = connected_components(close_pairs(distinct.select("fingerprint", F.col("fingerprint").alias("node")), most_bits))
     chosen = distinct.join(groups, distinct.fingerprint == groups.node, "left").groupBy(
-        F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select(F.col("first.key").alias("_key"))
-    return docs.withColumn("_key", row_key(docs)).join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+        F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first"))
+    (key,) = spare_names(docs, "_key")
+    chosen = chosen.select(F.col("first.key").alias(key))
+    return docs.withColumn(key, row_key(docs)).join(chosen, key, "left_semi").dropDuplicates([key]).select(*docs.columns)

@@ -27,6 +27,12 @@ def count_at_or_below(sorted_values: list, value: Column) -> Column:
                                    found + step).otherwise(found))
 
 
+def spare_names(df: DataFrame, *names: str) -> list[str]:
+    """Names for helper columns: these, each with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    return [next(spare for i in range(len(taken) + 1) if (spare := "_" * i + name).lower() not in taken) for name in names]
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The rows as written to the shared checkpoint folder: computed once, and safe from lost executors."""
     ensure_checkpoint_dir(df.sparkSession)

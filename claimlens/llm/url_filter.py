@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.llm.support import spare_names
+
 BUCKETS = 1 << 16
 LENGTHS = (3, 4, 5)
 
@@ -98,10 +100,11 @@ def judge(pages: DataFrame, rules: list[Rule], url_col: str = "url", labelled: D
     intent over to hosts that they don't name.  Null URLs and URLs without ``://`` have an empty host and path and are judged by
     the classifier.  Columns of these names in ``pages`` are replaced."""
     host, path = host_and_path(F.col(url_col))
+    (match,) = spare_names(pages, "_match")
     parsed = pages.withColumns({"host": host, "path": path}).withColumn(
-        "_match", matching_rule(F.col("host"), F.col("path"), rules))
+        match, matching_rule(F.col("host"), F.col("path"), rules))
     if labelled is None:
-        examples = parsed.where("_match is not null").select("host", "path", (F.col("_match.verdict") == "block").cast("int").alias("blocked"))
+        examples = parsed.where(F.col(match).isNotNull()).select("host", "path", (F.col(match)["verdict"] == "block").cast("int").alias("blocked"))
     else:
         host, path = host_and_path(F.col("url"))
         examples = labelled.where("blocked in (0, 1)").select(host.alias("host"), path.alias("path"), "blocked")
@@ -109,4 +112,4 @@ def judge(pages: DataFrame, rules: list[Rule], url_col: str = "url", labelled: D
     weights = fit(sample.toPandas())
     learned = F.when(F.col("block_probability") >= 0.5, "block").otherwise("allow")
     return parsed.withColumn("block_probability", block_probability(F.col("host"), F.col("path"), weights)).withColumns(
-        {"rule": F.col("_match.rule"), "verdict": F.coalesce("_match.verdict", learned)}).drop("_match")
+        {"rule": F.col(match)["rule"], "verdict": F.coalesce(F.col(match)["verdict"], learned)}).drop(match)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.support import saved
+from claimlens.llm.support import saved, spare_names
 
 BLOCK = 32
 DEGREE = 12
@@ -170,8 +170,9 @@ def whiten(vectors: DataFrame, vector_col: str, components: int = 4, scale: floa
     Rows whose vector is null, empty, of an uncommon length or holds null or non-finite entries are left out; repeated rows come back
     as often as given but weigh once.  There are fewer components if the vectors span fewer dimensions, and no
     rows if all are equal or the table is empty."""
-    rows = vectors.withColumn("_x", scaled(F.col(vector_col), scale)).where("_x is not null")
-    fitted = fit_whitener(rows, "_x", components, seed)
+    x_, found_, deviation, place, white_ = spare_names(vectors, "_x", "_found", "_deviation", "_place", "_white")
+    rows = vectors.withColumn(x_, scaled(F.col(vector_col), scale)).where(F.col(x_).isNotNull())
+    fitted = fit_whitener(rows, x_, components, seed)
     added = ["component", "n", "deviation", "whitened", "explained", "identity_error"]
     others = [c for c in vectors.columns if c not in added]
     if fitted is None or not len(fitted.eigenvalues):
@@ -191,8 +192,8 @@ def whiten(vectors: DataFrame, vector_col: str, components: int = 4, scale: floa
                 pa.array(ends), pa.array(white.ravel()))], ["deviation", "white"])
 
     shares = F.array(*[F.lit(float(e / fitted.trace)) for e in fitted.eigenvalues])
-    found = rows.where(F.size("_x") == size).withColumn("_found", project("_x"))
-    return found.select(*others, F.col("_found.deviation").alias("_deviation"), F.posexplode("_found.white").alias("_place", "_white")).select(
-        *others, (F.col("_place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
-        F.col("_deviation").alias("deviation"), F.col("_white").alias("whitened"), F.get(shares, F.col("_place")).alias("explained"),
+    found = rows.where(F.size(x_) == size).withColumn(found_, project(x_))
+    return found.select(*others, F.col(found_)["deviation"].alias(deviation), F.posexplode(F.col(found_)["white"]).alias(place, white_)).select(
+        *others, (F.col(place) + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+        F.col(deviation).alias("deviation"), F.col(white_).alias("whitened"), F.get(shares, F.col(place)).alias("explained"),
         F.lit(fitted.identity_error).alias("identity_error"))
