@@ -2,6 +2,7 @@
 
 ``run`` applies ``STAGES`` in order.  Every stage is a function of ``(spark, docs, folder)``, reads what its predecessor
 wrote, and, but for the last, returns the columns of ``docs``; ``folder`` holds the tables that a stage learns from.
+Columns besides ``doc_id``, ``text``, ``lang`` and ``source`` may have any name and stay as they are.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import jobs, language, simhash, toxicity
-from claimlens.llm.support import prepare
+from claimlens.llm.support import prepare, spare_names
 from claimlens.session import work_path
 from claimlens.sources.snapshots import write_snapshot
 
@@ -33,8 +34,10 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     prototypes = language.language_prototypes(docs)
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = docs.withColumn("_found", language.identify(F.col("text"), prototypes)).where(F.col("_found.lang") != language.UNKNOWN)
-    correct = F.when(F.col("lang").isNull() | (F.col("_found.lead") >= SURE_LEAD), F.col("_found.lang")).otherwise(F.col("lang"))
+    (name,) = spare_names(docs, "_found")
+    found = F.col(name)
+    known = docs.withColumn(name, language.identify(F.col("text"), prototypes)).where(found["lang"] != language.UNKNOWN)
+    correct = F.when(F.col("lang").isNull() | (found["lead"] >= SURE_LEAD), found["lang"]).otherwise(F.col("lang"))
     return known.withColumn("lang", correct).select(*docs.columns)
 
 
@@ -47,12 +50,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources have their target weights: a document comes once for
     every time that the mix begins to read it, so at most twice.  Ids may be missing or repeated."""
-    keyed = docs.withColumn("_key", simhash.row_key(docs))
-    mix = jobs.mix_texts(keyed.withColumn("doc_id", F.col("_key"))).where("words > 0 and from_word = 0")
+    key, times, time = spare_names(docs, "_key", "_times", "_time")
+    keyed = docs.withColumn(key, simhash.row_key(docs))
+    mix = jobs.mix_texts(keyed.withColumn("doc_id", F.col(key))).where("words > 0 and from_word = 0")
     # Equal rows have one key, and the times of all of them.
-    starts = mix.groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").cast("int").alias("_times"))
-    times = F.explode(F.sequence(F.lit(1), F.col("_times")))
-    return keyed.join(starts, "_key").dropDuplicates(["_key"]).withColumn("_time", times).select(*docs.columns)
+    starts = mix.groupBy(F.col("doc_id").alias(key)).agg(F.count("*").cast("int").alias(times))
+    each = F.explode(F.sequence(F.lit(1), F.col(times)))
+    return keyed.join(starts, key).dropDuplicates([key]).withColumn(time, each).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
