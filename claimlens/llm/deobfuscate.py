@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import cache
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -97,12 +98,12 @@ def spaced_words(text: str) -> list[str]:
 
 #: For a first search: capitals as small letters, ASCII look-alikes as a letter, and letters that share a look-alike as one.
 _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" b"lLgG" b"0123456789@$!|+(", b"abcdefghijklmnopqrstuvwxyz" b"iibb" b"oizeasbtbbasiitc")
-_SPACE = b" \t\n\v\f\r"
+_WORD_BYTES = frozenset(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_")
 
 
-def _squeezed(text: str) -> str:
-    """A text without white space, folded for the first search; each of its bytes is a character."""
-    return text.encode("utf-8", "replace").replace("\u00a0".encode(), b"").translate(_FOLDED, _SPACE).decode("latin-1")
+def _folded(words: Iterable[bytes]) -> str:
+    """Words without white space between them, folded for the first search; each byte is a character."""
+    return b"".join(words).translate(_FOLDED).decode("latin-1")
 
 
 class PiecedWords:
@@ -115,18 +116,26 @@ class PiecedWords:
         for word in words:
             letters = ("".join([c, *(sign for sign, meant in LOOK_ALIKES.items() if c in meant)]) for c in word)
             pattern = r"\s*".join(f"[{re.escape(each)}]" for each in letters)
-            patterns[_squeezed(word)].append(rf"(?<!\w){pattern}(?!\w)")
+            patterns[_folded([word.encode()])].append(rf"(?<!\w){pattern}(?!\w)")
         for key, found in patterns.items():
-            self.search.add_word(key, tuple(found))
+            self.search.add_word(key, (len(key), tuple(found)))
         self.search.make_automaton()
 
     def find(self, text: str) -> set[str]:
         """The words found, as written but for the white space; runs of single letters are left to ``spaced_words``."""
         if not len(self.search):
             return set()
-        found, lower = set(), ""
-        for pattern in {p for _, patterns in self.search.iter(_squeezed(text)) for p in patterns}:
-            lower = lower or text.lower()
+        words = text.encode("utf-8", "replace").replace("\u00a0".encode(), b" ").split()
+        hits = [(end + 1 - length, end + 1, patterns) for end, (length, patterns) in self.search.iter(_folded(words))]
+        if not hits:
+            return set()
+        # Nearly all hits lie inside a word or across the ends of two; only the others are looked at in the text itself.
+        edges, joined = {0, *accumulate(map(len, words))}, b"".join(words)
+        likely = {p for start, end, patterns in hits
+                  if (start in edges or joined[start - 1] not in _WORD_BYTES) and (end in edges or joined[end] not in _WORD_BYTES)
+                  and any(i in edges for i in range(start + 1, end)) for p in patterns}
+        found, lower = set(), text.lower() if likely else ""
+        for pattern in likely:
             for match in re.finditer(pattern, lower):
                 pieces = match[0].split()
                 if 1 < len(pieces) < len("".join(pieces)) and not self.ordinary.issuperset(pieces):
