@@ -40,6 +40,26 @@ def test_shap_values_add_up_to_the_log_odds(spark, sf_small):
             assert (vals[vals.feature == name].contribution == 0).all()
 
 
+def test_large_tables_are_fitted_on_distinct_rows(spark, tmp_path):
+    import os
+
+    from tests.conftest import data_root
+
+    # Compared where the held-out set is large enough (4,000 rows).
+    frame = training.split_frame(spark, os.path.join(data_root(), "sf0.1"))
+    train, test = frame.where("split = 'train'"), frame.where("split = 'test'")
+    model = models.fit_risk_model(train, rounds=10, distinct_from=1000)
+    assert models.AMOUNT_RANGE in model.stages[-2].getInputCols()
+    by_rows = models.fit_risk_model(train, rounds=10)
+    assert abs(_auc(models.score_frame(model, test)) - _auc(models.score_frame(by_rows, test))) < 0.03
+    model.write().save(f"{tmp_path}/model")
+    prepared = PipelineModel(stages=model.stages[:-2]).transform(test)
+    values = explain.shap_values(prepared, explain.load_trees(spark, f"{tmp_path}/model"), model.stages[-2].getInputCols(), MODEL_FEATURES)
+    sums = values.groupBy("exp_id").agg((F.sum("contribution") + F.first("base_value")).alias("margin"))
+    apart = sums.join(models.score_frame(model, test), "exp_id").select(F.abs(F.col("margin") - F.log(F.col("probability") / (1 - F.col("probability")))))
+    assert apart.agg(F.max(apart.columns[0])).first()[0] < 1e-6
+
+
 def test_tree_gives_few_distinct_probabilities(spark):
     import os
 
