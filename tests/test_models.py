@@ -1,5 +1,8 @@
 """Model mechanics (few rounds) and the quality floor (the real settings)."""
 
+from itertools import combinations
+from math import factorial
+
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -60,6 +63,31 @@ def test_large_tables_are_fitted_on_distinct_rows(spark, tmp_path):
     assert apart.agg(F.max(apart.columns[0])).first()[0] < 1e-6
 
 
+def test_leaf_tables_give_the_shapley_values_of_all_coalitions():
+    # Feature 0 is tested twice on the way to the leaves 5 and 6.
+    tree = {"left": np.array([1, 3, -1, -1, 5, -1, -1]), "right": np.array([2, 4, -1, -1, 6, -1, -1]), "feature": np.array([0, 1, -1, -1, 0, -1, -1]),
+            "threshold": np.array([5.0, 2, 0, 0, 3, 0, 0]), "value": np.array([0.0, 0, 4, -1, 0, 2, 7]), "cover": np.array([100.0, 60, 40, 20, 40, 10, 30]), "scale": 0.5}
+
+    def expected(row, known, node=0):
+        if tree["left"][node] < 0:
+            return tree["value"][node] * tree["scale"]
+        d, children = tree["feature"][node], (tree["left"][node], tree["right"][node])
+        if d in known:
+            return expected(row, known, children[int(row[d] > tree["threshold"][node])])
+        return sum(expected(row, known, c) * tree["cover"][c] for c in children) / tree["cover"][node]
+
+    rows = np.array([[a, b, 0.0] for a in (1.0, 4, 6) for b in (1.0, 3)])
+    found, wanted = np.zeros(rows.shape), np.zeros(rows.shape)
+    explain.tree_shap(tree, rows, found, explain.leaf_tables(tree))
+    for r, row in enumerate(rows):
+        for i in range(3):
+            for size in range(3):
+                for known in combinations({0, 1, 2} - {i}, size):
+                    weight = factorial(size) * factorial(2 - size) / factorial(3)
+                    wanted[r, i] += weight * (expected(row, {*known, i}) - expected(row, set(known)))
+    assert np.allclose(found, wanted, atol=1e-12)
+
+
 def test_tree_gives_few_distinct_probabilities(spark):
     import os
 
